@@ -28,6 +28,9 @@ def local_session(app_name: str = "invoicelake", cores: str = "*", shuffle_parti
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.driver.memory", "8g")
+        # One machine lists partition folders faster itself than through a
+        # Spark job of one task per folder; clusters keep the default.
+        .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "100000")
         .getOrCreate()
     )
     spark.sparkContext.setLogLevel("ERROR")

@@ -1,0 +1,59 @@
+"""Versioned tables and compaction.
+
+A versioned table is a catalog view ``db.name`` over a physical Parquet table
+``db.name__v<n>``.  Compaction rewrites the current version into a new one
+with fewer, larger files (rebalanced so each partition gets files near the
+advisory size) and then replaces the view's definition.  Replacing a view is a
+single catalog update, so a reader sees either the old or the new version,
+never a mix or a gap.  Old versions stay until a retention job drops them
+once no reader can still be using them.
+"""
+
+from __future__ import annotations
+
+import re
+
+from pyspark.sql import SparkSession
+
+_VERSION = re.compile(r"^(?P<base>.+)__v(?P<n>\d+)$")
+
+
+def _versions(spark: SparkSession, database: str, name: str) -> list[int]:
+    found = []
+    for t in spark.catalog.listTables(database):
+        m = _VERSION.match(t.name)
+        if m and m.group("base") == name:
+            found.append(int(m.group("n")))
+    return sorted(found)
+
+
+def create_versioned_table(spark: SparkSession, database: str, name: str, ddl: str, partition_col: str, location: str) -> str:
+    """Create version 0 and the view ``database.name`` over it; returns the physical table name."""
+    physical = f"{database}.{name}__v0"
+    spark.sql(
+        f"CREATE TABLE {physical} ({ddl}) USING parquet PARTITIONED BY ({partition_col}) "
+        f"LOCATION '{location.rstrip('/')}/{name}/v0'"
+    )
+    spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS SELECT * FROM {physical}")
+    return physical
+
+
+def current_version(spark: SparkSession, database: str, name: str) -> str:
+    return f"{database}.{name}__v{_versions(spark, database, name)[-1]}"
+
+
+def compact_table(spark: SparkSession, database: str, name: str, partition_col: str, location: str) -> str:
+    """Rewrite the current version of ``database.name`` and switch the view; returns the new physical table."""
+    source = current_version(spark, database, name)
+    n = _versions(spark, database, name)[-1] + 1
+    target = f"{database}.{name}__v{n}"
+    (
+        spark.table(source)
+        .hint("rebalance", partition_col)
+        .write.format("parquet")
+        .partitionBy(partition_col)
+        .option("path", f"{location.rstrip('/')}/{name}/v{n}")
+        .saveAsTable(target)
+    )
+    spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS SELECT * FROM {target}")
+    return target

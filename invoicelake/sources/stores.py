@@ -17,6 +17,8 @@ wins, not the newest file.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,8 +29,27 @@ ITEM_COLUMNS = ["id", "invoice_seq", "pos", "productname", "quantity", "batch_id
 REJECT_COLUMNS = ["invoice_seq", "error", "body", "batch_id"]
 
 
+_OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
+
+
+@contextmanager
+def dynamic_partition_overwrite(spark: SparkSession):
+    """Within the block, an overwrite replaces only the partitions it writes."""
+    previous = spark.conf.get(_OVERWRITE_MODE, None)
+    spark.conf.set(_OVERWRITE_MODE, "dynamic")
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(_OVERWRITE_MODE)
+        else:
+            spark.conf.set(_OVERWRITE_MODE, previous)
+
+
 def _overwrite_batches(df: DataFrame, table: str) -> None:
-    df.write.option("partitionOverwriteMode", "dynamic").insertInto(table, overwrite=True)
+    # Rebalance so each batch is written by few tasks, in files of the advisory size.
+    with dynamic_partition_overwrite(df.sparkSession):
+        df.hint("rebalance", "batch_id").write.insertInto(table, overwrite=True)
 
 
 class InvoiceStores:
@@ -96,13 +117,14 @@ class InvoiceStores:
 
     def write_rejects(self, rejects: DataFrame) -> None:
         """Replace the quarantine partitions of the batches in ``rejects``."""
-        (
-            rejects.select(*REJECT_COLUMNS)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(self.quarantine_path)
-        )
+        with dynamic_partition_overwrite(self.spark):
+            (
+                rejects.select(*REJECT_COLUMNS)
+                .hint("rebalance", "batch_id")
+                .write.mode("overwrite")
+                .partitionBy("batch_id")
+                .parquet(self.quarantine_path)
+            )
 
     # -- reads ----------------------------------------------------------------
 

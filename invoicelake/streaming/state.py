@@ -15,18 +15,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from invoicelake.operators.lines import accepted_invoices
 from invoicelake.operators.ranking import top_product
+from invoicelake.sources.stores import dynamic_partition_overwrite
 
 EPOCH = "epoch"
 
 
 def _upsert_epoch(batch: DataFrame, epoch: int, path: str) -> None:
-    (
-        batch.withColumn(EPOCH, F.lit(epoch).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(EPOCH)
-        .parquet(path)
-    )
+    with dynamic_partition_overwrite(batch.sparkSession):
+        batch.withColumn(EPOCH, F.lit(epoch).cast("long")).write.mode("overwrite").partitionBy(EPOCH).parquet(path)
 
 
 def read_current(spark: SparkSession, path: str, schema: str, key: str) -> DataFrame:
