@@ -78,3 +78,46 @@ def product_share(items: DataFrame) -> DataFrame:
         "share",
         F.when(grand != F.lit(0), F.col("total_quantity").cast("double") / grand.cast("double")),
     )
+
+
+# Reference SQL (DuckDB, over the input tables) for the reports above.
+QUANTITY_BY_PRODUCT_SQL = """
+SELECT productname, CAST(sum(coalesce(quantity, 0)) AS BIGINT) AS total_quantity, count(*) AS lines
+FROM invoice_item WHERE productname IS NOT NULL GROUP BY productname
+"""
+
+QUANTITY_BY_PRODUCT_AND_BATCH_SQL = """
+SELECT productname, batch_id, CAST(sum(coalesce(quantity, 0)) AS BIGINT) AS total_quantity, count(*) AS lines
+FROM invoice_item WHERE productname IS NOT NULL GROUP BY productname, batch_id
+"""
+
+DAILY_PRODUCT_QUANTITY_SQL = """
+SELECT CAST(DATE '2026-01-01' + CAST(floor(batch_id / 24) AS INTEGER) AS DATE) AS day, productname,
+       CAST(sum(coalesce(quantity, 0)) AS BIGINT) AS total_quantity, count(*) AS lines
+FROM invoice_item WHERE productname IS NOT NULL GROUP BY 1, 2
+"""
+
+RUNNING_QUANTITY_BY_BATCH_SQL = """
+WITH per AS (
+  SELECT productname, batch_id, CAST(sum(coalesce(quantity, 0)) AS BIGINT) AS batch_quantity
+  FROM invoice_item WHERE productname IS NOT NULL GROUP BY productname, batch_id
+)
+SELECT productname, batch_id, batch_quantity,
+       CAST(sum(batch_quantity) OVER (PARTITION BY productname ORDER BY batch_id) AS BIGINT) AS running_quantity
+FROM per
+"""
+
+PRODUCT_FIRST_LAST_SEEN_SQL = """
+SELECT productname, min(batch_id) AS first_batch, max(batch_id) AS last_batch, count(DISTINCT batch_id) AS batches
+FROM invoice_item WHERE productname IS NOT NULL GROUP BY productname
+"""
+
+PRODUCT_SHARE_SQL = """
+WITH t AS (
+  SELECT productname, CAST(sum(coalesce(quantity, 0)) AS BIGINT) AS total_quantity
+  FROM invoice_item WHERE productname IS NOT NULL GROUP BY productname
+), g AS (SELECT sum(total_quantity) AS grand FROM t)
+SELECT productname, total_quantity,
+       CASE WHEN grand = 0 THEN NULL ELSE CAST(total_quantity AS DOUBLE) / CAST(grand AS DOUBLE) END AS share
+FROM t, g
+"""

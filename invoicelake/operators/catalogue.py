@@ -59,3 +59,40 @@ def name_variant_groups(items: DataFrame, catalogue: DataFrame) -> DataFrame:
         .withColumn("n_variants", F.size("variants"))
         .where(F.col("n_variants") >= F.lit(2))
     )
+
+
+# Reference SQL (DuckDB, over the input tables).
+ATTACH_CATALOGUE_PRICE_SQL = """
+WITH totals AS (
+  SELECT productname, CAST(sum(coalesce(quantity, 0)) AS BIGINT) AS total_quantity
+  FROM invoice_item WHERE productname IS NOT NULL GROUP BY productname
+)
+SELECT t.productname, c.price, t.total_quantity FROM totals t JOIN catalogue c ON c.productname = t.productname
+"""
+
+ORPHAN_ITEM_NAMES_SQL = """
+SELECT productname, count(*) AS lines, CAST(sum(coalesce(quantity, 0)) AS BIGINT) AS total_quantity
+FROM invoice_item i
+WHERE productname IS NOT NULL AND NOT EXISTS (SELECT 1 FROM catalogue c WHERE c.productname = i.productname)
+GROUP BY productname
+"""
+
+NEVER_BOUGHT_PRODUCTS_SQL = """
+SELECT productname, price FROM catalogue c
+WHERE NOT EXISTS (SELECT 1 FROM invoice_item i WHERE i.productname = c.productname)
+"""
+
+LOOKUP_PRODUCT_SQL = """
+SELECT productname, price FROM catalogue WHERE productname = (SELECT min(productname) FROM catalogue)
+"""
+
+NAME_VARIANT_GROUPS_SQL = """
+WITH names AS (
+  SELECT productname FROM invoice_item WHERE productname IS NOT NULL
+  UNION SELECT productname FROM catalogue WHERE productname IS NOT NULL
+), normal AS (
+  SELECT productname, trim(regexp_replace(lower(nfc_normalize(productname)), '\\s+', ' ', 'g')) AS normal_name FROM names
+)
+SELECT normal_name, list_sort(list(productname)) AS variants, CAST(count(*) AS INTEGER) AS n_variants
+FROM normal GROUP BY normal_name HAVING count(*) >= 2
+"""

@@ -120,3 +120,52 @@ def merge_catalogue(catalogue: DataFrame, writes: DataFrame) -> DataFrame:
         )).alias("w")
     )
     return best.select("productname", "w.price", "w.batch_id", "w.invoice_seq", "w.pos")
+
+
+# Reference SQL (DuckDB, over the input tables).
+LATEST_PRICES_SQL = """
+SELECT productname, coalesce(price, 0.0) AS price, batch_id, invoice_seq, pos FROM product_write
+QUALIFY row_number() OVER (PARTITION BY productname ORDER BY batch_id DESC, invoice_seq DESC, pos DESC) = 1
+"""
+
+PRICE_AS_OF_BATCH_SQL = """
+SELECT productname, coalesce(price, 0.0) AS price, batch_id FROM product_write WHERE batch_id <= 2000
+QUALIFY row_number() OVER (PARTITION BY productname ORDER BY batch_id DESC, invoice_seq DESC, pos DESC) = 1
+"""
+
+PRICE_HISTORY_SQL = """
+WITH w AS (
+  SELECT DISTINCT productname, batch_id, invoice_seq, pos, coalesce(price, 0.0) AS price FROM product_write
+), o AS (
+  SELECT *, lag(price) OVER (PARTITION BY productname ORDER BY batch_id, invoice_seq, pos) AS previous_price FROM w
+)
+SELECT productname, batch_id, invoice_seq, pos, price, previous_price FROM o
+WHERE previous_price IS NULL OR price <> previous_price
+"""
+
+PRICE_STATS_BY_PRODUCT_SQL = """
+WITH w AS (SELECT DISTINCT productname, batch_id, invoice_seq, pos, price FROM product_write)
+SELECT productname, count(*) AS writes, count(price) AS priced_writes,
+       min(price) AS min_price, max(price) AS max_price, avg(price) AS avg_price
+FROM w GROUP BY productname
+"""
+
+INVALID_PRICE_WRITES_SQL = """
+SELECT DISTINCT batch_id, invoice_seq, pos, productname, price FROM product_write
+WHERE price IS NULL OR price <= 0
+"""
+
+REPLAYED_PRODUCT_WRITES_SQL = """
+SELECT batch_id, invoice_seq, pos, min(productname) AS productname, count(*) AS copies
+FROM product_write GROUP BY batch_id, invoice_seq, pos HAVING count(*) >= 2
+"""
+
+UPSERT_CATALOGUE_SQL = """
+WITH last AS (
+  SELECT productname, coalesce(price, 0.0) AS price FROM product_write
+  QUALIFY row_number() OVER (PARTITION BY productname ORDER BY batch_id DESC, invoice_seq DESC, pos DESC) = 1
+)
+SELECT coalesce(l.productname, c.productname) AS productname,
+       CASE WHEN l.productname IS NOT NULL THEN l.price ELSE c.price END AS price
+FROM last l FULL OUTER JOIN catalogue c ON c.productname = l.productname
+"""

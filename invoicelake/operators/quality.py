@@ -66,3 +66,23 @@ def batch_summary(parsed: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(ok, F.size("items").cast("long"))), F.lit(0).cast("long")).alias("lines"),
         F.coalesce(F.sum(F.when(ok, qty)), F.lit(0).cast("long")).alias("total_quantity"),
     )
+
+
+# Reference SQL (DuckDB, over the input tables).
+REPEATED_INVOICE_BODIES_SQL = """
+SELECT body, count(*) AS copies, min(invoice_seq) AS first_seq, max(invoice_seq) AS last_seq
+FROM invoice_body GROUP BY body HAVING count(*) >= 2
+"""
+
+LATE_ARRIVALS_SQL = """
+WITH h AS (
+  SELECT invoice_seq, batch_id, received_at,
+         CAST(floor((epoch_us(received_at) - epoch_us(TIMESTAMPTZ '2026-01-01 00:00:00+00')) / 3600000000) AS BIGINT) AS hour
+  FROM invoice_body
+)
+SELECT invoice_seq, batch_id, received_at, batch_id - hour AS delay_hours FROM h WHERE batch_id > hour
+"""
+
+NONPOSITIVE_QUANTITY_LINES_SQL = """
+SELECT id, productname, quantity, batch_id FROM invoice_item WHERE quantity IS NULL OR quantity <= 0
+"""

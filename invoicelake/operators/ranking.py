@@ -62,3 +62,41 @@ def most_bought_per_batch(items: DataFrame) -> DataFrame:
         F.min(F.struct((-F.col("total_quantity")).alias("neg"), F.col("productname").alias("name"))).alias("w")
     )
     return best.select("batch_id", F.col("w.name").alias("productname"), (-F.col("w.neg")).alias("total_quantity"))
+
+
+# Reference SQL (DuckDB, over the input tables).
+_TOTALS_CTE = """
+WITH totals AS (
+  SELECT productname, CAST(sum(coalesce(quantity, 0)) AS BIGINT) AS total_quantity
+  FROM invoice_item WHERE productname IS NOT NULL GROUP BY productname
+)
+"""
+
+RANK_PRODUCTS_SQL = _TOTALS_CTE + """
+SELECT CAST(row_number() OVER (ORDER BY total_quantity DESC, productname) AS INTEGER) AS rank,
+       productname, total_quantity
+FROM totals ORDER BY rank
+"""
+
+TOP_PRODUCT_SQL = _TOTALS_CTE + """
+SELECT productname, total_quantity FROM totals ORDER BY total_quantity DESC, productname LIMIT 1
+"""
+
+TOP_K_PRODUCTS_SQL = _TOTALS_CTE + """
+, top AS (
+  SELECT CAST(row_number() OVER (ORDER BY total_quantity DESC, productname) AS INTEGER) AS rank,
+         productname, total_quantity
+  FROM totals ORDER BY total_quantity DESC, productname LIMIT 10
+)
+SELECT rank, top.productname, total_quantity, c.price
+FROM top LEFT JOIN catalogue c ON c.productname = top.productname ORDER BY rank
+"""
+
+MOST_BOUGHT_PER_BATCH_SQL = """
+WITH per AS (
+  SELECT batch_id, productname, CAST(sum(coalesce(quantity, 0)) AS BIGINT) AS total_quantity
+  FROM invoice_item WHERE productname IS NOT NULL GROUP BY batch_id, productname
+)
+SELECT batch_id, productname, total_quantity FROM per
+QUALIFY row_number() OVER (PARTITION BY batch_id ORDER BY total_quantity DESC, productname) = 1
+"""

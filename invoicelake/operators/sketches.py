@@ -46,3 +46,12 @@ def approx_heavy_hitters(items: DataFrame, share: float = 0.01) -> DataFrame:
     n = named.agg(F.count(F.lit(1))).scalar()
     counts = named.groupBy("productname").agg(F.count(F.lit(1)).alias("est_lines"))
     return counts.where(F.col("est_lines").cast("double") >= n.cast("double") * F.lit(share))
+
+
+# Reference SQL (DuckDB, over the input tables): the exact heavy hitters.
+APPROX_HEAVY_HITTERS_SQL = """
+WITH named AS (SELECT productname FROM invoice_item WHERE productname IS NOT NULL),
+n AS (SELECT count(*) AS total FROM named)
+SELECT productname, count(*) AS est_lines FROM named, n GROUP BY productname, total
+HAVING count(*) >= 0.01 * total
+"""

@@ -29,3 +29,15 @@ def most_bought_product(items: DataFrame, catalogue: DataFrame) -> DataFrame:
 def most_bought_to_json(result: DataFrame) -> DataFrame:
     """The reply document for each row of ``most_bought_product``: one ``body`` column."""
     return result.select(most_bought_json(F.col("productname"), F.col("price"), F.col("total_quantity")).alias("body"))
+
+
+# Reference SQL (DuckDB, over the input tables).
+MOST_BOUGHT_PRODUCT_SQL = """
+WITH totals AS (
+  SELECT productname, CAST(sum(coalesce(quantity, 0)) AS BIGINT) AS total_quantity
+  FROM invoice_item WHERE productname IS NOT NULL GROUP BY productname
+), winner AS (
+  SELECT * FROM totals ORDER BY total_quantity DESC, productname LIMIT 1
+)
+SELECT w.productname, c.price, w.total_quantity FROM winner w JOIN catalogue c ON c.productname = w.productname
+"""

@@ -2,8 +2,8 @@
 
 A versioned table is a catalog view ``db.name`` over a physical Parquet table
 ``db.name__v<n>``.  Compaction rewrites the current version into a new one
-with fewer, larger files (rebalanced so each partition gets files near the
-advisory size) and then replaces the view's definition.  Replacing a view is a
+with fewer, larger files (range-partitioned so each task writes a contiguous
+run of partitions, one file each) and then replaces the view's definition.  Replacing a view is a
 single catalog update, so a reader sees either the old or the new version,
 never a mix or a gap.  Old versions stay until a retention job drops them
 once no reader can still be using them.
@@ -15,6 +15,8 @@ import re
 
 from pyspark.sql import SparkSession
 
+from invoicelake.sources.stores import clustered_by_batch
+
 _VERSION = re.compile(r"^(?P<base>.+)__v(?P<n>\d+)$")
 
 
@@ -42,14 +44,15 @@ def current_version(spark: SparkSession, database: str, name: str) -> str:
     return f"{database}.{name}__v{_versions(spark, database, name)[-1]}"
 
 
-def compact_table(spark: SparkSession, database: str, name: str, partition_col: str, location: str) -> str:
+def compact_table(
+    spark: SparkSession, database: str, name: str, partition_col: str, location: str, tiebreak: tuple[str, ...] = ()
+) -> str:
     """Rewrite the current version of ``database.name`` and switch the view; returns the new physical table."""
     source = current_version(spark, database, name)
     n = _versions(spark, database, name)[-1] + 1
     target = f"{database}.{name}__v{n}"
     (
-        spark.table(source)
-        .hint("rebalance", partition_col)
+        clustered_by_batch(spark.table(source), *tiebreak, partition_col=partition_col)
         .write.format("parquet")
         .partitionBy(partition_col)
         .option("path", f"{location.rstrip('/')}/{name}/v{n}")

@@ -46,10 +46,21 @@ def dynamic_partition_overwrite(spark: SparkSession):
             spark.conf.set(_OVERWRITE_MODE, previous)
 
 
-def _overwrite_batches(df: DataFrame, table: str) -> None:
-    # Rebalance so each batch is written by few tasks, in files of the advisory size.
+def clustered_by_batch(df: DataFrame, *tiebreak: str, partition_col: str = "batch_id") -> DataFrame:
+    """Range-partition rows on (batch, tiebreak) before a partitioned write.
+
+    Each task then writes a contiguous run of batches, one file per batch it
+    holds, and a batch holding a large share of all rows is split over several
+    tasks by the tie-break columns instead of landing in one.
+    """
+    spark = df.sparkSession
+    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return df.repartitionByRange(n, partition_col, *tiebreak)
+
+
+def _overwrite_batches(df: DataFrame, table: str, *tiebreak: str) -> None:
     with dynamic_partition_overwrite(df.sparkSession):
-        df.hint("rebalance", "batch_id").write.insertInto(table, overwrite=True)
+        clustered_by_batch(df, *tiebreak).write.insertInto(table, overwrite=True)
 
 
 class InvoiceStores:
@@ -109,18 +120,17 @@ class InvoiceStores:
 
     def write_products(self, latest: DataFrame) -> None:
         """Replace the product-log partitions of the batches in ``latest``."""
-        _overwrite_batches(latest.select(*PRODUCT_LOG_COLUMNS), self.product_log_table)
+        _overwrite_batches(latest.select(*PRODUCT_LOG_COLUMNS), self.product_log_table, "productname")
 
     def write_items(self, items: DataFrame) -> None:
         """Replace the line-item partitions of the batches in ``items``."""
-        _overwrite_batches(items.select(*ITEM_COLUMNS), self.items_table)
+        _overwrite_batches(items.select(*ITEM_COLUMNS), self.items_table, "invoice_seq", "pos")
 
     def write_rejects(self, rejects: DataFrame) -> None:
         """Replace the quarantine partitions of the batches in ``rejects``."""
         with dynamic_partition_overwrite(self.spark):
             (
-                rejects.select(*REJECT_COLUMNS)
-                .hint("rebalance", "batch_id")
+                clustered_by_batch(rejects.select(*REJECT_COLUMNS), "invoice_seq")
                 .write.mode("overwrite")
                 .partitionBy("batch_id")
                 .parquet(self.quarantine_path)

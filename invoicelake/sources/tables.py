@@ -42,3 +42,8 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(tables_dir)
+
+
+# Reference SQL (DuckDB, over the input tables) for the plain scans.
+SCAN_INVOICE_ITEMS_SQL = "SELECT id, productname, quantity, batch_id FROM invoice_item"
+SCAN_CATALOGUE_SQL = "SELECT productname, price FROM catalogue"
