@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from invoicelake.functions.json_codec import invoice_json, parse_invoices, product_json
 from invoicelake.operators import aggregates, baskets as basket_ops, catalogue as cat_ops
-from invoicelake.operators import graph, lines as line_ops, prices, quality, ranking, sketches
+from invoicelake.operators import graph, lines as line_ops, models, prices, quality, ranking, sketches
 from invoicelake.plans import most_bought as mb
 from invoicelake.plans.ingest import record_typed
 from invoicelake.session import new_namespace_name, new_run_dir
@@ -283,6 +283,22 @@ def product_communities(spark: SparkSession, d: str) -> DataFrame:
     return graph.product_communities(_baskets(spark, d), 5)
 
 
+def basket_clusters(spark: SparkSession, d: str) -> DataFrame:
+    return models.basket_clusters(_baskets(spark, d))
+
+
+def product_recommendations(spark: SparkSession, d: str) -> DataFrame:
+    return models.product_recommendations(_baskets(spark, d))
+
+
+def demand_forecast(spark: SparkSession, d: str) -> DataFrame:
+    return models.demand_forecast(_items(spark, d))
+
+
+def price_anomaly_model(spark: SparkSession, d: str) -> DataFrame:
+    return models.price_anomalies(tables.product_write(spark, d))
+
+
 def record_typed_invoices(spark: SparkSession, d: str) -> DataFrame:
     """Record every typed invoice into new stores; the stored per-product state."""
     stores = new_stores(spark, "typed")
