@@ -107,3 +107,89 @@ def most_bought_json(name: Column, price: Column, total: Column) -> Column:
         ),
         _WRITE_NULLS,
     )
+
+
+# Reference SQL (DuckDB, over invoice_body): the same parsing rules written
+# with DuckDB's JSON functions.  ``parsed`` has one row per body with its
+# first error and typed items; ``accepted_lines`` one row per accepted line.
+PARSED_BODIES_CTE = r"""
+WITH src AS (
+  SELECT invoice_seq, batch_id, body, trim(body, ' ' || chr(9) || chr(10) || chr(13)) AS t FROM invoice_body
+), doc AS (
+  SELECT *, CASE WHEN t <> '' AND json_valid(t) THEN CAST(t AS JSON) END AS j FROM src
+), shaped AS (
+  SELECT *, j IS NULL OR json_type(j) <> 'OBJECT' AS not_object,
+         CASE WHEN j IS NOT NULL AND json_type(j) = 'OBJECT' THEN json_type(j, '$.items') END AS items_type
+  FROM doc
+), elems AS (
+  SELECT invoice_seq, CAST(i AS INTEGER) AS pos, json_extract(j, '$.items[' || i || ']') AS e
+  FROM (SELECT invoice_seq, j, unnest(range(CAST(json_array_length(j, '$.items') AS BIGINT))) AS i
+        FROM shaped WHERE items_type = 'ARRAY')
+), typed AS (
+  SELECT invoice_seq, pos, json_type(e) AS e_type, json_type(e, '$.productJSON') AS p_type,
+         json_type(e, '$.productJSON.name') AS n_type,
+         CASE WHEN json_type(e, '$.productJSON.name') = 'VARCHAR' THEN json_extract_string(e, '$.productJSON.name')
+              WHEN json_type(e, '$.productJSON.name') NOT IN ('NULL') THEN CAST(json_extract(e, '$.productJSON.name') AS VARCHAR) END AS name,
+         CASE WHEN coalesce(json_type(e, '$.productJSON.price'), 'NULL') <> 'NULL' THEN json_extract_string(e, '$.productJSON.price') END AS price_text,
+         CASE WHEN coalesce(json_type(e, '$.quantity'), 'NULL') <> 'NULL' THEN json_extract_string(e, '$.quantity') END AS qty_text
+  FROM elems
+), valued AS (
+  SELECT *,
+         CASE WHEN regexp_full_match(price_text, '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*')
+              THEN TRY_CAST(trim(price_text) AS DOUBLE) END AS price_value,
+         CASE WHEN regexp_full_match(qty_text, '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*')
+              THEN trunc(TRY_CAST(trim(qty_text) AS DOUBLE)) END AS qty_whole
+  FROM typed
+), lines_checked AS (
+  SELECT *,
+         (price_text IS NOT NULL AND price_value IS NULL)
+         OR (qty_text IS NOT NULL AND (qty_whole IS NULL OR qty_whole < -2147483648 OR qty_whole > 2147483647)) AS bad_number
+  FROM valued
+), flags AS (
+  SELECT invoice_seq,
+         bool_or(e_type NOT IN ('NULL', 'OBJECT') OR (e_type = 'OBJECT' AND p_type IS NOT NULL AND p_type NOT IN ('NULL', 'OBJECT'))) AS bad_shape,
+         bool_or(bad_number) AS bad_number,
+         bool_or(e_type = 'NULL') AS null_item,
+         bool_or(e_type = 'OBJECT' AND coalesce(p_type, 'NULL') = 'NULL') AS missing_product,
+         bool_or(p_type = 'OBJECT' AND (coalesce(n_type, 'NULL') = 'NULL' OR name = '')) AS missing_name
+  FROM lines_checked GROUP BY invoice_seq
+), parsed AS (
+  SELECT s.invoice_seq, s.batch_id, s.body,
+         CASE WHEN s.not_object OR (s.items_type IS NOT NULL AND s.items_type NOT IN ('NULL', 'ARRAY'))
+                   OR coalesce(f.bad_shape, false) THEN 'malformed_json'
+              WHEN coalesce(f.bad_number, false) THEN 'bad_number'
+              WHEN s.items_type = 'NULL' THEN 'null_items'
+              WHEN coalesce(f.null_item, false) THEN 'null_item'
+              WHEN coalesce(f.missing_product, false) THEN 'missing_product'
+              WHEN coalesce(f.missing_name, false) THEN 'missing_name' END AS error
+  FROM shaped s LEFT JOIN flags f USING (invoice_seq)
+), accepted_lines AS (
+  SELECT p.invoice_seq, p.batch_id, l.pos, l.name AS productname, coalesce(l.price_value, 0.0) AS price,
+         CAST(coalesce(l.qty_whole, 0) AS INTEGER) AS quantity
+  FROM parsed p JOIN lines_checked l USING (invoice_seq) WHERE p.error IS NULL
+)
+"""
+
+PARSE_INVOICE_BODIES_SQL = PARSED_BODIES_CTE + """
+SELECT p.invoice_seq, p.batch_id, p.error,
+       CASE WHEN p.error IS NULL THEN coalesce(
+         (SELECT list({'productJSON': {'name': a.productname, 'price': a.price}, 'quantity': a.quantity} ORDER BY a.pos)
+          FROM accepted_lines a WHERE a.invoice_seq = p.invoice_seq), []) END AS items
+FROM parsed p
+"""
+
+VALIDATE_INVOICE_BODIES_SQL = PARSED_BODIES_CTE + """
+SELECT invoice_seq, batch_id, error, body FROM parsed WHERE error IS NOT NULL
+"""
+
+REJECT_COUNTS_SQL = PARSED_BODIES_CTE + """
+SELECT batch_id, error, count(*) AS invoices FROM parsed WHERE error IS NOT NULL GROUP BY batch_id, error
+"""
+
+BATCH_SUMMARY_SQL = PARSED_BODIES_CTE + """
+, per AS (SELECT invoice_seq, count(*) AS lines, sum(quantity) AS qty FROM accepted_lines GROUP BY invoice_seq)
+SELECT p.batch_id, count(*) AS invoices, count(*) FILTER (WHERE p.error IS NULL) AS accepted,
+       count(*) FILTER (WHERE p.error IS NOT NULL) AS rejected,
+       CAST(coalesce(sum(per.lines), 0) AS BIGINT) AS lines, CAST(coalesce(sum(per.qty), 0) AS BIGINT) AS total_quantity
+FROM parsed p LEFT JOIN per USING (invoice_seq) GROUP BY p.batch_id
+"""

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from invoicelake.functions.calendar import batch_from_landing_path
-from invoicelake.functions.json_codec import parse_invoices
+from invoicelake.functions.json_codec import PARSED_BODIES_CTE, parse_invoices
 from invoicelake.functions.ids import line_id
 from invoicelake.operators.joins import join_small
 from invoicelake.operators.lines import with_typed_error
@@ -118,3 +118,28 @@ def record_typed(stores: InvoiceStores, invoices: DataFrame, batch_id=None, step
         target = batch_id if not isinstance(batch_id, int) else F.lit(batch_id)
         checked = checked.withColumn("batch_id", target.cast("long"))
     record(stores, checked, steps)
+
+
+# Reference SQL (DuckDB, over invoice_body): the stored state after ingesting
+# every body, and the most-bought product read from it.
+INGESTED_STATE_SQL = PARSED_BODIES_CTE + """
+, last AS (
+  SELECT productname, price FROM accepted_lines
+  QUALIFY row_number() OVER (PARTITION BY productname ORDER BY batch_id DESC, invoice_seq DESC, pos DESC) = 1
+), tot AS (
+  SELECT productname, CAST(sum(quantity) AS BIGINT) AS total_quantity, count(*) AS lines
+  FROM accepted_lines GROUP BY productname
+)
+SELECT productname, price, total_quantity, lines FROM last JOIN tot USING (productname)
+"""
+
+INGESTED_MOST_BOUGHT_SQL = PARSED_BODIES_CTE + """
+, last AS (
+  SELECT productname, price FROM accepted_lines
+  QUALIFY row_number() OVER (PARTITION BY productname ORDER BY batch_id DESC, invoice_seq DESC, pos DESC) = 1
+), tot AS (
+  SELECT productname, CAST(sum(quantity) AS BIGINT) AS total_quantity FROM accepted_lines GROUP BY productname
+)
+SELECT productname, price, total_quantity FROM last JOIN tot USING (productname)
+ORDER BY total_quantity DESC, productname LIMIT 1
+"""

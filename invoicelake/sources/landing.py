@@ -81,3 +81,10 @@ def number_lines(lines: DataFrame, folder: str) -> DataFrame:
 def read_invoice_files(spark: SparkSession, folder: str) -> DataFrame:
     """``arrival_seq, file_name, line_no, body`` for every line under ``folder``."""
     return number_lines(read_lines(spark, folder), folder)
+
+
+# Reference SQL (DuckDB, over invoice_body): lines numbered in arrival order.
+READ_INVOICE_FILES_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY file_name, line_no) - 1 AS BIGINT) AS arrival_seq, file_name, line_no, body
+FROM invoice_body
+"""

@@ -20,6 +20,8 @@ def norm(v):
         return v.isoformat()
     if isinstance(v, datetime.date):
         return v.isoformat()
+    if hasattr(v, "asDict"):
+        v = v.asDict()
     if isinstance(v, dict):
         return tuple(sorted((k, norm(x)) for k, x in v.items()))
     if isinstance(v, (list, tuple)):

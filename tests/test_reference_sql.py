@@ -3,6 +3,7 @@
 import pytest
 
 from invoicelake import jobs
+from invoicelake.functions import json_codec
 from invoicelake.operators import aggregates, baskets, catalogue, lines, prices, quality, ranking, sketches
 from invoicelake.plans import most_bought
 from invoicelake.sources import tables
@@ -45,6 +46,10 @@ CASES = [
     (jobs.top_copurchase_partners, baskets.TOP_COPURCHASE_PARTNERS_SQL),
     (jobs.scan_invoice_items, tables.SCAN_INVOICE_ITEMS_SQL),
     (jobs.scan_catalogue, tables.SCAN_CATALOGUE_SQL),
+    (jobs.parse_invoice_bodies, json_codec.PARSE_INVOICE_BODIES_SQL),
+    (jobs.validate_invoice_bodies, json_codec.VALIDATE_INVOICE_BODIES_SQL),
+    (jobs.reject_counts, json_codec.REJECT_COUNTS_SQL),
+    (jobs.batch_summary, json_codec.BATCH_SUMMARY_SQL),
 ]
 
 STORE_CASES = [
@@ -55,6 +60,7 @@ STORE_CASES = [
     (jobs.stream_latest_prices, prices.LATEST_PRICES_SQL),
     (jobs.stream_most_bought, most_bought.MOST_BOUGHT_PRODUCT_SQL),
     (jobs.stream_typed_ingest, lines.RECORD_TYPED_INVOICES_SQL),
+    (jobs.stream_rejects, json_codec.VALIDATE_INVOICE_BODIES_SQL),
 ]
 
 
