@@ -186,11 +186,17 @@ def replayed_product_writes(spark: SparkSession, d: str) -> DataFrame:
 
 
 def upsert_catalogue(spark: SparkSession, d: str) -> DataFrame:
-    """Merge the write log into the catalogue, store the result as a table and read it back."""
-    merged = prices.merge_catalogue(tables.catalogue(spark, d), tables.product_write(spark, d))
-    path = new_run_dir(spark, "catalogue") + "/catalogue"
-    merged.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path).select("productname", "price")
+    """Merge the write log into the catalogue and store it as a table; then apply the
+    log's first batch again onto the stored table, which must change nothing."""
+    writes = tables.product_write(spark, d)
+    database = new_namespace_name("catalogue")
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{new_run_dir(spark, 'catalogue')}'")
+    merged = prices.merge_catalogue(tables.catalogue(spark, d), writes)
+    merged.write.format("parquet").saveAsTable(f"{database}.catalogue_v0")
+    first = writes.agg(F.min("batch_id")).scalar()
+    again = prices.merge_catalogue(spark.table(f"{database}.catalogue_v0"), writes.where(F.col("batch_id") == first))
+    again.write.format("parquet").saveAsTable(f"{database}.catalogue_v1")
+    return spark.table(f"{database}.catalogue_v1").select("productname", "price")
 
 
 # -- invoice bodies -------------------------------------------------------------

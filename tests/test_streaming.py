@@ -82,3 +82,33 @@ def test_totals_and_prices_streams_survive_restart(spark, small_dir):
     assert got_totals == sorted(tuple(r) for r in quantity_by_product(items).collect())
     got_prices = sorted(tuple(r) for r in stream_state.read_latest_prices(spark, f"{run}/prices").collect())
     assert got_prices == sorted(tuple(r) for r in latest_prices(writes).collect())
+
+
+def test_hourly_stream_drops_invoices_behind_the_watermark(spark):
+    import datetime
+
+    run = new_run_dir(spark, "hourly-test")
+    schema = ("invoice_seq long, batch_id long, received_at timestamp, "
+              "items array<struct<productJSON:struct<name:string,price:double>,quantity:int>>")
+
+    def doc(seq, hour, minute, qty):
+        return (seq, 0, datetime.datetime(2026, 1, 2, hour, minute), [(("a", 1.0), qty)])
+
+    deliveries = [
+        [doc(1, 10, 5, 1), doc(2, 11, 30, 2), doc(3, 12, 10, 4)],
+        [doc(4, 16, 0, 16)],
+        [doc(5, 9, 0, 100), doc(6, 15, 30, 8), doc(7, 20, 0, 32)],
+    ]
+    for i, rows_ in enumerate(deliveries):
+        spark.createDataFrame(rows_, schema).coalesce(1).write.parquet(f"{run}/in/p{i}")
+        for name in os.listdir(f"{run}/in/p{i}"):
+            os.utime(f"{run}/in/p{i}/{name}", (1_700_000_000 + i, 1_700_000_000 + i))
+    source = (spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+              .option("maxFilesPerTrigger", 1).option("pathGlobFilter", "*.parquet").parquet(f"{run}/in"))
+    stream_state.start_hourly_quantity(source, f"{run}/out", f"{run}/ck", watermark="2 hours").awaitTermination()
+    out = spark.read.schema(stream_state.HOURLY_SCHEMA).parquet(f"{run}/out").collect()
+    got = {(r.hour_start.hour, r.total_quantity) for r in out}
+    # The third delivery is checked against the watermark reached before it
+    # (12:10 - 2h = 10:10): 09:00 is dropped, 15:30 still joins its hour.  Hours
+    # ending by 18:00 (20:00 - 2h) are closed and written; 20:00 stays open.
+    assert got == {(10, 1), (11, 2), (12, 4), (15, 8), (16, 16)}
