@@ -88,6 +88,11 @@ def parse_invoices(raw: DataFrame, body_col: str = "body") -> DataFrame:
     )
 
 
+def split_invoices(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(accepted, rejected)`` halves of a parsed or validated frame, by its ``error`` column."""
+    return parsed.where(F.col("error").isNull()), parsed.where(F.col("error").isNotNull())
+
+
 def invoice_json(items: Column) -> Column:
     """The normalised invoice document ``{"items":[...]}`` for typed, defaulted items."""
     return F.to_json(F.struct(items.alias("items")), _WRITE_NULLS)

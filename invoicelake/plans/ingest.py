@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from invoicelake.functions.calendar import batch_from_landing_path
 from invoicelake.functions.json_codec import PARSED_BODIES_CTE, parse_invoices
 from invoicelake.functions.ids import line_id
-from invoicelake.operators.joins import join_small
 from invoicelake.operators.lines import with_typed_error
 from invoicelake.functions.validation import fill_item_defaults
 from invoicelake.sources.landing import read_invoice_files
@@ -90,15 +89,15 @@ def ingest_files(
     is given.  A line's ``invoice_seq`` is its arrival rank within its batch.
     """
     stores.create()
-    raw = read_invoice_files(spark, landing)
-    batch = F.lit(batch_id).cast("long") if batch_id is not None else batch_from_landing_path(F.col("file_name"))
-    raw = raw.select("arrival_seq", batch.alias("batch_id"), "body")
-    # Number invoices from 0 within each batch, so a batch ingested again on
-    # its own gets the same numbers (and line ids) as in a larger run.
-    starts = raw.groupBy("batch_id").agg(F.min("arrival_seq").alias("_start"))
-    raw = join_small(raw, starts, "batch_id").select(
-        (F.col("arrival_seq") - F.col("_start")).alias("invoice_seq"), "batch_id", "body"
-    )
+    # Invoices are numbered from 0 within each batch, so a batch ingested again
+    # on its own gets the same numbers (and line ids) as in a larger run.
+    if batch_id is None:
+        raw = read_invoice_files(spark, landing, group_of=batch_from_landing_path)
+        raw = raw.select(F.col("group_seq").alias("invoice_seq"), F.col("group").alias("batch_id"), "body")
+    else:
+        raw = read_invoice_files(spark, landing).select(
+            F.col("arrival_seq").alias("invoice_seq"), F.lit(batch_id).cast("long").alias("batch_id"), "body"
+        )
     ingest_raw(stores, raw, steps)
     return stores.state()
 

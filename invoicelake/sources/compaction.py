@@ -29,13 +29,26 @@ def _versions(spark: SparkSession, database: str, name: str) -> list[int]:
     return sorted(found)
 
 
+def version_location(location: str, name: str, version: int) -> str:
+    return f"{location.rstrip('/')}/{name}/v{version}"
+
+
 def create_versioned_table(spark: SparkSession, database: str, name: str, ddl: str, partition_col: str, location: str) -> str:
-    """Create version 0 and the view ``database.name`` over it; returns the physical table name."""
+    """Create version 0 and the view ``database.name`` over it; returns the physical table name.
+
+    Files already written under version 0's folder (partitioned by
+    ``partition_col``) become the table's rows.
+    """
     physical = f"{database}.{name}__v0"
     spark.sql(
         f"CREATE TABLE {physical} ({ddl}) USING parquet PARTITIONED BY ({partition_col}) "
-        f"LOCATION '{location.rstrip('/')}/{name}/v0'"
+        f"LOCATION '{version_location(location, name, 0)}'"
     )
+    try:
+        spark.sql(f"ALTER TABLE {physical} RECOVER PARTITIONS")
+    except Exception as empty:  # nothing written yet
+        if "FileNotFoundException" not in str(empty) and "does not exist" not in str(empty):
+            raise
     spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS SELECT * FROM {physical}")
     return physical
 
@@ -55,7 +68,7 @@ def compact_table(
         clustered_by_batch(spark.table(source), *tiebreak, partition_col=partition_col)
         .write.format("parquet")
         .partitionBy(partition_col)
-        .option("path", f"{location.rstrip('/')}/{name}/v{n}")
+        .option("path", version_location(location, name, n))
         .saveAsTable(target)
     )
     spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS SELECT * FROM {target}")

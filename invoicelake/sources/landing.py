@@ -50,12 +50,17 @@ def _relative(path_col, folder: str):
     return F.substring_index(path_col, core + "/", -1)
 
 
-def number_lines(lines: DataFrame, folder: str) -> DataFrame:
+def number_lines(lines: DataFrame, folder: str, group_of=None) -> DataFrame:
     """Number lines read by ``read_lines`` / ``stream_lines``.
 
     Returns ``arrival_seq`` (0-based over all files), ``file_name`` (relative
     path), ``line_no`` (0-based within its file) and ``body`` (the line's text
     as it is).  Must be applied directly to the file scan, before any shuffle.
+
+    With ``group_of`` (a function from the relative-path column to a group
+    key, e.g. the batch of a landing folder) two more columns are added:
+    ``group`` and ``group_seq``, the line's rank within its group.  Group
+    offsets come from the block table, so this costs no extra pass over the text.
     """
     scanned = lines.select(
         F.col("value").alias("body"),
@@ -68,19 +73,27 @@ def number_lines(lines: DataFrame, folder: str) -> DataFrame:
     )
     blocks = exclusive_running_sum(blocks, [F.col("_path"), F.col("_block")], "_n", "_start")
     blocks = blocks.withColumn("_file_start", F.min("_start").over(Window.partitionBy("_path")))
-    numbered = join_small(scanned, blocks.select("_path", "_block", "_start", "_file_start", "_first_mid"), ["_path", "_block"])
+    keep = ["_path", "_block", "_start", "_file_start", "_first_mid"]
+    if group_of is not None:
+        blocks = blocks.withColumn("group", group_of(_relative(F.col("_path"), folder)))
+        blocks = blocks.withColumn("_group_start", F.min("_start").over(Window.partitionBy("group")))
+        keep += ["group", "_group_start"]
+    numbered = join_small(scanned, blocks.select(*keep), ["_path", "_block"])
     offset = F.col("_mid") - F.col("_first_mid")
-    return numbered.select(
+    out = [
         (F.col("_start") + offset).alias("arrival_seq"),
         _relative(F.col("_path"), folder).alias("file_name"),
         (F.col("_start") - F.col("_file_start") + offset).cast("int").alias("line_no"),
         "body",
-    )
+    ]
+    if group_of is not None:
+        out += ["group", (F.col("_start") - F.col("_group_start") + offset).alias("group_seq")]
+    return numbered.select(*out)
 
 
-def read_invoice_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``arrival_seq, file_name, line_no, body`` for every line under ``folder``."""
-    return number_lines(read_lines(spark, folder), folder)
+def read_invoice_files(spark: SparkSession, folder: str, group_of=None) -> DataFrame:
+    """``arrival_seq, file_name, line_no, body`` for every line under ``folder`` (see ``number_lines``)."""
+    return number_lines(read_lines(spark, folder), folder, group_of)
 
 
 # Reference SQL (DuckDB, over invoice_body): lines numbered in arrival order.
