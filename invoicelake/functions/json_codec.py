@@ -61,7 +61,10 @@ def parse_invoices(raw: DataFrame, body_col: str = "body") -> DataFrame:
     staged = raw.withColumn("_doc", doc)
     d = F.col("_doc")
     raw_items = d["items"]
-    malformed = d.isNull() | d[schemas.CORRUPT_COLUMN].isNotNull()
+    # from_json stops after the first value, so text after the object is
+    # caught by requiring the trimmed text to be braced.
+    braced = F.coalesce(body.rlike(r"^[ \t\r\n]*\{[\s\S]*\}[ \t\r\n]*$"), F.lit(False))
+    malformed = d.isNull() | d[schemas.CORRUPT_COLUMN].isNotNull() | ~braced
     items_key_present = F.coalesce(F.array_contains(F.json_object_keys(body), "items"), F.lit(False))
     error = (
         F.when(malformed, F.lit(errors.MALFORMED_JSON))

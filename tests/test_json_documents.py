@@ -37,6 +37,8 @@ CASES = [
     ('{"items":[null, {"productJSON":{"name":"a","price":"x"},"quantity":1}]}', "bad_number", None),
     ('{"items":[{"productJSON":null,"quantity":1}, null]}', "null_item", None),
     ('{"items":{"a":1}}', "malformed_json", None),
+    ('{"items":[]} x', "malformed_json", None),
+    ('\t{"items":[]}\r', None, []),
 ]
 
 
