@@ -185,6 +185,10 @@ def replayed_product_writes(spark: SparkSession, d: str) -> DataFrame:
     return prices.replayed_product_writes(tables.product_write(spark, d))
 
 
+def stale_catalogue_prices(spark: SparkSession, d: str) -> DataFrame:
+    return prices.stale_catalogue_prices(tables.catalogue(spark, d), tables.product_write(spark, d))
+
+
 def upsert_catalogue(spark: SparkSession, d: str) -> DataFrame:
     """Merge the write log into the catalogue and store it as a table; then apply the
     log's first batch again onto the stored table, which must change nothing."""

@@ -97,6 +97,22 @@ def replayed_product_writes(writes: DataFrame) -> DataFrame:
     )
 
 
+def stale_catalogue_prices(catalogue: DataFrame, writes: DataFrame) -> DataFrame:
+    """Written names whose catalogue price is not their latest written price.
+
+    Columns ``productname, catalogue_price, latest_price, batch_id, invoice_seq,
+    pos``; ``catalogue_price`` is null when the catalogue lacks the name.  A
+    clean upsert pipeline leaves this empty.
+    """
+    latest = latest_prices(writes).withColumnRenamed("price", "latest_price")
+    listed = catalogue.select("productname", F.col("price").alias("catalogue_price"))
+    return (
+        latest.join(listed, "productname", "left")
+        .where(~F.col("catalogue_price").eqNullSafe(F.col("latest_price")))
+        .select("productname", "catalogue_price", "latest_price", *WRITE_KEY)
+    )
+
+
 def merge_catalogue(catalogue: DataFrame, writes: DataFrame) -> DataFrame:
     """Apply a product write log to a catalogue; each name keeps its last write.
 
@@ -160,6 +176,16 @@ SELECT batch_id, invoice_seq, pos, min(productname) AS productname, count(*) AS
 FROM product_write GROUP BY batch_id, invoice_seq, pos HAVING count(*) >= 2
 """
 
+STALE_CATALOGUE_PRICES_SQL = """
+WITH last AS (
+  SELECT productname, coalesce(price, 0.0) AS latest_price, batch_id, invoice_seq, pos FROM product_write
+  QUALIFY row_number() OVER (PARTITION BY productname ORDER BY batch_id DESC, invoice_seq DESC, pos DESC) = 1
+)
+SELECT l.productname, c.price AS catalogue_price, l.latest_price, l.batch_id, l.invoice_seq, l.pos
+FROM last l LEFT JOIN catalogue c ON c.productname = l.productname
+WHERE c.price IS DISTINCT FROM l.latest_price
+"""
+
 UPSERT_CATALOGUE_SQL = """
 WITH last AS (
   SELECT productname, coalesce(price, 0.0) AS price FROM product_write

@@ -31,6 +31,7 @@ CASES = [
     (jobs.invalid_price_writes, prices.INVALID_PRICE_WRITES_SQL),
     (jobs.replayed_product_writes, prices.REPLAYED_PRODUCT_WRITES_SQL),
     (jobs.upsert_catalogue, prices.UPSERT_CATALOGUE_SQL),
+    (jobs.stale_catalogue_prices, prices.STALE_CATALOGUE_PRICES_SQL),
     (jobs.repeated_invoice_bodies, quality.REPEATED_INVOICE_BODIES_SQL),
     (jobs.late_arrivals, quality.LATE_ARRIVALS_SQL),
     (jobs.nonpositive_quantity_lines, quality.NONPOSITIVE_QUANTITY_LINES_SQL),
