@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from invoicelake.operators.baskets import product_pairs
+from invoicelake.operators.baskets import unordered_pairs
 from invoicelake.session import work_root
 
 
@@ -42,9 +42,9 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
 
 def product_communities(baskets_df: DataFrame, min_baskets: int = 5) -> DataFrame:
     """``productname, component, size``: names linked by at least ``min_baskets`` shared baskets."""
-    links = product_pairs(baskets_df).where(
-        (F.col("pair_count") >= F.lit(min_baskets)) & (F.col("a") < F.col("b"))
-    ).select(F.col("a").alias("src"), F.col("b").alias("dst"))
+    links = unordered_pairs(baskets_df).where(F.col("pair_count") >= F.lit(min_baskets)).select(
+        F.col("a").alias("src"), F.col("b").alias("dst")
+    )
     comps = connected_components(links)
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return comps.join(sizes, "component").select(F.col("node").alias("productname"), "component", "size")
