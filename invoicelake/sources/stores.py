@@ -1,49 +1,43 @@
-"""The invoice stores: a catalog namespace over Parquet.
-
-* ``product_log`` -- the product upserts, one row per name per written batch,
-  carrying the write key ``(order_batch, invoice_seq, pos)`` of the winning
-  line; partitioned by ``batch_id``.
-* ``invoiceitem`` -- one row per accepted invoice line; partitioned by
-  ``batch_id``.
-* ``product`` -- view: each name's price from its newest write.
-* ``quarantine/`` -- rejected invoices with their error code, per batch.
-
-Parquet has no primary keys or MERGE, so an upsert is an append to the log
-and "current" is a max over write keys.  Writing a batch again replaces that
-batch's partitions (dynamic partition overwrite) and so never doubles rows; a
-replayed old batch cannot bring back an old price because the newest write key
-wins, not the newest file.
+"""The invoice stores: a catalog namespace over append-only Parquet tables.
+
+* ``product_log`` -- product upserts, one row per name per written batch,
+  carrying the write key ``(order_batch, invoice_seq, pos)`` of the winning line.
+* ``invoiceitem_log`` -- one row per accepted invoice line.
+* ``quarantine/`` -- rejected invoices with their error code.
+
+All three are partitioned by ``(batch_id, attempt)``.  Every write appends a
+new attempt (a time-ordered id) for the batches it holds, and readers keep
+only each batch's newest attempt.  Writing a batch again therefore replaces it
+for every reader at the moment the new attempt commits: nothing is deleted, a
+reader never sees a batch half-written or missing, and a run stopped between
+two writes is repaired by running the batch again.
+
+Views ``product`` (each name's price from its newest write key) and
+``invoiceitem`` (the current line items) give SQL users the current state.
+Parquet has no primary keys or MERGE, so "current" is computed: the newest
+write key wins, not the newest file, so a replayed old batch cannot bring
+back an old price.
 """
 
 from __future__ import annotations
 
-from contextlib import contextmanager
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from invoicelake.operators.aggregates import quantity_by_product
 
-PRODUCT_LOG_COLUMNS = ["productname", "price", "order_batch", "invoice_seq", "pos", "batch_id"]
-ITEM_COLUMNS = ["id", "invoice_seq", "pos", "productname", "quantity", "batch_id"]
-REJECT_COLUMNS = ["invoice_seq", "error", "body", "batch_id"]
+PRODUCT_LOG_COLUMNS = ["productname", "price", "order_batch", "invoice_seq", "pos", "batch_id", "attempt"]
+ITEM_COLUMNS = ["id", "invoice_seq", "pos", "productname", "quantity", "batch_id", "attempt"]
+REJECT_COLUMNS = ["invoice_seq", "error", "body", "batch_id", "attempt"]
+REJECT_SCHEMA = "invoice_seq BIGINT, error STRING, body STRING, batch_id BIGINT, attempt STRING"
 
 
-_OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
-
-
-@contextmanager
-def dynamic_partition_overwrite(spark: SparkSession):
-    """Within the block, an overwrite replaces only the partitions it writes."""
-    previous = spark.conf.get(_OVERWRITE_MODE, None)
-    spark.conf.set(_OVERWRITE_MODE, "dynamic")
-    try:
-        yield
-    finally:
-        if previous is None:
-            spark.conf.unset(_OVERWRITE_MODE)
-        else:
-            spark.conf.set(_OVERWRITE_MODE, previous)
+def new_attempt() -> str:
+    """A write attempt id that sorts after every earlier one."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
 def clustered_by_batch(df: DataFrame, *tiebreak: str, partition_col: str = "batch_id") -> DataFrame:
@@ -58,9 +52,18 @@ def clustered_by_batch(df: DataFrame, *tiebreak: str, partition_col: str = "batc
     return df.repartitionByRange(n, partition_col, *tiebreak)
 
 
-def _overwrite_batches(df: DataFrame, table: str, *tiebreak: str) -> None:
-    with dynamic_partition_overwrite(df.sparkSession):
-        clustered_by_batch(df, *tiebreak).write.insertInto(table, overwrite=True)
+def newest_attempts(table: DataFrame, key: str = "batch_id") -> DataFrame:
+    """Rows of each ``key``'s newest attempt.
+
+    The attempt list has one row per written batch (an hour of data), so it is
+    broadcast; joining on the partition columns lets Spark prune the files of
+    older attempts from the scan.
+    """
+    newest = table.groupBy(key).agg(F.max("attempt").alias("attempt"))
+    # Spark only prunes partitions dynamically when the pruning side carries a
+    # predicate it deems selective; this comparison holds for every attempt id.
+    newest = newest.where(F.col("attempt") > F.lit(""))
+    return table.join(F.broadcast(newest), [key, "attempt"], "left_semi")
 
 
 class InvoiceStores:
@@ -77,31 +80,33 @@ class InvoiceStores:
 
     @property
     def items_table(self) -> str:
-        return f"{self.database}.invoiceitem"
+        return f"{self.database}.invoiceitem_log"
 
     @property
     def quarantine_path(self) -> str:
         return f"{self.location}/quarantine"
 
     def create(self) -> "InvoiceStores":
-        """Create the namespace, both stores and the product view if absent; never touches rows."""
+        """Create the namespace, both stores and the views if absent; never touches rows."""
         s = self.spark
         s.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.location}'")
         tables = {
             self.product_log_table: (
-                "productname STRING, price DOUBLE, order_batch BIGINT, invoice_seq BIGINT, pos INT, batch_id BIGINT",
+                "productname STRING, price DOUBLE, order_batch BIGINT, invoice_seq BIGINT, pos INT, "
+                "batch_id BIGINT, attempt STRING",
                 "product_log",
             ),
             self.items_table: (
-                "id STRING, invoice_seq BIGINT, pos INT, productname STRING, quantity INT, batch_id BIGINT",
-                "invoiceitem",
+                "id STRING, invoice_seq BIGINT, pos INT, productname STRING, quantity INT, "
+                "batch_id BIGINT, attempt STRING",
+                "invoiceitem_log",
             ),
         }
         for table, (ddl, folder) in tables.items():
             if not s.catalog.tableExists(table):
                 s.sql(
                     f"CREATE TABLE IF NOT EXISTS {table} ({ddl}) USING parquet "
-                    f"PARTITIONED BY (batch_id) LOCATION '{self.location}/{folder}'"
+                    f"PARTITIONED BY (batch_id, attempt) LOCATION '{self.location}/{folder}'"
                 )
                 # Files written by an earlier session become visible again.
                 try:
@@ -109,40 +114,59 @@ class InvoiceStores:
                 except Exception as empty:  # a new store has no folder yet
                     if "FileNotFoundException" not in str(empty) and "does not exist" not in str(empty):
                         raise
+        current = (
+            "SELECT t.* FROM {log} t LEFT SEMI JOIN "
+            "(SELECT batch_id, max(attempt) AS attempt FROM {log} GROUP BY batch_id) n "
+            "ON t.batch_id = n.batch_id AND t.attempt = n.attempt"
+        )
+        s.sql(
+            f"CREATE VIEW IF NOT EXISTS {self.database}.invoiceitem AS "
+            f"SELECT id, productname, quantity, batch_id, invoice_seq, pos FROM ("
+            + current.format(log=self.items_table) + ")"
+        )
         s.sql(
             f"CREATE VIEW IF NOT EXISTS {self.database}.product AS "
-            f"SELECT productname, max_by(price, struct(order_batch, invoice_seq, pos)) AS price "
-            f"FROM {self.product_log_table} GROUP BY productname"
+            f"SELECT productname, max_by(price, struct(order_batch, invoice_seq, pos)) AS price FROM ("
+            + current.format(log=self.product_log_table) + ") GROUP BY productname"
         )
         return self
 
-    # -- writes ---------------------------------------------------------------
-
-    def write_products(self, latest: DataFrame) -> None:
-        """Replace the product-log partitions of the batches in ``latest``."""
-        _overwrite_batches(latest.select(*PRODUCT_LOG_COLUMNS), self.product_log_table, "productname")
-
-    def write_items(self, items: DataFrame) -> None:
-        """Replace the line-item partitions of the batches in ``items``."""
-        _overwrite_batches(items.select(*ITEM_COLUMNS), self.items_table, "invoice_seq", "pos")
-
-    def write_rejects(self, rejects: DataFrame) -> None:
-        """Replace the quarantine partitions of the batches in ``rejects``."""
-        with dynamic_partition_overwrite(self.spark):
-            (
-                clustered_by_batch(rejects.select(*REJECT_COLUMNS), "invoice_seq")
-                .write.mode("overwrite")
-                .partitionBy("batch_id")
-                .parquet(self.quarantine_path)
-            )
+    # -- writes (append-only) -------------------------------------------------
+
+    def write_products(self, latest: DataFrame) -> str:
+        """Append the product-log rows of the batches in ``latest`` as a new attempt."""
+        attempt = new_attempt()
+        rows = latest.withColumn("attempt", F.lit(attempt)).select(*PRODUCT_LOG_COLUMNS)
+        clustered_by_batch(rows, "productname").write.insertInto(self.product_log_table)
+        return attempt
+
+    def write_items(self, items: DataFrame) -> str:
+        """Append the line items of the batches in ``items`` as a new attempt."""
+        attempt = new_attempt()
+        rows = items.withColumn("attempt", F.lit(attempt)).select(*ITEM_COLUMNS)
+        clustered_by_batch(rows, "invoice_seq", "pos").write.insertInto(self.items_table)
+        return attempt
+
+    def write_rejects(self, rejects: DataFrame) -> str:
+        """Append the rejected invoices of the batches in ``rejects`` as a new attempt."""
+        attempt = new_attempt()
+        rows = rejects.withColumn("attempt", F.lit(attempt)).select(*REJECT_COLUMNS)
+        (
+            clustered_by_batch(rows, "invoice_seq")
+            .write.mode("append")
+            .partitionBy("batch_id", "attempt")
+            .parquet(self.quarantine_path)
+        )
+        return attempt
 
-    # -- reads ----------------------------------------------------------------
+    # -- reads (current state) --------------------------------------------------
 
     def items(self) -> DataFrame:
-        return self.spark.table(self.items_table)
+        """Current line items: ``id, invoice_seq, pos, productname, quantity, batch_id``."""
+        return newest_attempts(self.spark.table(self.items_table)).drop("attempt")
 
     def product_log(self) -> DataFrame:
-        return self.spark.table(self.product_log_table)
+        return newest_attempts(self.spark.table(self.product_log_table)).drop("attempt")
 
     def products(self) -> DataFrame:
         """``productname, price``: each name's price from its newest write."""
@@ -151,13 +175,20 @@ class InvoiceStores:
         )
 
     def rejects(self) -> DataFrame:
-        return self.spark.read.schema(
-            "invoice_seq BIGINT, error STRING, body STRING, batch_id BIGINT"
-        ).parquet(self.quarantine_path)
+        """Current quarantine: ``invoice_seq, error, body, batch_id``."""
+        try:
+            table = self.spark.read.schema(REJECT_SCHEMA).parquet(self.quarantine_path)
+        except Exception as missing:  # nothing quarantined yet
+            if "PATH_NOT_FOUND" not in str(missing) and "does not exist" not in str(missing):
+                raise
+            return self.spark.createDataFrame([], REJECT_SCHEMA).drop("attempt")
+        return newest_attempts(table).drop("attempt")
 
     def max_batch_id(self) -> int | None:
         """The largest batch id held by either store, or None when both are empty."""
-        both = self.items().select("batch_id").unionByName(self.product_log().select("batch_id"))
+        both = self.spark.table(self.items_table).select("batch_id").unionByName(
+            self.spark.table(self.product_log_table).select("batch_id")
+        )
         return both.agg(F.max("batch_id")).first()[0]
 
     def state(self) -> DataFrame:

@@ -115,3 +115,24 @@ def test_compaction_keeps_rows(spark):
     after_twice = sorted(tuple(r) for r in spark.table(f"{database}.items").collect())
     assert before == after_once == after_twice
     assert len(spark.table(f"{database}.items").inputFiles()) < files_before
+
+
+def test_replay_hides_older_attempts_without_deleting_them(spark):
+    stores = new_stores(spark, "attempts")
+    batch = raw(spark, 7, invoice(("a", 1.0, 2)), invoice(("b", 3.0, 1)))
+    ingest_raw(stores, batch)
+    ingest_raw(stores, batch)
+    log = spark.table(stores.items_table)
+    assert log.select("attempt").distinct().count() == 2
+    assert log.count() == 4 and stores.items().count() == 2
+    views = sorted(tuple(r) for r in spark.sql(
+        f"SELECT p.productname, p.price, sum(i.quantity), count(*) FROM {stores.database}.product p "
+        f"JOIN {stores.database}.invoiceitem i USING (productname) GROUP BY 1, 2").collect())
+    assert views == state(stores) == [("a", 1.0, 2, 1), ("b", 3.0, 1, 1)]
+    import contextlib
+    import io
+
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        stores.items().explain(mode="formatted")
+    assert "dynamicpruning" in out.getvalue().lower()
