@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from invoicelake.operators.aggregates import quantity_by_product
+from invoicelake.session import work_root
 
 PRODUCT_LOG_COLUMNS = ["productname", "price", "order_batch", "invoice_seq", "pos", "batch_id", "attempt"]
 ITEM_COLUMNS = ["id", "invoice_seq", "pos", "productname", "quantity", "batch_id", "attempt"]
@@ -135,6 +136,7 @@ class InvoiceStores:
 
     def write_products(self, latest: DataFrame) -> str:
         """Append the product-log rows of the batches in ``latest`` as a new attempt."""
+        work_root(self.spark)
         attempt = new_attempt()
         rows = latest.withColumn("attempt", F.lit(attempt)).select(*PRODUCT_LOG_COLUMNS)
         clustered_by_batch(rows, "productname").write.insertInto(self.product_log_table)
@@ -159,6 +161,18 @@ class InvoiceStores:
         )
         return attempt
 
+    def compact(self) -> None:
+        """Rewrite each batch's current rows as one new attempt with few, larger files.
+
+        Readers switch to the rewritten copy batch by batch as it commits; the
+        rows never change.  Superseded attempts stay on disk for a retention
+        job to remove once no reader can still be using them.
+        """
+        items = self.items().checkpoint(eager=True)
+        products = self.product_log().checkpoint(eager=True)
+        self.write_products(products)
+        self.write_items(items)
+
     # -- reads (current state) --------------------------------------------------
 
     def items(self) -> DataFrame:

@@ -136,3 +136,16 @@ def test_replay_hides_older_attempts_without_deleting_them(spark):
     with contextlib.redirect_stdout(out):
         stores.items().explain(mode="formatted")
     assert "dynamicpruning" in out.getvalue().lower()
+
+
+def test_store_compaction_keeps_state(spark):
+    stores = new_stores(spark, "compact_store")
+    for b in range(3):
+        ingest_raw(stores, raw(spark, b, invoice(("a", 1.0 + b, 2)), invoice(("b", 3.0, b))))
+        ingest_raw(stores, raw(spark, b, invoice(("a", 1.0 + b, 2)), invoice(("b", 3.0, b))))
+    before, before_ids = state(stores), ids(stores)
+    stores.compact()
+    assert state(stores) == before and ids(stores) == before_ids
+    current = stores.items().select(F.input_file_name().alias("f")).distinct().collect()
+    attempts = {r.f.split("attempt=")[1].split("/")[0] for r in current}
+    assert len(attempts) == 1
