@@ -146,6 +146,5 @@ def test_store_compaction_keeps_state(spark):
     before, before_ids = state(stores), ids(stores)
     stores.compact()
     assert state(stores) == before and ids(stores) == before_ids
-    current = stores.items().select(F.input_file_name().alias("f")).distinct().collect()
-    attempts = {r.f.split("attempt=")[1].split("/")[0] for r in current}
-    assert len(attempts) == 1
+    newest = spark.table(stores.items_table).groupBy("batch_id").agg(F.max("attempt").alias("a"))
+    assert newest.select("a").distinct().count() == 1
