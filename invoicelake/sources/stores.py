@@ -53,20 +53,31 @@ def clustered_by_batch(df: DataFrame, *tiebreak: str, partition_col: str = "batc
     return df.repartitionByRange(n, partition_col, *tiebreak)
 
 
-def newest_attempts(table: DataFrame, key: str = "batch_id") -> DataFrame:
+def newest_attempts(table: DataFrame, key: str = "batch_id", attempts: DataFrame | None = None) -> DataFrame:
     """Rows of each ``key``'s newest attempt.
 
-    The attempt list has one row per written batch (an hour of data), so it is
-    broadcast; joining on the partition columns lets Spark prune the files of
-    older attempts from the scan.
+    ``attempts`` lists the ``key, attempt`` pairs present (by default read
+    from the table itself).  The newest-attempt list has one row per written
+    batch (an hour of data), so it is broadcast; joining on the partition
+    columns lets Spark prune the files of older attempts from the scan.
     """
-    newest = table.groupBy(key).agg(F.max("attempt").alias("attempt"))
+    listed = table.select(key, "attempt") if attempts is None else attempts
+    newest = listed.groupBy(key).agg(F.max("attempt").alias("attempt"))
     # Spark only prunes partitions dynamically when the pruning side carries a
     # predicate it deems selective; this comparison holds for every attempt id.
     newest = newest.where(F.col("attempt") > F.lit(""))
     return table.join(F.broadcast(newest), [key, "attempt"], "left_semi")
 
 
+def catalog_attempts(spark: SparkSession, table: str) -> DataFrame:
+    """``batch_id, attempt`` of every partition, from the catalog (no file is read)."""
+    spec = F.col("partition")
+    return spark.sql(f"SHOW PARTITIONS {table}").select(
+        F.regexp_extract(spec, r"batch_id=([^/]+)", 1).cast("long").alias("batch_id"),
+        F.regexp_extract(spec, r"attempt=([^/]+)", 1).alias("attempt"),
+    )
+
+
 class InvoiceStores:
     """Product and line-item stores of one namespace, rooted at ``location``."""
 
@@ -177,10 +188,12 @@ class InvoiceStores:
 
     def items(self) -> DataFrame:
         """Current line items: ``id, invoice_seq, pos, productname, quantity, batch_id``."""
-        return newest_attempts(self.spark.table(self.items_table)).drop("attempt")
+        log = self.spark.table(self.items_table)
+        return newest_attempts(log, attempts=catalog_attempts(self.spark, self.items_table)).drop("attempt")
 
     def product_log(self) -> DataFrame:
-        return newest_attempts(self.spark.table(self.product_log_table)).drop("attempt")
+        log = self.spark.table(self.product_log_table)
+        return newest_attempts(log, attempts=catalog_attempts(self.spark, self.product_log_table)).drop("attempt")
 
     def products(self) -> DataFrame:
         """``productname, price``: each name's price from its newest write."""
