@@ -42,12 +42,18 @@ def stream_lines(spark: SparkSession, folder: str, max_files_per_trigger: int |
 
 
 def _relative(path_col, folder: str):
-    """A file's path relative to ``folder`` (scheme and folder prefix removed)."""
+    """A file's path relative to ``folder`` (scheme and folder prefix removed).
+
+    Spark reports file paths as URIs (a space is ``%20``), so the path is
+    decoded first; ``+`` is protected because URL decoding would turn it into
+    a space.
+    """
     core = folder.rstrip("/")
     if ":" in core.split("/")[0]:
         core = core.split(":", 1)[1]
     core = core.lstrip("/")
-    return F.substring_index(path_col, core + "/", -1)
+    decoded = F.url_decode(F.regexp_replace(path_col, r"\+", "%2B"))
+    return F.substring_index(decoded, core + "/", -1)
 
 
 def number_lines(lines: DataFrame, folder: str, group_of=None) -> DataFrame:

@@ -34,6 +34,7 @@ def test_numbering_across_blocks(spark):
         "landing/dt=2026-01-05/hour=01/inv-000-0001.jsonl": [invoice(("a", 1.0, i)) for i in range(700)],
         "landing/dt=2026-01-05/hour=00/inv-000-0000.jsonl": ["", "  {} ", "x"],
         "landing/dt=2026-01-06/hour=10/inv-001-0000.jsonl": [invoice(("é", 2.0, i)) for i in range(40)],
+        "landing/dt=2026-01-06/hour=11/odd name+%41é.jsonl": [invoice(("x", 1.0, 1))],
     }
     write_files(folder, files)
     previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
