@@ -31,6 +31,8 @@ def local_session(app_name: str = "invoicelake", cores: str = "*", shuffle_parti
         # One machine lists partition folders faster itself than through a
         # Spark job of one task per folder; clusters keep the default.
         .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "100000")
+        # Spark removes the checkpoint files of this application once unused.
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .getOrCreate()
     )
     spark.sparkContext.setLogLevel("ERROR")
