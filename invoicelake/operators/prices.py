@@ -7,9 +7,11 @@ price is applied.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from invoicelake.operators.sequence import with_previous
+
 WRITE_KEY = ["batch_id", "invoice_seq", "pos"]
 
 
@@ -39,30 +41,15 @@ def price_history(writes: DataFrame) -> DataFrame:
     """The first write of each name and every write that changed its price.
 
     Columns ``productname, batch_id, invoice_seq, pos, price, previous_price``.
-    Ordering runs inside (name, batch) groups, so a product written in every
-    batch is spread over many tasks; the price a batch starts from is the last
-    price of the product's previous batch, found on per-batch summaries.
+    The previous write is found with a range-partitioned lag
+    (``sequence.with_previous``), so even a product written in a third of all
+    rows is ordered by many tasks.  Replays are exact copies of a write: they
+    follow it with the same price and so never count as a change.
     """
     w = writes.select("productname", *WRITE_KEY, _applied_price().alias("price"))
-    in_batch = Window.partitionBy("productname", "batch_id").orderBy("invoice_seq", "pos")
-    ordered = (
-        w.withColumn("_prev_seq", F.lag("invoice_seq").over(in_batch))
-        .withColumn("_prev_pos", F.lag("pos").over(in_batch))
-        .withColumn("_prev_price", F.lag("price").over(in_batch))
-        .where(~((F.col("_prev_seq") == F.col("invoice_seq")) & (F.col("_prev_pos") == F.col("pos"))) | F.col("_prev_seq").isNull())
-    )
-    batch_last = w.groupBy("productname", "batch_id").agg(
-        F.max(F.struct("invoice_seq", "pos", "price")).alias("_last")
-    )
-    across = Window.partitionBy("productname").orderBy("batch_id")
-    carried = batch_last.select(
-        "productname", "batch_id", F.lag(F.col("_last.price")).over(across).alias("_carried")
-    )
-    return (
-        ordered.join(carried, ["productname", "batch_id"])
-        .withColumn("previous_price", F.coalesce(F.col("_prev_price"), F.col("_carried")))
-        .where(F.col("previous_price").isNull() | (F.col("price") != F.col("previous_price")))
-        .select("productname", *WRITE_KEY, "price", "previous_price")
+    ordered = with_previous(w, "productname", WRITE_KEY, "price", "previous_price")
+    return ordered.where(F.col("previous_price").isNull() | (F.col("price") != F.col("previous_price"))).select(
+        "productname", *WRITE_KEY, "price", "previous_price"
     )
 
 
