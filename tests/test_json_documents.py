@@ -86,7 +86,7 @@ def test_product_document_writes_null_price(spark):
     assert docs == [{"name": "é x", "price": None}, {"name": "b", "price": 1e7}]
 
 
-def test_dirty_table_bodies_all_get_a_verdict(spark, odd_dir):
+def test_dirty_table_bodies_are_all_decided(spark, odd_dir):
     from invoicelake.sources import tables
 
     parsed = parse_invoices(tables.invoice_body(spark, odd_dir).select("invoice_seq", "batch_id", "body"))
