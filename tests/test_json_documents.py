@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from invoicelake.functions.json_codec import invoice_json, parse_invoices, product_json
 
+# Invoice bodies made up for the test, the broken ones broken on purpose.
 CASES = [
     ('{"items":[{"productJSON":{"name":"a","price":1.5},"quantity":2}]}', None, [("a", 1.5, 2)]),
     ('{"items":[{"productJSON":{"name":"a"},"quantity":null}]}', None, [("a", 0.0, 0)]),

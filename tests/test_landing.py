@@ -30,6 +30,7 @@ def expected_rows(files):
 
 def test_numbering_across_blocks(spark):
     folder = new_run_dir(spark, "landing-test")
+    # Made-up files, with an empty line and two lines that are not invoices.
     files = {
         "landing/dt=2026-01-05/hour=01/inv-000-0001.jsonl": [invoice(("a", 1.0, i)) for i in range(700)],
         "landing/dt=2026-01-05/hour=00/inv-000-0000.jsonl": ["", "  {} ", "x"],
@@ -53,6 +54,7 @@ def test_batch_from_path(spark):
 
 def test_ingest_from_files(spark):
     folder = new_run_dir(spark, "ingest-test")
+    # Made-up files; "{bad" is a deliberately broken line.
     write_files(folder, {
         "landing/dt=2026-01-05/hour=00/a.jsonl": [invoice(("a", 1.0, 2)), "{bad", invoice(("b", 1.0, 1))],
         "landing/dt=2026-01-05/hour=01/a.jsonl": [invoice(("a", 3.0, 1))],

@@ -26,6 +26,7 @@ def land(folder, name, lines, mtime):
 def test_file_stream_matches_batch_after_restart(spark):
     run = new_run_dir(spark, "stream-test")
     folder = f"{run}/in"
+    # Made-up deliveries; "oops" is a deliberately broken line.
     files = [
         ("landing/dt=2026-01-05/hour=00/a.jsonl", [invoice(("a", 1.0, 2)), invoice(("b", 2.0, 1))]),
         ("landing/dt=2026-01-05/hour=01/a.jsonl", [invoice(("a", 4.0, 1)), "{}", "oops"]),
