@@ -273,6 +273,14 @@ def revenue_by_product(spark: SparkSession, d: str) -> DataFrame:
     return basket_ops.revenue_by_product(_lines(spark, d))
 
 
+def repeated_typed_invoices(spark: SparkSession, d: str) -> DataFrame:
+    return basket_ops.repeated_typed_invoices(tables.invoice_doc(spark, d))
+
+
+def daily_revenue(spark: SparkSession, d: str) -> DataFrame:
+    return basket_ops.daily_revenue(_accepted(spark, d))
+
+
 def basket_size_distribution(spark: SparkSession, d: str) -> DataFrame:
     return basket_ops.basket_size_distribution(_accepted(spark, d))
 
