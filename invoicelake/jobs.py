@@ -341,6 +341,11 @@ def init_invoice_stores(spark: SparkSession, d: str) -> DataFrame:
 
 # -- streams over the tables ----------------------------------------------------
 
+def _state_partitions(spark: SparkSession) -> int:
+    """State partitions for a new stateful stream: one per core the application has."""
+    return spark.sparkContext.defaultParallelism
+
+
 def _run_twice(start) -> None:
     """Run a stream to the end of its input, then restart it from its checkpoint."""
     for _ in range(2):
@@ -351,21 +356,24 @@ def _run_twice(start) -> None:
 def stream_product_totals(spark: SparkSession, d: str) -> DataFrame:
     run = new_run_dir(spark, "stream-totals")
     _run_twice(lambda: stream_state.start_product_totals(
-        tables.stream_table(spark, d, "invoice_item"), f"{run}/totals", f"{run}/checkpoint"))
+        tables.stream_table(spark, d, "invoice_item"), f"{run}/totals", f"{run}/checkpoint",
+        state_partitions=_state_partitions(spark)))
     return stream_state.read_product_totals(spark, f"{run}/totals")
 
 
 def stream_most_bought(spark: SparkSession, d: str) -> DataFrame:
     run = new_run_dir(spark, "stream-top")
     _run_twice(lambda: stream_state.start_most_bought(
-        tables.stream_table(spark, d, "invoice_item"), tables.catalogue(spark, d), f"{run}/winner", f"{run}/checkpoint"))
+        tables.stream_table(spark, d, "invoice_item"), tables.catalogue(spark, d), f"{run}/winner", f"{run}/checkpoint",
+        state_partitions=_state_partitions(spark)))
     return stream_state.read_most_bought(spark, f"{run}/winner")
 
 
 def stream_latest_prices(spark: SparkSession, d: str) -> DataFrame:
     run = new_run_dir(spark, "stream-prices")
     _run_twice(lambda: stream_state.start_latest_prices(
-        tables.stream_table(spark, d, "product_write"), f"{run}/prices", f"{run}/checkpoint"))
+        tables.stream_table(spark, d, "product_write"), f"{run}/prices", f"{run}/checkpoint",
+        state_partitions=_state_partitions(spark)))
     return stream_state.read_latest_prices(spark, f"{run}/prices")
 
 
@@ -387,5 +395,6 @@ def stream_typed_ingest(spark: SparkSession, d: str) -> DataFrame:
 def stream_hourly_quantity(spark: SparkSession, d: str) -> DataFrame:
     run = new_run_dir(spark, "stream-hourly")
     _run_twice(lambda: stream_state.start_hourly_quantity(
-        tables.stream_table(spark, d, "invoice_doc"), f"{run}/hourly", f"{run}/checkpoint"))
+        tables.stream_table(spark, d, "invoice_doc"), f"{run}/hourly", f"{run}/checkpoint",
+        state_partitions=_state_partitions(spark)))
     return spark.read.schema(stream_state.HOURLY_SCHEMA).parquet(f"{run}/hourly")

@@ -10,6 +10,8 @@ newest epoch.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -35,16 +37,36 @@ def read_current(spark: SparkSession, path: str, schema: str, key: str) -> DataF
     return newest.select(key, *[F.col(f"_r.{c}").alias(c) for c in rest])
 
 
-def _start(stream, upsert, checkpoint: str, mode: str, available_now: bool, interval: str) -> StreamingQuery:
+@contextmanager
+def state_partitions_of(spark: SparkSession, partitions: int | None):
+    """Within the block, a newly started stateful query keeps its state in ``partitions`` partitions.
+
+    The number is fixed in the checkpoint when a query first starts, so it is
+    chosen here rather than inherited from whatever the session holds.
+    """
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    if partitions:
+        spark.conf.set(key, str(partitions))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
+
+
+def _start(stream, upsert, checkpoint: str, mode: str, available_now: bool, interval: str,
+           state_partitions: int | None = None) -> StreamingQuery:
     writer = stream.writeStream.outputMode(mode).foreachBatch(upsert).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
-    return writer.start()
+    with state_partitions_of(stream.sparkSession, state_partitions):
+        return writer.start()
 
 
 TOTALS_SCHEMA = "productname STRING, total_quantity BIGINT, lines BIGINT"
 
 
-def start_product_totals(items: DataFrame, table: str, checkpoint: str, available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:
+def start_product_totals(items: DataFrame, table: str, checkpoint: str, available_now: bool = True,
+                         interval: str = "1 minute", state_partitions: int | None = None) -> StreamingQuery:
     """Keep ``productname, total_quantity, lines`` current in the versioned table ``table``."""
     totals = (
         items.where(F.col("productname").isNotNull())
@@ -54,7 +76,8 @@ def start_product_totals(items: DataFrame, table: str, checkpoint: str, availabl
             F.count(F.lit(1)).alias("lines"),
         )
     )
-    return _start(totals, lambda b, e: _upsert_epoch(b, e, table), checkpoint, "update", available_now, interval)
+    return _start(totals, lambda b, e: _upsert_epoch(b, e, table), checkpoint, "update", available_now, interval,
+                  state_partitions)
 
 
 def read_product_totals(spark: SparkSession, table: str) -> DataFrame:
@@ -64,7 +87,8 @@ def read_product_totals(spark: SparkSession, table: str) -> DataFrame:
 PRICES_SCHEMA = "productname STRING, price DOUBLE, batch_id BIGINT, invoice_seq BIGINT, pos INT"
 
 
-def start_latest_prices(writes: DataFrame, table: str, checkpoint: str, available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:
+def start_latest_prices(writes: DataFrame, table: str, checkpoint: str, available_now: bool = True,
+                        interval: str = "1 minute", state_partitions: int | None = None) -> StreamingQuery:
     """Keep each name's latest price current, whatever order the writes arrive in."""
     latest = writes.groupBy("productname").agg(
         F.max(
@@ -72,7 +96,8 @@ def start_latest_prices(writes: DataFrame, table: str, checkpoint: str, availabl
         ).alias("w")
     )
     flat = latest.select("productname", "w.price", "w.batch_id", "w.invoice_seq", "w.pos")
-    return _start(flat, lambda b, e: _upsert_epoch(b, e, table), checkpoint, "update", available_now, interval)
+    return _start(flat, lambda b, e: _upsert_epoch(b, e, table), checkpoint, "update", available_now, interval,
+                  state_partitions)
 
 
 def read_latest_prices(spark: SparkSession, table: str) -> DataFrame:
@@ -82,7 +107,8 @@ def read_latest_prices(spark: SparkSession, table: str) -> DataFrame:
 WINNER_SCHEMA = "slot INT, productname STRING, price DOUBLE, total_quantity BIGINT"
 
 
-def start_most_bought(items: DataFrame, catalogue: DataFrame, table: str, checkpoint: str, available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:
+def start_most_bought(items: DataFrame, catalogue: DataFrame, table: str, checkpoint: str, available_now: bool = True,
+                      interval: str = "1 minute", state_partitions: int | None = None) -> StreamingQuery:
     """Keep the most-bought product and its catalogue price current.
 
     The totals are a complete-mode aggregation (state: one row per product);
@@ -104,7 +130,7 @@ def start_most_bought(items: DataFrame, catalogue: DataFrame, table: str, checkp
         )
         _upsert_epoch(row, epoch, table)
 
-    return _start(totals, upsert, checkpoint, "complete", available_now, interval)
+    return _start(totals, upsert, checkpoint, "complete", available_now, interval, state_partitions)
 
 
 def read_most_bought(spark: SparkSession, table: str) -> DataFrame:
@@ -113,7 +139,8 @@ def read_most_bought(spark: SparkSession, table: str) -> DataFrame:
 
 
 def start_hourly_quantity(
-    invoices: DataFrame, path: str, checkpoint: str, watermark: str = "2 hours", available_now: bool = True, interval: str = "1 minute"
+    invoices: DataFrame, path: str, checkpoint: str, watermark: str = "2 hours", available_now: bool = True,
+    interval: str = "1 minute", state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Hourly quantity per product by receipt time, appended once each hour closes.
 
@@ -132,7 +159,8 @@ def start_hourly_quantity(
     )
     writer = hourly.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint).option("path", path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
-    return writer.start()
+    with state_partitions_of(invoices.sparkSession, state_partitions):
+        return writer.start()
 
 
 HOURLY_SCHEMA = "hour_start TIMESTAMP, hour_end TIMESTAMP, productname STRING, total_quantity BIGINT, lines BIGINT"
