@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from invoicelake.session import work_root
+from invoicelake.session import task_count, work_root
 
 _PID = "_seq_pid"
 _IDX = "_seq_idx"
@@ -26,7 +26,7 @@ def with_row_number(df: DataFrame, order: list[Column], name: str, partitions: i
     """
     spark = df.sparkSession
     work_root(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or task_count(spark)
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     # monotonically_increasing_id is (partition << 33) + row index in the partition.
     staged = ranged.select(
@@ -53,7 +53,7 @@ def exclusive_running_sum(df: DataFrame, order: list[Column], value: str, name:
     """Add ``name``: the sum of ``value`` over all rows before this one in ``order``."""
     spark = df.sparkSession
     work_root(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or task_count(spark)
     ranged = df.repartitionByRange(n, *order).withColumn(_PID, F.spark_partition_id()).checkpoint(eager=True)
     # Rows of one partition are already together; the window only orders them.
     local = Window.partitionBy(_PID).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
@@ -85,7 +85,7 @@ def with_previous(
     """
     spark = df.sparkSession
     work_root(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or task_count(spark)
     cols = [F.col(key), *[F.col(c) for c in order]]
     staged = df.repartitionByRange(n, *cols).withColumn(_PID, F.spark_partition_id()).checkpoint(eager=True)
     local = Window.partitionBy(_PID, key).orderBy(*order)

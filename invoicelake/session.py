@@ -73,3 +73,15 @@ def new_namespace_name(label: str) -> str:
     """A catalog database name that no earlier run has used."""
     safe = "".join(c if c.isalnum() else "_" for c in label)
     return f"{safe}_{uuid.uuid4().hex[:12]}"
+
+
+def task_count(spark: SparkSession) -> int:
+    """Partitions for a shuffle the library sizes itself.
+
+    The session's ``spark.sql.shuffle.partitions``, but at most four per core
+    the application has and at least one per core, so a small local session
+    does not run hundreds of near-empty tasks and a cluster keeps its setting.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(cores, min(configured, 4 * cores))

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from invoicelake.operators.aggregates import quantity_by_product
-from invoicelake.session import work_root
+from invoicelake.session import task_count, work_root
 
 PRODUCT_LOG_COLUMNS = ["productname", "price", "order_batch", "invoice_seq", "pos", "batch_id", "attempt"]
 ITEM_COLUMNS = ["id", "invoice_seq", "pos", "productname", "quantity", "batch_id", "attempt"]
@@ -48,9 +48,7 @@ def clustered_by_batch(df: DataFrame, *tiebreak: str, partition_col: str = "batc
     holds, and a batch holding a large share of all rows is split over several
     tasks by the tie-break columns instead of landing in one.
     """
-    spark = df.sparkSession
-    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return df.repartitionByRange(n, partition_col, *tiebreak)
+    return df.repartitionByRange(task_count(df.sparkSession), partition_col, *tiebreak)
 
 
 def newest_attempts(table: DataFrame, key: str = "batch_id", attempts: DataFrame | None = None) -> DataFrame:
