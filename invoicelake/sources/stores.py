@@ -211,8 +211,8 @@ class InvoiceStores:
 
     def max_batch_id(self) -> int | None:
         """The largest batch id held by either store, or None when both are empty."""
-        both = self.spark.table(self.items_table).select("batch_id").unionByName(
-            self.spark.table(self.product_log_table).select("batch_id")
+        both = catalog_attempts(self.spark, self.items_table).unionByName(
+            catalog_attempts(self.spark, self.product_log_table)
         )
         return both.agg(F.max("batch_id")).first()[0]
 

@@ -148,3 +148,14 @@ def test_store_compaction_keeps_state(spark):
     assert state(stores) == before and ids(stores) == before_ids
     newest = spark.table(stores.items_table).groupBy("batch_id").agg(F.max("attempt").alias("a"))
     assert newest.select("a").distinct().count() == 1
+
+
+def test_new_namespace_over_existing_location_sees_the_rows(spark):
+    from invoicelake.session import new_namespace_name
+    from invoicelake.sources.stores import InvoiceStores
+
+    first = new_stores(spark, "reattach")
+    ingest_raw(first, raw(spark, 4, invoice(("a", 2.0, 3))))
+    again = InvoiceStores(spark, new_namespace_name("reattach"), first.location).create()
+    assert state(again) == state(first) == [("a", 2.0, 3, 1)]
+    assert again.max_batch_id() == 4
