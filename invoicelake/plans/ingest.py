@@ -4,7 +4,7 @@ Every pipeline ends in ``record``: rejected invoices go to the quarantine,
 accepted lines upsert the product log (one row per name per batch, the last
 line in write order winning) and then append line items.  Products are written
 before line items; a run stopped between the two is repaired by running the
-same batches again, which replaces their partitions instead of adding to them.
+same batches again, whose newer attempt then replaces the old one for readers.
 """
 
 from __future__ import annotations
@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from invoicelake.functions.calendar import batch_from_landing_path
-from invoicelake.functions.json_codec import PARSED_BODIES_CTE, parse_invoices
 from invoicelake.functions.ids import line_id
-from invoicelake.operators.lines import with_typed_error
+from invoicelake.functions.json_codec import PARSED_BODIES_CTE, parse_invoices
 from invoicelake.functions.validation import fill_item_defaults
+from invoicelake.operators.lines import with_typed_error
 from invoicelake.sources.landing import read_invoice_files
 from invoicelake.sources.stores import InvoiceStores
 
@@ -42,16 +42,19 @@ def record(stores: InvoiceStores, checked: DataFrame, steps: tuple[str, ...] = A
     """
     checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        # Every batch in the input is written, even one left without rows.
+        batches = checked.select("batch_id").distinct()
         if "quarantine" in steps:
             rejects = checked.where(F.col("error").isNotNull())
             body = F.col("body") if "body" in checked.columns else F.lit(None).cast("string")
-            stores.write_rejects(rejects.select("invoice_seq", "error", body.alias("body"), "batch_id"))
+            stores.write_rejects(rejects.select("invoice_seq", "error", body.alias("body"), "batch_id"), batches)
         lines = _lines(checked.where(F.col("error").isNull()))
         if "products" in steps:
-            stores.write_products(latest_per_batch(lines))
+            stores.write_products(latest_per_batch(lines), batches)
         if "items" in steps:
             # Ids come from the write key, so a batch written again keeps its ids.
-            stores.write_items(lines.withColumn("id", line_id(F.col("order_batch"), F.col("invoice_seq"), F.col("pos"))))
+            ids = lines.withColumn("id", line_id(F.col("order_batch"), F.col("invoice_seq"), F.col("pos")))
+            stores.write_items(ids, batches)
     finally:
         checked.unpersist()
 

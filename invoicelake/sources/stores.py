@@ -6,8 +6,9 @@
 * ``quarantine/`` -- rejected invoices with their error code.
 
 All three are partitioned by ``(batch_id, attempt)``.  Every write appends a
-new attempt (a time-ordered id) for the batches it holds, and readers keep
-only each batch's newest attempt.  Writing a batch again therefore replaces it
+new attempt (a time-ordered id) for the batches it covers, with one marker row
+per batch (key columns null) so that a batch left without rows is still
+replaced, and readers keep only each batch's newest attempt, markers dropped.  Writing a batch again therefore replaces it
 for every reader at the moment the new attempt commits: nothing is deleted, a
 reader never sees a batch half-written or missing, and a run stopped between
 two writes is repaired by running the batch again.
@@ -127,47 +128,54 @@ class InvoiceStores:
         current = (
             "SELECT t.* FROM {log} t LEFT SEMI JOIN "
             "(SELECT batch_id, max(attempt) AS attempt FROM {log} GROUP BY batch_id) n "
-            "ON t.batch_id = n.batch_id AND t.attempt = n.attempt"
+            "ON t.batch_id = n.batch_id AND t.attempt = n.attempt WHERE t.{key} IS NOT NULL"
         )
         s.sql(
             f"CREATE VIEW IF NOT EXISTS {self.database}.invoiceitem AS "
             f"SELECT id, productname, quantity, batch_id, invoice_seq, pos FROM ("
-            + current.format(log=self.items_table) + ")"
+            + current.format(log=self.items_table, key="id") + ")"
         )
         s.sql(
             f"CREATE VIEW IF NOT EXISTS {self.database}.product AS "
             f"SELECT productname, max_by(price, struct(order_batch, invoice_seq, pos)) AS price FROM ("
-            + current.format(log=self.product_log_table) + ") GROUP BY productname"
+            + current.format(log=self.product_log_table, key="productname") + ") GROUP BY productname"
         )
         return self
 
     # -- writes (append-only) -------------------------------------------------
 
-    def write_products(self, latest: DataFrame) -> str:
-        """Append the product-log rows of the batches in ``latest`` as a new attempt."""
+    @staticmethod
+    def _with_markers(rows: DataFrame, columns: list[str], batches: DataFrame | None) -> DataFrame:
+        """``rows`` plus one all-null marker row for each batch of ``batches`` (default: of ``rows``)."""
+        covered = (batches if batches is not None else rows).select("batch_id").distinct()
+        types = dict(rows.dtypes)
+        markers = covered.select(
+            *[F.lit(None).cast(types[c]).alias(c) for c in columns if c not in ("batch_id", "attempt")], "batch_id"
+        )
+        return rows.select(*[c for c in columns if c != "attempt"]).unionByName(markers)
+
+    def _append(self, rows: DataFrame, columns: list[str], batches, tiebreak: tuple[str, ...]) -> tuple[str, DataFrame]:
         work_root(self.spark)
         attempt = new_attempt()
-        rows = latest.withColumn("attempt", F.lit(attempt)).select(*PRODUCT_LOG_COLUMNS)
-        clustered_by_batch(rows, "productname").write.insertInto(self.product_log_table)
+        full = self._with_markers(rows, columns, batches).withColumn("attempt", F.lit(attempt)).select(*columns)
+        return attempt, clustered_by_batch(full, *tiebreak)
+
+    def write_products(self, latest: DataFrame, batches: DataFrame | None = None) -> str:
+        """Append the product-log rows of ``batches`` (default: those in ``latest``) as a new attempt."""
+        attempt, rows = self._append(latest, PRODUCT_LOG_COLUMNS, batches, ("productname",))
+        rows.write.insertInto(self.product_log_table)
         return attempt
 
-    def write_items(self, items: DataFrame) -> str:
-        """Append the line items of the batches in ``items`` as a new attempt."""
-        attempt = new_attempt()
-        rows = items.withColumn("attempt", F.lit(attempt)).select(*ITEM_COLUMNS)
-        clustered_by_batch(rows, "invoice_seq", "pos").write.insertInto(self.items_table)
+    def write_items(self, items: DataFrame, batches: DataFrame | None = None) -> str:
+        """Append the line items of ``batches`` (default: those in ``items``) as a new attempt."""
+        attempt, rows = self._append(items, ITEM_COLUMNS, batches, ("invoice_seq", "pos"))
+        rows.write.insertInto(self.items_table)
         return attempt
 
-    def write_rejects(self, rejects: DataFrame) -> str:
-        """Append the rejected invoices of the batches in ``rejects`` as a new attempt."""
-        attempt = new_attempt()
-        rows = rejects.withColumn("attempt", F.lit(attempt)).select(*REJECT_COLUMNS)
-        (
-            clustered_by_batch(rows, "invoice_seq")
-            .write.mode("append")
-            .partitionBy("batch_id", "attempt")
-            .parquet(self.quarantine_path)
-        )
+    def write_rejects(self, rejects: DataFrame, batches: DataFrame | None = None) -> str:
+        """Append the rejected invoices of ``batches`` (default: those in ``rejects``) as a new attempt."""
+        attempt, rows = self._append(rejects, REJECT_COLUMNS, batches, ("invoice_seq",))
+        rows.write.mode("append").partitionBy("batch_id", "attempt").parquet(self.quarantine_path)
         return attempt
 
     def compact(self) -> None:
@@ -187,11 +195,13 @@ class InvoiceStores:
     def items(self) -> DataFrame:
         """Current line items: ``id, invoice_seq, pos, productname, quantity, batch_id``."""
         log = self.spark.table(self.items_table)
-        return newest_attempts(log, attempts=catalog_attempts(self.spark, self.items_table)).drop("attempt")
+        current = newest_attempts(log, attempts=catalog_attempts(self.spark, self.items_table))
+        return current.where(F.col("id").isNotNull()).drop("attempt")
 
     def product_log(self) -> DataFrame:
         log = self.spark.table(self.product_log_table)
-        return newest_attempts(log, attempts=catalog_attempts(self.spark, self.product_log_table)).drop("attempt")
+        current = newest_attempts(log, attempts=catalog_attempts(self.spark, self.product_log_table))
+        return current.where(F.col("productname").isNotNull()).drop("attempt")
 
     def products(self) -> DataFrame:
         """``productname, price``: each name's price from its newest write."""
@@ -207,7 +217,7 @@ class InvoiceStores:
             if "PATH_NOT_FOUND" not in str(missing) and "does not exist" not in str(missing):
                 raise
             return self.spark.createDataFrame([], REJECT_SCHEMA).drop("attempt")
-        return newest_attempts(table).drop("attempt")
+        return newest_attempts(table).where(F.col("invoice_seq").isNotNull()).drop("attempt")
 
     def max_batch_id(self) -> int | None:
         """The largest batch id held by either store, or None when both are empty."""

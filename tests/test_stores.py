@@ -124,7 +124,7 @@ def test_replay_hides_older_attempts_without_deleting_them(spark):
     ingest_raw(stores, batch)
     log = spark.table(stores.items_table)
     assert log.select("attempt").distinct().count() == 2
-    assert log.count() == 4 and stores.items().count() == 2
+    assert log.where("id IS NOT NULL").count() == 4 and stores.items().count() == 2
     views = sorted(tuple(r) for r in spark.sql(
         f"SELECT p.productname, p.price, sum(i.quantity), count(*) FROM {stores.database}.product p "
         f"JOIN {stores.database}.invoiceitem i USING (productname) GROUP BY 1, 2").collect())
@@ -159,3 +159,15 @@ def test_new_namespace_over_existing_location_sees_the_rows(spark):
     again = InvoiceStores(spark, new_namespace_name("reattach"), first.location).create()
     assert state(again) == state(first) == [("a", 2.0, 3, 1)]
     assert again.max_batch_id() == 4
+
+
+def test_replay_that_leaves_a_batch_empty_replaces_it(spark):
+    stores = new_stores(spark, "emptied")
+    ingest_raw(stores, raw(spark, 1, invoice(("a", 1.0, 1))))
+    ingest_raw(stores, raw(spark, 2, invoice(("b", 2.0, 2))))
+    # The same batch 2 sent again, now holding only a broken (made-up) body.
+    ingest_raw(stores, raw(spark, 2, "{broken"))
+    assert state(stores) == [("a", 1.0, 1, 1)]
+    assert [(r.batch_id, r.error) for r in stores.rejects().collect()] == [(2, "malformed_json")]
+    counts = dict((r.table_name, r.row_count) for r in stores.row_counts().collect())
+    assert counts == {"product": 1, "invoiceitem": 1}
