@@ -1,9 +1,10 @@
-"""Connected components of the co-purchase graph, by min-label propagation.
+"""Connected components by alternating star operations, and the co-purchase graph built on them.
 
-Each round joins every name's label to its neighbours and keeps the smallest;
-the labels are checkpointed every round to cut the lineage.  The loop stops
-when no label changes, after at most the graph's diameter rounds.  The only
-value brought to the driver per round is the count of changed labels.
+Each round links every node's larger neighbours to its smallest one, then does
+the same for its smaller neighbours.  Long chains shrink by a constant factor
+per round, so the number of rounds grows with the logarithm of the longest
+path.  The rounds end when the links no longer change.  One row of link
+statistics per round is all that comes to the driver.
 """
 
 from __future__ import annotations
@@ -15,29 +16,43 @@ from invoicelake.operators.baskets import unordered_pairs
 from invoicelake.session import work_root
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """``node, component`` (smallest node reachable) for the undirected ``src, dst`` edges."""
+def _star(links: DataFrame, larger: bool) -> DataFrame:
+    """Link each node's larger (or its smaller) neighbours to the smallest node around it."""
+    if larger:
+        around = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    else:
+        around = links
+    lowest = around.groupBy("src").agg(F.min("dst").alias("_lowest")).withColumn("_lowest", F.least("_lowest", "src"))
+    moved = around.join(lowest, "src")
+    if larger:
+        moved = moved.where(F.col("dst") > F.col("src")).select(F.col("dst").alias("src"), F.col("_lowest").alias("dst"))
+    else:
+        moved = moved.select(F.explode(F.array("src", "dst")).alias("src"), F.col("_lowest").alias("dst"))
+    return moved.where(F.col("src") != F.col("dst")).distinct()
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``node, component`` (smallest node reachable) for the undirected ``src, dst`` edges.
+
+    Nodes whose only edge leads to themselves form their own component.
+    """
     work_root(edges.sparkSession)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.distinct().checkpoint(eager=True)
-    labels = both.groupBy(F.col("src").alias("node")).agg(
-        F.least(F.min("dst"), F.first("src")).alias("component")
-    ).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        offered = both.join(labels.withColumnRenamed("node", "src"), "src").groupBy(F.col("dst").alias("node")).agg(
-            F.min("component").alias("offer")
-        )
-        updated = (
-            labels.join(offered, "node", "left")
-            .select("node", F.least("component", F.coalesce("offer", "component")).alias("component"),
-                    (F.col("offer") < F.col("component")).alias("_changed"))
-            .checkpoint(eager=True)
-        )
-        changed = updated.where(F.col("_changed")).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
+    edges = edges.select("src", "dst").distinct().checkpoint()
+    # Every link points from the larger to the smaller node.
+    links = edges.where(F.col("src") != F.col("dst")).select(
+        F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")
+    ).distinct()
+    before = None
+    while True:
+        links = _star(_star(links, larger=True), larger=False).checkpoint()
+        now = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first()
+        if now == before:
             break
-    return labels
+        before = now
+    nodes = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
+    return nodes.join(links.withColumnRenamed("src", "node"), "node", "left").select(
+        "node", F.coalesce("dst", "node").alias("component")
+    )
 
 
 def product_communities(baskets_df: DataFrame, min_baskets: int = 5) -> DataFrame:
