@@ -178,7 +178,7 @@ def _shared_nodes(classes: DataFrame, trees: range) -> DataFrame:
             .select("node", "pivot",
                     F.ceil(F.greatest(F.col("sets") / NODE_SETS, F.col("shingles") / NODE_SHINGLES)).alias("blocks"))
         )
-        met = at.join(sizes, "node")
+        met = at.join(sizes, "node").checkpoint()
         every = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
         own = F.array(F.pmod(F.xxhash64("class"), F.col("blocks")))
         blocks = met.select(
@@ -186,7 +186,10 @@ def _shared_nodes(classes: DataFrame, trees: range) -> DataFrame:
             F.explode(F.when(F.col("class") == F.col("pivot"), every).otherwise(own)).alias("block"),
         ).select("class", "component", F.xxhash64("node", "block").alias("node"))
         shared = blocks if shared is None else shared.unionByName(blocks)
-        here = classes.join(met.where("blocks > 1").select("class", "tree"), "class")
+        large = met.where("blocks > 1").select("class", "tree")
+        if large.isEmpty():
+            break
+        here = classes.join(large, "class")
     return shared
 
 
@@ -217,11 +220,11 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     ).checkpoint()
     classes = signed.where("class is not null").groupBy("class").agg(
         F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"), F.first("nodes").alias("nodes")
-    )
+    ).checkpoint()
     links = None
     for trees in PASSES:
-        shared = _shared_nodes(_labelled(classes, links), trees).checkpoint()
-        ids = classes.join(shared.select("class").distinct(), "class", "left_semi").select(F.col("first_id").alias("doc_id"))
+        shared = _shared_nodes(_labelled(classes, links), trees)
+        ids = classes.join(shared, "class", "left_semi").select(F.col("first_id").alias("doc_id"))
         # Rows without an id can't be picked by it, so all of them are read.
         members = join_small(texts, ids, "doc_id", "left_semi").unionByName(texts.where("doc_id is null"))
         sets = members.select("text").mapInArrow(_read_sets(words), "class binary, shingles binary")
