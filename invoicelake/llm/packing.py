@@ -14,24 +14,31 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from invoicelake.llm.tokens import WORD_BPE, vocabulary_path, word_tokenizer
-from invoicelake.llm.words import bound_batches
+from invoicelake.llm.words import IS_SPACE, bound_batches, find_runs, text_bytes
 
 SEQUENCE = 2_048
 END_OF_DOCUMENT = 1
 # Open sequences a task may hold before it cuts some up to fill others.
 OPEN = 1_000
 # Distinct words whose ids a worker remembers.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 1_000_000
+# Text that is looked up, and new words that are encoded, at once.
+TEXT_BYTES = 1_000_000
+ENCODED_WORDS = 2_000
+
+_IS_LETTER = np.isin(np.arange(256), list(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"))
+_IS_MARK = np.isin(np.arange(256), list(b".,;:!?"))
 
 PIECE = "doc_id long, start long, ids array<int>, doc_tokens long, sequence_id long, offset int"
 
@@ -110,33 +117,81 @@ class Packer:
             self.levels[:] = 0
 
 
+def _final_marks(raw: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Where a single punctuation mark ends a word after a letter; the tokenizer always splits there."""
+    last = np.zeros(len(raw), bool)
+    last[:-1] = IS_SPACE[raw[1:]]
+    last[bounds[1:][bounds[1:] > 0] - 1] = True
+    first = bounds[:-1][bounds[:-1] < len(raw)]
+    marks = _IS_MARK[raw] & last
+    marks[1:] &= _IS_LETTER[raw[:-1]]
+    marks[first] = False
+    return marks
+
+
 class WordIds:
-    """Token ids of white-space-separated words, encoded once each while they are remembered."""
+    """Token ids of words, encoded once each while they are remembered.
+
+    Words are separated by white space and by a final punctuation mark, and A-Z
+    and a-z count as equal, as they do for the tokenizer.
+    """
 
     def __init__(self, path: str) -> None:
         self.tokenizer = word_tokenizer(path)
-        self.index: dict[str, int] = {}
+        self.forget()
+
+    def forget(self) -> None:
+        self.known = np.zeros(0, np.uint64)
+        self.place = np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.int32)
         self.bounds = np.zeros(1, np.int64)
 
+    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        parts = (words[i: i + ENCODED_WORDS] for i in range(0, len(words), ENCODED_WORDS))
+        found = [e.ids for part in parts for e in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
+        ends = np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))
+        at = np.searchsorted(self.known, hashes)
+        self.known = np.insert(self.known, at, hashes)
+        self.place = np.insert(self.place, at, np.arange(len(words)) + len(self.bounds) - 1)
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.int32, ends[-1])])
+        self.bounds = np.concatenate([self.bounds, self.bounds[-1] + ends])
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and where each text's start (one more entry than texts)."""
-        words = pc.split_pattern_regex(pc.fill_null(texts.cast(pa.large_string()), ""), "[ \t\n\v\f\r]+")
-        encoded = words.flatten().dictionary_encode()
-        distinct = encoded.dictionary.to_pylist()
-        if len(self.index) > KNOWN_WORDS:
-            self.index, self.ids, self.bounds = {}, np.zeros(0, np.int32), np.zeros(1, np.int64)
-        new = [w for w in distinct if w not in self.index]
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-        self.index.update(zip(new, range(len(self.index), len(self.index) + len(new))))
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        self.ids = np.concatenate([self.ids, np.array([i for ids in found for i in ids], np.int32)])
-        self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum(sizes)])
-        word = np.fromiter((self.index[w] for w in distinct), np.int64, len(distinct))[encoded.indices.to_numpy()]
-        lengths = self.bounds[word + 1] - self.bounds[word]
+        raw, text_bounds = text_bytes(texts)
+        words = find_runs(raw, text_bounds, IS_SPACE, lower=True, cuts=_final_marks(raw, text_bounds))
+        if len(self.known) > KNOWN_WORDS:
+            self.forget()
+        distinct, first, word = np.unique(words.hashes, return_index=True, return_inverse=True)
+        new = np.flatnonzero(~np.isin(distinct, self.known, assume_unique=True))
+        if len(new):
+            data = raw.tobytes()
+            spans = zip(words.starts[first[new]].tolist(), words.ends[first[new]].tolist())
+            self._learn(distinct[new], [data[a:b].decode() for a, b in spans])
+        place = self.place[np.searchsorted(self.known, distinct)][word]
+        lengths = self.bounds[place + 1] - self.bounds[place]
         ends = np.concatenate([[0], np.cumsum(lengths)])
-        places = np.arange(ends[-1]) + np.repeat(self.bounds[word] - ends[:-1], lengths)
-        return self.ids[places], ends[words.offsets.to_numpy() - words.offsets[0].as_py()]
+        ids = self.ids[np.arange(ends[-1]) + np.repeat(self.bounds[place] - ends[:-1], lengths)]
+        return ids, ends[words.bounds]
+
+
+@lru_cache(maxsize=1)
+def word_ids(path: str) -> WordIds:
+    """One memory of words per worker process, which later tasks find filled."""
+    return WordIds(path)
+
+
+def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int | None], pa.Array]]:
+    """Ids and texts of successive batches together, up to ``TEXT_BYTES`` or one batch."""
+    ids, texts = [], []
+    for batch in batches:
+        ids += batch.column(0).to_pylist()
+        texts.append(batch.column(1))
+        if sum(t.nbytes for t in texts) > TEXT_BYTES:
+            yield ids, pa.concat_arrays(texts)
+            ids, texts = [], []
+    if ids:
+        yield ids, pa.concat_arrays(texts)
 
 
 def _pack(path: str, size: int):
@@ -156,11 +211,11 @@ def _pack(path: str, size: int):
         return pa.RecordBatch.from_arrays(columns, names=["doc_id", "start", "ids", "doc_tokens", "sequence_id", "offset"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, packer = WordIds(path), Packer(size)
+        words, packer = word_ids(path), Packer(size)
         sequence_id = TaskContext.get().partitionId() << 33
-        for batch in batches:
-            ids, bounds = words.encode(batch.column(1))
-            for doc_id, first, last in zip(batch.column(0).to_pylist(), bounds[:-1], bounds[1:]):
+        for doc_ids, texts in _joined(batches):
+            ids, bounds = words.encode(texts)
+            for doc_id, first, last in zip(doc_ids, bounds[:-1], bounds[1:]):
                 text = np.append(ids[first:last], np.int32(END_OF_DOCUMENT))
                 packer.add(Piece(doc_id, 0, text, len(text)))
             yield rows(packer.ready, sequence_id)
