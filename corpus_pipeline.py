@@ -12,6 +12,7 @@ from invoicelake.llm.near_duplicates import near_duplicates
 from invoicelake.llm.packing import pack_documents
 from invoicelake.llm.quality_rules import keep_good_documents
 from invoicelake.llm.secret_scan import mask_documents
+from invoicelake.operators.joins import join_small
 from invoicelake.session import new_run_dir
 
 
@@ -23,7 +24,7 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document, that with the smallest id, of each group of near copies."""
     dropped = near_duplicates(docs).where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    return join_small(docs, dropped, "doc_id", "left_anti").select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ _BASE = np.uint64(0x9E3779B97F4A7C13)
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 
 # Rows sent to a Python worker at once; long texts make larger batches.
-BATCH_ROWS = 500
+BATCH_ROWS = 64
 
 
 def bound_batches(spark: SparkSession) -> None:
@@ -73,8 +73,13 @@ class Runs:
     bounds: np.ndarray
 
 
-def find_runs(raw: np.ndarray, bounds: np.ndarray, separates: np.ndarray, lower: bool = False) -> Runs:
-    """The runs between separator bytes in the texts that ``text_bytes`` returned; ``lower`` folds A-Z."""
+def find_runs(
+    raw: np.ndarray, bounds: np.ndarray, separates: np.ndarray, lower: bool = False, cuts: np.ndarray | None = None
+) -> Runs:
+    """The runs between separator bytes in the texts that ``text_bytes`` returned.
+
+    ``lower`` folds A-Z.  ``cuts`` marks bytes inside runs at which a new one starts.
+    """
     inside = ~separates[raw]
     edges = bounds[:-1][bounds[:-1] < bounds[1:]]
     begins = inside.copy()
@@ -83,6 +88,9 @@ def find_runs(raw: np.ndarray, bounds: np.ndarray, separates: np.ndarray, lower:
     stops = inside.copy()
     stops[:-1] &= ~inside[1:]
     stops[edges[1:] - 1] = inside[edges[1:] - 1]
+    if cuts is not None:
+        begins |= cuts
+        stops[:-1] |= cuts[1:]
     starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
     letters = raw[inside]
     hashes = hash_runs(LOWER[letters] if lower else letters, ends - starts)
