@@ -3,8 +3,8 @@
 Documents are dealt into shards.  A task builds the inverted index of its shard,
 with the largest score of every term in every block of documents, and answers all
 queries from it.  As in block-max WAND, a query adds up these block maxima first.
-Blocks are scored from the most promising on, and those whose bound doesn't reach
-the k-th best score so far are skipped with all their postings.  Term weights come
+The most promising blocks are scored first.  Of the others, those whose bound
+doesn't reach the k-th best score so far are skipped with all their postings.  Term weights come
 from document counts over the whole corpus, so the shards' best results can be
 merged into the exact result.
 """
@@ -25,9 +25,9 @@ from invoicelake.session import work_root
 K1, B = 1.2, 0.75
 # Text in a shard; its index takes a few times as much memory.
 SHARD_BYTES = 32_000_000
-BLOCK = 16
-# Blocks that are scored before the first bound is set.
-FIRST_BLOCKS = 8
+BLOCK = 64
+# Blocks that are scored first, to set the bound for the others.
+FIRST_BLOCKS = 4
 
 
 def distinct_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -98,24 +98,19 @@ class Index:
         entries = _ranges(self.term_entries[at], sizes)
         weight, block = np.repeat(weights, sizes), self.entry_block[entries]
         bounds = np.bincount(block, weight * self.entry_max[entries], minlength=-(-len(self.docs) // BLOCK))
-        ranked = np.argsort(-bounds)
         scores = np.zeros(len(self.docs))
-        least, done = 0.0, 0
-        while done < len(ranked):
+        first = np.zeros(len(bounds), bool)
+        first[np.argsort(-bounds)[:FIRST_BLOCKS]] = True
+        least = 0.0
+        for chosen in (first, ~first):
             # Sums are rounded, so a bound may fall short of its best score by a hair.
-            promising = ranked[done: max(FIRST_BLOCKS, 2 * done)]
-            promising = promising[(bounds[promising] > 0) & (bounds[promising] >= least * (1 - 1e-9))]
-            if not len(promising):
-                break
-            chosen = np.zeros(len(bounds), bool)
-            chosen[promising] = True
-            taken = chosen[block]
-            lengths = self.entry_postings[entries[taken] + 1] - self.entry_postings[entries[taken]]
-            postings = _ranges(self.entry_postings[entries[taken]], lengths)
+            taken = (chosen & (bounds >= least * (1 - 1e-9)))[block]
+            start = self.entry_postings[entries[taken]]
+            lengths = self.entry_postings[entries[taken] + 1] - start
+            postings = _ranges(start, lengths)
             scores += np.bincount(
                 self.posting_doc[postings], np.repeat(weight[taken], lengths) * self.posting_score[postings], minlength=len(scores)
             )
-            done = max(FIRST_BLOCKS, 2 * done)
             if len(scores) > k:
                 least = np.partition(scores, -k)[-k]
         found = np.flatnonzero((scores > 0) & (scores >= least))
