@@ -26,6 +26,7 @@ CHUNK = 32_768
 OVERLAP = 1_024
 
 _SPLIT = regex.compile(SPLIT_PATTERN)
+_SPACE = regex.compile(r"\s")
 
 
 def pack(ids: list[int]) -> bytes:
@@ -53,7 +54,11 @@ def encode_chunk(encode, text: str, start: int, end: int, last: bool, overlap: i
     if not last:
         # The text goes on, so the last pre-tokens may be cut short.
         bounds = bounds[:-2]
-    marks = [b for b in bounds if b <= start + overlap or b >= end]
+    # White space before a boundary would be split differently if the text ended there.
+    marks = [
+        b for b in bounds
+        if (b <= start + overlap or b >= end) and (b == start or not _SPACE.match(text, b - start - 1))
+    ]
     counts, ids, at = {}, [], start
     for mark in marks:
         ids += encode(text[at - start: mark - start])
