@@ -20,7 +20,8 @@ from invoicelake.functions import errors, validation
 # an optional exponent, surrounded by optional white space.
 DECIMAL_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": schemas.CORRUPT_COLUMN}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": schemas.CORRUPT_COLUMN} | _STRICT
 _WRITE_NULLS = {"ignoreNullFields": "false"}
 
 
@@ -49,6 +50,18 @@ def _bad_number(items: Column) -> Column:
     return F.coalesce(F.exists(items, bad), F.lit(False))
 
 
+def _single_object(body: Column) -> Column:
+    """The fields of a text that is exactly one JSON object, else null.
+
+    ``from_json`` stops after the first value.  Inside brackets, more values or
+    other text after the object show up as further elements or as an error.
+    """
+    listed = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<map<string,string>>", _STRICT)
+    named = F.from_json(F.concat(F.lit('{"d":'), body, F.lit("}")), "map<string,map<string,string>>", _STRICT)
+    single = (F.size(listed) == 1) & (F.size(named) == 1) & F.element_at(F.map_values(named), 1).isNotNull()
+    return F.when(single, listed[0])
+
+
 def parse_invoices(raw: DataFrame, body_col: str = "body") -> DataFrame:
     """Add ``error`` and typed ``items`` to a frame holding JSON invoice text.
 
@@ -58,14 +71,12 @@ def parse_invoices(raw: DataFrame, body_col: str = "body") -> DataFrame:
     """
     body = F.col(body_col)
     doc = F.from_json(body, schemas.RAW_ITEMS_DDL, _JSON_OPTIONS)
-    staged = raw.withColumn("_doc", doc)
+    staged = raw.withColumn("_doc", doc).withColumn("_fields", _single_object(body))
     d = F.col("_doc")
     raw_items = d["items"]
-    # from_json stops after the first value, so text after the object is
-    # caught by requiring the trimmed text to be braced.
-    braced = F.coalesce(body.rlike(r"^[ \t\r\n]*\{[\s\S]*\}[ \t\r\n]*$"), F.lit(False))
-    malformed = d.isNull() | d[schemas.CORRUPT_COLUMN].isNotNull() | ~braced
-    items_key_present = F.coalesce(F.array_contains(F.json_object_keys(body), "items"), F.lit(False))
+    fields = F.col("_fields")
+    malformed = d.isNull() | d[schemas.CORRUPT_COLUMN].isNotNull() | fields.isNull()
+    items_key_present = F.coalesce(F.array_contains(F.map_keys(fields), "items"), F.lit(False))
     error = (
         F.when(malformed, F.lit(errors.MALFORMED_JSON))
         .when(_bad_number(raw_items), F.lit(errors.BAD_NUMBER))
@@ -87,7 +98,7 @@ def parse_invoices(raw: DataFrame, body_col: str = "body") -> DataFrame:
     return (
         staged.withColumn("error", error)
         .withColumn("items", F.when(F.col("error").isNull(), typed))
-        .drop("_doc")
+        .drop("_doc", "_fields")
     )
 
 

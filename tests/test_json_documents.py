@@ -24,6 +24,13 @@ CASES = [
     ('{"items":[', "malformed_json", None),
     ('[{"items":[]}]', "malformed_json", None),
     ('{"items":5}', "malformed_json", None),
+    ('{"items":[]}{"x":1}', "malformed_json", None),
+    ('{"items":[]},{"x":1}', "malformed_json", None),
+    ('{"items":[]} junk}', "malformed_json", None),
+    ("{'items':[]}", "malformed_json", None),
+    ('{"items":[]},"e":{"x":1}', "malformed_json", None),
+    ("null", "malformed_json", None),
+    (' {"items":[],"a":{"b":[1,{"c":"}"}]}}\t', None, []),
     ('{"items":[{"productJSON":{"name":"a","price":"free"},"quantity":1}]}', "bad_number", None),
     ('{"items":[],"note":"x"}', None, []),
     ('{"items":[{"productJSON":{"name":"b","price":1.0},"quantity":1},{"productJSON":{"price":1.0},"quantity":1}]}',
