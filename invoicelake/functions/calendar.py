@@ -6,8 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Start of batch 0 (UTC) and the length of one batch.
-BATCH_EPOCH = "2026-01-01 00:00:00"
 BATCH_EPOCH_DATE = "2026-01-01"
+BATCH_EPOCH_MICROS = 1_767_225_600_000_000
 MICROS_PER_HOUR = 3_600_000_000
 
 
@@ -19,13 +19,18 @@ def batch_day(batch_id: Column) -> Column:
 
 def receipt_hour(ts: Column) -> Column:
     """Whole hours from the batch epoch to ``ts``, rounded down."""
-    micros = F.unix_micros(ts) - F.unix_micros(F.lit(BATCH_EPOCH).cast("timestamp"))
+    micros = F.unix_micros(ts) - F.lit(BATCH_EPOCH_MICROS)
     return ((micros - F.pmod(micros, F.lit(MICROS_PER_HOUR))) / F.lit(MICROS_PER_HOUR)).cast("long")
 
 
+def utc_day(ts: Column) -> Column:
+    """The UTC date of ``ts``, whatever the session's time zone."""
+    return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_seconds(ts) / F.lit(86_400)).cast("int"))
+
+
 def batch_from_landing_path(path: Column) -> Column:
-    """The batch of a landing file from its ``dt=YYYY-MM-DD/hour=HH`` folders."""
-    day = F.to_date(F.regexp_extract(path, r"dt=(\d{4}-\d{2}-\d{2})", 1))
-    hour = F.regexp_extract(path, r"hour=(\d{1,2})", 1).cast("long")
+    """The batch of a landing file from its ``dt=YYYY-MM-DD/hour=HH`` folders; null outside such folders."""
+    day = F.regexp_extract(path, r"dt=(\d{4}-\d{2}-\d{2})", 1).try_cast("date")
+    hour = F.regexp_extract(path, r"hour=(\d{1,2})", 1).try_cast("long")
     days = F.datediff(day, F.lit(BATCH_EPOCH_DATE).cast("date")).cast("long")
     return days * F.lit(24) + hour

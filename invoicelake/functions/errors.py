@@ -9,3 +9,7 @@ MISSING_NAME = "missing_name"
 
 # An invoice with several faults is rejected with the first code of this list.
 ERROR_ORDER = [MALFORMED_JSON, BAD_NUMBER, NULL_ITEMS, NULL_ITEM, MISSING_PRODUCT, MISSING_NAME]
+
+# Lines delivered outside a batch folder are set aside with this code, under this batch.
+NO_BATCH = "no_batch"
+NO_BATCH_ID = -1

@@ -16,7 +16,7 @@ from invoicelake.operators import aggregates, baskets as basket_ops, catalogue a
 from invoicelake.operators import graph, lines as line_ops, models, prices, quality, ranking, sketches
 from invoicelake.plans import most_bought as mb
 from invoicelake.plans.ingest import record_typed
-from invoicelake.session import new_namespace_name, new_run_dir
+from invoicelake.session import new_namespace_name, new_run_dir, task_count
 from invoicelake.sources import tables
 from invoicelake.sources.stores import InvoiceStores
 from invoicelake.streaming import ingest as stream_ingest
@@ -342,8 +342,8 @@ def init_invoice_stores(spark: SparkSession, d: str) -> DataFrame:
 # -- streams over the tables ----------------------------------------------------
 
 def _state_partitions(spark: SparkSession) -> int:
-    """State partitions for a new stateful stream: one per core the application has."""
-    return spark.sparkContext.defaultParallelism
+    """State partitions for a new stateful stream, which keeps them for good."""
+    return task_count(spark)
 
 
 def _run_twice(start) -> None:

@@ -13,6 +13,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from invoicelake.functions import errors
 from invoicelake.functions.calendar import batch_from_landing_path
 from invoicelake.functions.ids import line_id
 from invoicelake.functions.json_codec import PARSED_BODIES_CTE, parse_invoices
@@ -76,6 +77,8 @@ def _lines(accepted: DataFrame) -> DataFrame:
 def ingest_raw(stores: InvoiceStores, raw: DataFrame, steps: tuple[str, ...] = ALL_STEPS) -> None:
     """Ingest JSON invoice text: ``invoice_seq, batch_id, body`` in arrival order per batch."""
     parsed = parse_invoices(raw.select("invoice_seq", "batch_id", "body"))
+    stray = F.col("batch_id") == F.lit(errors.NO_BATCH_ID)
+    parsed = parsed.withColumn("error", F.when(stray, F.lit(errors.NO_BATCH)).otherwise(F.col("error")))
     record(stores, parsed.withColumn("order_batch", F.col("batch_id")), steps)
 
 
@@ -89,14 +92,16 @@ def ingest_files(
     """Ingest every file under ``landing``; returns the stored per-product state.
 
     Each line's batch comes from its ``dt=/hour=`` folders unless ``batch_id``
-    is given.  A line's ``invoice_seq`` is its arrival rank within its batch.
+    is given.  Lines of files outside such folders are set aside as ``no_batch``
+    under batch -1.  A line's ``invoice_seq`` is its arrival rank within its batch.
     """
     stores.create()
     # Invoices are numbered from 0 within each batch, so a batch ingested again
     # on its own gets the same numbers (and line ids) as in a larger run.
     if batch_id is None:
         raw = read_invoice_files(spark, landing, group_of=batch_from_landing_path)
-        raw = raw.select(F.col("group_seq").alias("invoice_seq"), F.col("group").alias("batch_id"), "body")
+        batch = F.coalesce("group", F.lit(errors.NO_BATCH_ID).cast("long"))
+        raw = raw.select(F.col("group_seq").alias("invoice_seq"), batch.alias("batch_id"), "body")
     else:
         raw = read_invoice_files(spark, landing).select(
             F.col("arrival_seq").alias("invoice_seq"), F.lit(batch_id).cast("long").alias("batch_id"), "body"

@@ -76,12 +76,8 @@ def new_namespace_name(label: str) -> str:
 
 
 def task_count(spark: SparkSession) -> int:
-    """Partitions for a shuffle the library sizes itself.
+    """Partitions for a shuffle the library sizes itself: the session's ``spark.sql.shuffle.partitions``.
 
-    The session's ``spark.sql.shuffle.partitions``, but at most four per core
-    the application has and at least one per core, so a small local session
-    does not run hundreds of near-empty tasks and a cluster keeps its setting.
+    Registered cores don't count, since a cluster may add executors later.
     """
-    cores = spark.sparkContext.defaultParallelism
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(cores, min(configured, 4 * cores))
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -41,19 +41,21 @@ def stream_lines(spark: SparkSession, folder: str, max_files_per_trigger: int |
     return reader.text(folder)
 
 
-def _relative(path_col, folder: str):
-    """A file's path relative to ``folder`` (scheme and folder prefix removed).
+def _root(spark: SparkSession, folder: str) -> str:
+    """The folder's absolute path, without scheme and host, however it was spelled."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return system.makeQualified(path).toUri().getPath().rstrip("/")
+
+
+def _relative(path_col, root: str):
+    """A file's path below ``root``.
 
     Spark reports file paths as URIs (a space is ``%20``), so the path is
-    decoded first; ``+`` is protected because URL decoding would turn it into
-    a space.
+    decoded; ``+`` is protected because URL decoding would turn it into a space.
     """
-    core = folder.rstrip("/")
-    if ":" in core.split("/")[0]:
-        core = core.split(":", 1)[1]
-    core = core.lstrip("/")
-    decoded = F.url_decode(F.regexp_replace(path_col, r"\+", "%2B"))
-    return F.substring_index(decoded, core + "/", -1)
+    local = F.regexp_replace(path_col, "^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
+    return F.substring(F.url_decode(F.regexp_replace(local, r"\+", "%2B")), len(root) + 2, 2**31 - 1)
 
 
 def number_lines(lines: DataFrame, folder: str, group_of=None) -> DataFrame:
@@ -77,18 +79,20 @@ def number_lines(lines: DataFrame, folder: str, group_of=None) -> DataFrame:
     blocks = scanned.groupBy("_path", "_block").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first_mid")
     )
-    blocks = exclusive_running_sum(blocks, [F.col("_path"), F.col("_block")], "_n", "_start")
+    root = _root(lines.sparkSession, folder)
+    blocks = blocks.withColumn("_name", _relative(F.col("_path"), root))
+    blocks = exclusive_running_sum(blocks, [F.col("_name"), F.col("_block")], "_n", "_start")
     blocks = blocks.withColumn("_file_start", F.min("_start").over(Window.partitionBy("_path")))
-    keep = ["_path", "_block", "_start", "_file_start", "_first_mid"]
+    keep = ["_path", "_name", "_block", "_start", "_file_start", "_first_mid"]
     if group_of is not None:
-        blocks = blocks.withColumn("group", group_of(_relative(F.col("_path"), folder)))
+        blocks = blocks.withColumn("group", group_of(F.col("_name")))
         blocks = blocks.withColumn("_group_start", F.min("_start").over(Window.partitionBy("group")))
         keep += ["group", "_group_start"]
     numbered = join_small(scanned, blocks.select(*keep), ["_path", "_block"])
     offset = F.col("_mid") - F.col("_first_mid")
     out = [
         (F.col("_start") + offset).alias("arrival_seq"),
-        _relative(F.col("_path"), folder).alias("file_name"),
+        F.col("_name").alias("file_name"),
         (F.col("_start") - F.col("_file_start") + offset).cast("int").alias("line_no"),
         "body",
     ]

@@ -37,11 +37,12 @@ def catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A table folder read as a file stream; only files named ``<name>*.parquet`` are picked up."""
-    reader = spark.readStream.schema(schemas.TABLES[name]).option("pathGlobFilter", f"{name}*.parquet")
+    """The table ``<name>.parquet``, one file or a folder of part files, read as a file stream."""
+    reader = spark.readStream.schema(schemas.TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(tables_dir)
+    # As a pattern the path may name a file, which a stream's plain path may not.
+    return reader.parquet(f"{tables_dir.rstrip('/')}/{name}.parque[t]")
 
 
 # Reference SQL (DuckDB, over the input tables) for the plain scans.

@@ -63,3 +63,19 @@ def test_ingest_from_files(spark):
     got = sorted(tuple(r) for r in ingest_files(spark, folder, stores).collect())
     assert got == [("a", 3.0, 3, 2), ("b", 1.0, 1, 1)]
     assert [(r.batch_id, r.error) for r in stores.rejects().collect()] == [(96, "malformed_json")]
+
+
+def test_any_spelling_of_the_folder_and_paths_in_code_point_order(spark, monkeypatch):
+    folder = new_run_dir(spark, "landing-order").removeprefix("file:")
+    files = {f"{name}/x": ["{}"] for name in ("a b", "a!b", "azb", "a{b", "in2")}
+    write_files(f"{folder}/in2", files)
+    for spelling in (f"{folder}/in2", f"file:{folder}/in2/", f"{folder}/./in2", f"{folder}/in2/../in2"):
+        assert sorted(tuple(r) for r in read_invoice_files(spark, spelling).collect()) == expected_rows(files)
+
+
+def test_files_outside_batch_folders_are_set_aside(spark):
+    folder = new_run_dir(spark, "stray-test").removeprefix("file:")
+    write_files(folder, {"dt=2026-01-05/hour=00/a": [invoice(("a", 1.0, 2))], "stray": [invoice(("b", 1.0, 1))]})
+    stores = new_stores(spark, "stray_test")
+    assert [r.productname for r in ingest_files(spark, folder, stores).collect()] == ["a"]
+    assert [(r.batch_id, r.error) for r in stores.rejects().collect()] == [(-1, "no_batch")]

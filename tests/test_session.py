@@ -4,14 +4,13 @@ from invoicelake.session import task_count, work_root
 from invoicelake.streaming.state import state_partitions_of
 
 
-def test_task_count_stays_between_one_and_four_per_core(spark):
-    cores = spark.sparkContext.defaultParallelism
+def test_task_count_is_the_sessions_setting(spark):
     key = "spark.sql.shuffle.partitions"
     previous = spark.conf.get(key)
     try:
-        for configured, expected in ((1, cores), (10_000, 4 * cores), (2 * cores, 2 * cores)):
+        for configured in (1, 10_000):
             spark.conf.set(key, str(configured))
-            assert task_count(spark) == expected
+            assert task_count(spark) == configured
     finally:
         spark.conf.set(key, previous)
 
