@@ -10,6 +10,7 @@ from invoicelake.operators.aggregates import quantity_by_product
 from invoicelake.operators.prices import latest_prices
 from invoicelake.plans.ingest import ingest_raw
 from invoicelake.session import new_run_dir
+from invoicelake.sources.tables import stream_table
 from invoicelake.streaming import ingest as stream_ingest
 from invoicelake.streaming import state as stream_state
 from tests.helpers import invoice
@@ -113,3 +114,17 @@ def test_hourly_stream_drops_invoices_behind_the_watermark(spark):
     # (12:10 - 2h = 10:10): 09:00 is dropped, 15:30 still joins its hour.  Hours
     # ending by 18:00 (20:00 - 2h) are closed and written; 20:00 stays open.
     assert got == {(10, 1), (11, 2), (12, 4), (15, 8), (16, 16)}
+
+
+def test_tables_stream_from_a_file_or_a_folder(spark, small_dir):
+    run = new_run_dir(spark, "stream-folder").removeprefix("file:")
+    items = spark.read.parquet(f"{small_dir}/invoice_item.parquet")
+    items.repartition(5).write.parquet(f"{run}/parts/invoice_item.parquet")
+    expected = sorted(tuple(r) for r in quantity_by_product(items).collect())
+    for i, folder in enumerate((small_dir, f"{run}/parts")):
+        start = lambda: stream_state.start_product_totals(
+            stream_table(spark, folder, "invoice_item", max_files_per_trigger=2), f"{run}/totals{i}", f"{run}/checkpoint{i}"
+        )
+        for _ in range(2):
+            start().awaitTermination()
+        assert sorted(tuple(r) for r in stream_state.read_product_totals(spark, f"{run}/totals{i}").collect()) == expected
