@@ -324,6 +324,11 @@ def record_typed_invoices(spark: SparkSession, d: str) -> DataFrame:
     return stores.state()
 
 
+def historical_revenue(spark: SparkSession, d: str) -> DataFrame:
+    """Stored line items at the prices of their time, per product and month."""
+    return prices.historical_revenue(tables.invoice_item(spark, d), tables.product_write(spark, d))
+
+
 def append_invoice_items(spark: SparkSession, d: str) -> DataFrame:
     """Record every typed invoice into new stores; the stored line items."""
     stores = new_stores(spark, "items")

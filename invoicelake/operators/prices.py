@@ -7,9 +7,10 @@ price is applied.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from invoicelake.functions.calendar import batch_day
 from invoicelake.operators.sequence import with_previous
 
 WRITE_KEY = ["batch_id", "invoice_seq", "pos"]
@@ -182,3 +183,44 @@ SELECT coalesce(l.productname, c.productname) AS productname,
        CASE WHEN l.productname IS NOT NULL THEN l.price ELSE c.price END AS price
 FROM last l FULL OUTER JOIN catalogue c ON c.productname = l.productname
 """
+
+
+def historical_revenue(items: DataFrame, writes: DataFrame) -> DataFrame:
+    """Line items valued at the price their product had at the end of their batch, per product and month.
+
+    Lines and writes are first reduced to one row per product and batch, so a
+    popular product costs no more than one row per batch in the price look-up.
+    Lines without an earlier or same-batch write are counted as unpriced.
+    """
+    sold = items.where(F.col("productname").isNotNull()).groupBy("productname", "batch_id").agg(
+        F.coalesce(F.sum(F.col("quantity").cast("long")), F.lit(0)).alias("quantity"), F.count(F.lit(1)).alias("n")
+    )
+    written = writes.groupBy("productname", "batch_id").agg(
+        F.max_by(F.coalesce("price", F.lit(0.0)), F.struct("invoice_seq", "pos")).alias("written")
+    )
+    so_far = Window.partitionBy("productname").orderBy("batch_id")
+    valued = sold.join(written, ["productname", "batch_id"], "full").withColumn(
+        "price", F.last("written", ignorenulls=True).over(so_far)
+    ).where(F.col("n").isNotNull())
+    return valued.groupBy(F.trunc(batch_day(F.col("batch_id")), "month").alias("month"), "productname").agg(
+        F.coalesce(F.sum(F.col("price") * F.col("quantity")), F.lit(0.0)).alias("amount"),
+        F.sum("quantity").alias("total_quantity"),
+        F.sum("n").alias("lines"),
+        F.sum(F.when(F.col("price").isNull(), F.col("n")).otherwise(F.lit(0))).alias("unpriced_lines"),
+    )
+
+
+# Reference SQL (DuckDB): each line takes the last price written up to its batch.
+HISTORICAL_REVENUE_SQL = """
+WITH written AS (
+  SELECT productname, batch_id, coalesce(price, 0.0) AS price FROM product_write
+  QUALIFY row_number() OVER (PARTITION BY productname, batch_id ORDER BY invoice_seq DESC, pos DESC) = 1
+)
+SELECT CAST(date_trunc('month', TIMESTAMP '2026-01-01' + to_hours(i.batch_id)) AS DATE) AS month, i.productname,
+       coalesce(sum(w.price * coalesce(i.quantity, 0)), 0.0) AS amount,
+       CAST(sum(coalesce(i.quantity, 0)) AS BIGINT) AS total_quantity,
+       count(*) AS lines, count(*) - count(w.price) AS unpriced_lines
+FROM (SELECT * FROM invoice_item WHERE productname IS NOT NULL) i
+ASOF LEFT JOIN written w ON i.productname = w.productname AND i.batch_id >= w.batch_id
+GROUP BY ALL
+"""

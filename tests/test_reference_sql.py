@@ -44,6 +44,7 @@ CASES = [
     (jobs.invoice_totals, baskets.INVOICE_TOTALS_SQL),
     (jobs.revenue_by_product, baskets.REVENUE_BY_PRODUCT_SQL),
     (jobs.basket_size_distribution, baskets.BASKET_SIZE_DISTRIBUTION_SQL),
+    (jobs.historical_revenue, prices.HISTORICAL_REVENUE_SQL),
     (jobs.repeated_typed_invoices, baskets.REPEATED_TYPED_INVOICES_SQL),
     (jobs.daily_revenue, baskets.DAILY_REVENUE_SQL),
     (jobs.top_copurchase_partners, baskets.TOP_COPURCHASE_PARTNERS_SQL),
