@@ -8,6 +8,8 @@ write them under a fresh folder of the session's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from invoicelake.functions.json_codec import invoice_json, parse_invoices, produ
 from invoicelake.operators import aggregates, baskets as basket_ops, catalogue as cat_ops
 from invoicelake.operators import graph, lines as line_ops, models, prices, quality, ranking, sketches
 from invoicelake.plans import most_bought as mb
-from invoicelake.plans.ingest import record_typed
+from invoicelake.plans.ingest import ingest_raw, record_typed
 from invoicelake.session import new_namespace_name, new_run_dir, task_count
 from invoicelake.sources import tables
 from invoicelake.sources.stores import InvoiceStores
@@ -210,10 +212,9 @@ def parse_invoice_bodies(spark: SparkSession, d: str) -> DataFrame:
 
 
 def validate_invoice_bodies(spark: SparkSession, d: str) -> DataFrame:
-    """Write the rejects to a quarantine folder per batch and read them back."""
+    """Write the rejects to a quarantine and read them back."""
     stores = new_stores(spark, "validate")
-    rejects = _parsed(spark, d).where(F.col("error").isNotNull())
-    stores.write_rejects(rejects.select("invoice_seq", "error", "body", "batch_id"))
+    ingest_raw(stores, tables.invoice_body(spark, d), steps=("quarantine",))
     return stores.rejects().select("invoice_seq", "batch_id", "error", "body")
 
 
@@ -324,6 +325,38 @@ def record_typed_invoices(spark: SparkSession, d: str) -> DataFrame:
     return stores.state()
 
 
+def record_both_feeds(spark: SparkSession, d: str) -> DataFrame:
+    """Record text and typed invoices into the same new stores at once; the stored per-product state."""
+    stores = new_stores(spark, "feeds")
+    writers = [
+        lambda: ingest_raw(stores, tables.invoice_body(spark, d)),
+        lambda: record_typed(stores, tables.invoice_doc(spark, d)),
+    ]
+    with ThreadPoolExecutor(len(writers)) as pool:
+        for run in [pool.submit(writer) for writer in writers]:
+            run.result()
+    return stores.state()
+
+
+# The batch with which the second session of resume_lasting_stores begins.
+RESUMED_FROM_BATCH = 2200
+
+
+def resume_lasting_stores(spark: SparkSession, d: str) -> DataFrame:
+    """Record invoices in two sessions that share only the stores' place; the most-bought product after each."""
+    database, location = new_namespace_name("lasting"), new_run_dir(spark, "lasting")
+    early = F.col("batch_id") < F.lit(RESUMED_FROM_BATCH)
+    winners = []
+    for run, (session, part) in enumerate([(spark, early), (spark.newSession(), ~early)], start=1):
+        stores = InvoiceStores(session, database, location).create()
+        ingest_raw(stores, tables.invoice_body(session, d).where(part))
+        winner = mb.most_bought_product(stores.items(), stores.products())
+        path = f"{location}/most_bought_{run}"
+        winner.select(F.lit(run).alias("run"), "productname", "total_quantity", "price").write.parquet(path)
+        winners.append(path)
+    return spark.read.schema("run INT, productname STRING, total_quantity BIGINT, price DOUBLE").parquet(*winners)
+
+
 def historical_revenue(spark: SparkSession, d: str) -> DataFrame:
     """Stored line items at the prices of their time, per product and month."""
     return prices.historical_revenue(tables.invoice_item(spark, d), tables.product_write(spark, d))

@@ -2,9 +2,9 @@
 
 Every pipeline ends in ``record``: rejected invoices go to the quarantine,
 accepted lines upsert the product log (one row per name per batch, the last
-line in write order winning) and then append line items.  Products are written
-before line items; a run stopped between the two is repaired by running the
-same batches again, whose newer attempt then replaces the old one for readers.
+line in write order winning) and append line items.  One commit at the end
+makes all three visible together; a run stopped before it is repaired by
+running the same batches again.
 """
 
 from __future__ import annotations
@@ -20,10 +20,14 @@ from invoicelake.functions.json_codec import PARSED_BODIES_CTE, parse_invoices
 from invoicelake.functions.validation import fill_item_defaults
 from invoicelake.operators.lines import with_typed_error
 from invoicelake.sources.landing import read_invoice_files
-from invoicelake.sources.stores import InvoiceStores
+from invoicelake.sources.stores import ITEMS, PRODUCTS, REJECTS, InvoiceStores, new_attempt
 
 ALL_STEPS = ("quarantine", "products", "items")
 
+# The writers of batch runs.  Where batch ids are equal, typed invoices come after text.
+TEXT_WRITER = "text"
+TYPED_WRITER = "typed"
+
 
 def latest_per_batch(lines: DataFrame) -> DataFrame:
     """One product-log row per (batch, name): the price of the last line in write order."""
@@ -33,8 +37,8 @@ def latest_per_batch(lines: DataFrame) -> DataFrame:
     return last.select("productname", "w.price", "w.order_batch", "w.invoice_seq", "w.pos", "batch_id")
 
 
-def record(stores: InvoiceStores, checked: DataFrame, steps: tuple[str, ...] = ALL_STEPS) -> None:
-    """Write checked invoices to the stores.
+def record(stores: InvoiceStores, checked: DataFrame, writer: str, steps: tuple[str, ...] = ALL_STEPS) -> None:
+    """Write checked invoices to the stores as ``writer``, replacing its earlier rows of the same batches.
 
     ``checked`` holds ``batch_id`` (the batch written), ``order_batch`` (the
     batch that orders the writes), ``invoice_seq``, ``error`` and defaulted
@@ -42,20 +46,25 @@ def record(stores: InvoiceStores, checked: DataFrame, steps: tuple[str, ...] = A
     operator run part of the sequence, e.g. to re-run only the line items.
     """
     checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
+    attempt, written = new_attempt(), []
     try:
-        # Every batch in the input is written, even one left without rows.
-        batches = checked.select("batch_id").distinct()
         if "quarantine" in steps:
-            rejects = checked.where(F.col("error").isNotNull())
             body = F.col("body") if "body" in checked.columns else F.lit(None).cast("string")
-            stores.write_rejects(rejects.select("invoice_seq", "error", body.alias("body"), "batch_id"), batches)
+            rejects = checked.where(F.col("error").isNotNull()).withColumn("body", body)
+            stores.write(REJECTS, rejects, writer, attempt)
+            written.append(REJECTS)
         lines = _lines(checked.where(F.col("error").isNull()))
         if "products" in steps:
-            stores.write_products(latest_per_batch(lines), batches)
+            stores.write(PRODUCTS, latest_per_batch(lines), writer, attempt)
+            written.append(PRODUCTS)
         if "items" in steps:
             # Ids come from the write key, so a batch written again keeps its ids.
-            ids = lines.withColumn("id", line_id(F.col("order_batch"), F.col("invoice_seq"), F.col("pos")))
-            stores.write_items(ids, batches)
+            named = None if writer == TYPED_WRITER else writer
+            ids = line_id(F.col("order_batch"), F.col("invoice_seq"), F.col("pos"), named)
+            stores.write(ITEMS, lines.withColumn("id", ids), writer, attempt)
+            written.append(ITEMS)
+        # Every batch in the input is committed, even one left without rows.
+        stores.commit(written, checked.select("batch_id").distinct(), writer, attempt)
     finally:
         checked.unpersist()
 
@@ -74,12 +83,14 @@ def _lines(accepted: DataFrame) -> DataFrame:
     )
 
 
-def ingest_raw(stores: InvoiceStores, raw: DataFrame, steps: tuple[str, ...] = ALL_STEPS) -> None:
+def ingest_raw(
+    stores: InvoiceStores, raw: DataFrame, steps: tuple[str, ...] = ALL_STEPS, writer: str = TEXT_WRITER
+) -> None:
     """Ingest JSON invoice text: ``invoice_seq, batch_id, body`` in arrival order per batch."""
     parsed = parse_invoices(raw.select("invoice_seq", "batch_id", "body"))
     stray = F.col("batch_id") == F.lit(errors.NO_BATCH_ID)
     parsed = parsed.withColumn("error", F.when(stray, F.lit(errors.NO_BATCH)).otherwise(F.col("error")))
-    record(stores, parsed.withColumn("order_batch", F.col("batch_id")), steps)
+    record(stores, parsed.withColumn("order_batch", F.col("batch_id")), writer, steps)
 
 
 def ingest_files(
@@ -110,7 +121,13 @@ def ingest_files(
     return stores.state()
 
 
-def record_typed(stores: InvoiceStores, invoices: DataFrame, batch_id=None, steps: tuple[str, ...] = ALL_STEPS) -> None:
+def record_typed(
+    stores: InvoiceStores,
+    invoices: DataFrame,
+    batch_id=None,
+    steps: tuple[str, ...] = ALL_STEPS,
+    writer: str = TYPED_WRITER,
+) -> None:
     """Record typed invoices (``invoice_seq, batch_id, items``).
 
     Writes go to each row's own ``batch_id`` unless ``batch_id`` (an int or a
@@ -124,7 +141,7 @@ def record_typed(stores: InvoiceStores, invoices: DataFrame, batch_id=None, step
     if batch_id is not None:
         target = batch_id if not isinstance(batch_id, int) else F.lit(batch_id)
         checked = checked.withColumn("batch_id", target.cast("long"))
-    record(stores, checked, steps)
+    record(stores, checked, writer, steps)
 
 
 # Reference SQL (DuckDB, over invoice_body): the stored state after ingesting

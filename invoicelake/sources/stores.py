@@ -1,28 +1,29 @@
-"""The invoice stores: a catalog namespace over append-only Parquet tables.
+"""The invoice stores: append-only Parquet logs that several writers may share.
 
-* ``product_log`` -- product upserts, one row per name per written batch,
-  carrying the write key ``(order_batch, invoice_seq, pos)`` of the winning line.
+* ``product_log`` -- product upserts, one row per name, writer and batch,
+  with the write key ``(order_batch, writer, invoice_seq, pos)`` of the winning line.
 * ``invoiceitem_log`` -- one row per accepted invoice line.
-* ``quarantine/`` -- rejected invoices with their error code.
+* ``quarantine`` -- rejected invoices with their error code.
 
-All three are partitioned by ``(batch_id, attempt)``.  Every write appends a
-new attempt (a time-ordered id) for the batches it covers, with one marker row
-per batch (key columns null) so that a batch left without rows is still
-replaced, and readers keep only each batch's newest attempt, markers dropped.  Writing a batch again therefore replaces it
-for every reader at the moment the new attempt commits: nothing is deleted, a
-reader never sees a batch half-written or missing, and a run stopped between
-two writes is repaired by running the batch again.
+A run writes its rows under a new attempt, one folder per log, and then lists
+the batches it covered in ``commits``.  Readers take each writer's newest
+committed attempt of a batch, so
 
-Views ``product`` (each name's price from its newest write key) and
+* writing a batch again replaces it, also when it has no rows left;
+* a run stopped before its commit leaves nothing that readers see;
+* writers never replace each other's rows, whatever batch ids they use.
+
+Each writer's commits are ordered by a number counted in ``commits``, never by
+a clock.  One writer name must not be used by two runs at once.
+
+The views ``product`` (each name's price from its newest write key) and
 ``invoiceitem`` (the current line items) give SQL users the current state.
-Parquet has no primary keys or MERGE, so "current" is computed: the newest
-write key wins, not the newest file, so a replayed old batch cannot bring
-back an old price.
+"Current" is computed: the newest write key wins, not the newest file, so a
+replayed old batch cannot bring back an old price.
 """
 
 from __future__ import annotations
 
-import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,52 +32,30 @@ from pyspark.sql import functions as F
 from invoicelake.operators.aggregates import quantity_by_product
 from invoicelake.session import task_count, work_root
 
-PRODUCT_LOG_COLUMNS = ["productname", "price", "order_batch", "invoice_seq", "pos", "batch_id", "attempt"]
-ITEM_COLUMNS = ["id", "invoice_seq", "pos", "productname", "quantity", "batch_id", "attempt"]
-REJECT_COLUMNS = ["invoice_seq", "error", "body", "batch_id", "attempt"]
-REJECT_SCHEMA = "invoice_seq BIGINT, error STRING, body STRING, batch_id BIGINT, attempt STRING"
+PRODUCTS, ITEMS, REJECTS = "product_log", "invoiceitem_log", "quarantine"
+LOG_COLUMNS = {
+    PRODUCTS: "productname STRING, price DOUBLE, order_batch BIGINT, invoice_seq BIGINT, pos INT",
+    ITEMS: "id STRING, invoice_seq BIGINT, pos INT, productname STRING, quantity INT",
+    REJECTS: "invoice_seq BIGINT, error STRING, body STRING",
+}
+COMMITS = "commits"
+COMMIT_COLUMNS = "store STRING, writer STRING, batch_id BIGINT, attempt STRING, number BIGINT, copy INT"
 
 
 def new_attempt() -> str:
-    """A write attempt id that sorts after every earlier one."""
-    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    """The name of one run's writes; the prefix keeps it from being read as a number."""
+    return f"run-{uuid.uuid4().hex}"
 
 
 def clustered_by_batch(df: DataFrame, *tiebreak: str, partition_col: str = "batch_id") -> DataFrame:
-    """Range-partition rows on (batch, tiebreak) before a partitioned write.
+    """Range-partition rows on (batch, tiebreak) before they are rewritten.
 
-    Each task then writes a contiguous run of batches, one file per batch it
-    holds, and a batch holding a large share of all rows is split over several
-    tasks by the tie-break columns instead of landing in one.
+    Each task then writes a contiguous run of batches, and a batch holding a
+    large share of all rows is split over several tasks by the tie-break columns.
     """
     return df.repartitionByRange(task_count(df.sparkSession), partition_col, *tiebreak)
 
 
-def newest_attempts(table: DataFrame, key: str = "batch_id", attempts: DataFrame | None = None) -> DataFrame:
-    """Rows of each ``key``'s newest attempt.
-
-    ``attempts`` lists the ``key, attempt`` pairs present (by default read
-    from the table itself).  The newest-attempt list has one row per written
-    batch (an hour of data), so it is broadcast; joining on the partition
-    columns lets Spark prune the files of older attempts from the scan.
-    """
-    listed = table.select(key, "attempt") if attempts is None else attempts
-    newest = listed.groupBy(key).agg(F.max("attempt").alias("attempt"))
-    # Spark only prunes partitions dynamically when the pruning side carries a
-    # predicate it deems selective; this comparison holds for every attempt id.
-    newest = newest.where(F.col("attempt") > F.lit(""))
-    return table.join(F.broadcast(newest), [key, "attempt"], "left_semi")
-
-
-def catalog_attempts(spark: SparkSession, table: str) -> DataFrame:
-    """``batch_id, attempt`` of every partition, from the catalog (no file is read)."""
-    spec = F.col("partition")
-    return spark.sql(f"SHOW PARTITIONS {table}").select(
-        F.regexp_extract(spec, r"batch_id=([^/]+)", 1).cast("long").alias("batch_id"),
-        F.regexp_extract(spec, r"attempt=([^/]+)", 1).alias("attempt"),
-    )
-
-
 class InvoiceStores:
     """Product and line-item stores of one namespace, rooted at ``location``."""
 
@@ -85,146 +64,122 @@ class InvoiceStores:
         self.database = database
         self.location = location.rstrip("/")
 
-    @property
-    def product_log_table(self) -> str:
-        return f"{self.database}.product_log"
-
-    @property
-    def items_table(self) -> str:
-        return f"{self.database}.invoiceitem_log"
-
-    @property
-    def quarantine_path(self) -> str:
-        return f"{self.location}/quarantine"
-
     def create(self) -> "InvoiceStores":
-        """Create the namespace, both stores and the views if absent; never touches rows."""
+        """Create the namespace, the logs and the views if absent; never touches rows."""
         s = self.spark
         s.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.location}'")
-        tables = {
-            self.product_log_table: (
-                "productname STRING, price DOUBLE, order_batch BIGINT, invoice_seq BIGINT, pos INT, "
-                "batch_id BIGINT, attempt STRING",
-                "product_log",
-            ),
-            self.items_table: (
-                "id STRING, invoice_seq BIGINT, pos INT, productname STRING, quantity INT, "
-                "batch_id BIGINT, attempt STRING",
-                "invoiceitem_log",
-            ),
-        }
-        for table, (ddl, folder) in tables.items():
-            if not s.catalog.tableExists(table):
-                s.sql(
-                    f"CREATE TABLE IF NOT EXISTS {table} ({ddl}) USING parquet "
-                    f"PARTITIONED BY (batch_id, attempt) LOCATION '{self.location}/{folder}'"
-                )
-                # Files written by an earlier session become visible again.
-                try:
-                    s.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
-                except Exception as empty:  # a new store has no folder yet
-                    if "FileNotFoundException" not in str(empty) and "does not exist" not in str(empty):
-                        raise
-        current = (
-            "SELECT t.* FROM {log} t LEFT SEMI JOIN "
-            "(SELECT batch_id, max(attempt) AS attempt FROM {log} GROUP BY batch_id) n "
-            "ON t.batch_id = n.batch_id AND t.attempt = n.attempt WHERE t.{key} IS NOT NULL"
-        )
+        # An empty file in each log lets the views find its columns.
+        for log, columns in LOG_COLUMNS.items():
+            empty = s.createDataFrame([], f"{columns}, writer STRING, batch_id BIGINT")
+            empty.write.mode("ignore").parquet(f"{self.location}/{log}/attempt=none")
+        s.createDataFrame([], COMMIT_COLUMNS).write.mode("ignore").parquet(f"{self.location}/{COMMITS}")
         s.sql(
             f"CREATE VIEW IF NOT EXISTS {self.database}.invoiceitem AS "
-            f"SELECT id, productname, quantity, batch_id, invoice_seq, pos FROM ("
-            + current.format(log=self.items_table, key="id") + ")"
+            f"SELECT id, productname, quantity, batch_id, writer, invoice_seq, pos FROM {self._current_sql(ITEMS)}"
         )
         s.sql(
             f"CREATE VIEW IF NOT EXISTS {self.database}.product AS "
-            f"SELECT productname, max_by(price, struct(order_batch, invoice_seq, pos)) AS price FROM ("
-            + current.format(log=self.product_log_table, key="productname") + ") GROUP BY productname"
+            "SELECT productname, max_by(price, struct(order_batch, writer, invoice_seq, pos)) AS price "
+            f"FROM {self._current_sql(PRODUCTS)} GROUP BY productname"
         )
         return self
 
+    def _current_sql(self, log: str) -> str:
+        """The rows of ``log`` in each (writer, batch)'s newest committed attempt.
+
+        Spark broadcasts the list of attempts while its measured size allows
+        that, and then skips the folders of attempts that are no longer current.
+        """
+        return (
+            f"(SELECT l.* FROM parquet.`{self.location}/{log}` l LEFT SEMI JOIN ("
+            "SELECT writer, batch_id, max(struct(number, copy, attempt)).attempt AS attempt "
+            f"FROM parquet.`{self.location}/{COMMITS}` WHERE store = '{log}' GROUP BY writer, batch_id"
+            ") c ON l.attempt = c.attempt AND l.writer = c.writer AND l.batch_id <=> c.batch_id)"
+        )
+
     # -- writes (append-only) -------------------------------------------------
 
-    @staticmethod
-    def _with_markers(rows: DataFrame, columns: list[str], batches: DataFrame | None) -> DataFrame:
-        """``rows`` plus one all-null marker row for each batch of ``batches`` (default: of ``rows``)."""
-        covered = (batches if batches is not None else rows).select("batch_id").distinct()
-        types = dict(rows.dtypes)
-        markers = covered.select(
-            *[F.lit(None).cast(types[c]).alias(c) for c in columns if c not in ("batch_id", "attempt")], "batch_id"
+    def write(self, log: str, rows: DataFrame, writer: str, attempt: str) -> None:
+        """Append ``rows`` (the log's columns and ``batch_id``) under ``attempt``, unseen until it is committed."""
+        columns = [c.split()[0] for c in LOG_COLUMNS[log].split(", ")]
+        rows.select(*columns, F.lit(writer).alias("writer"), "batch_id").write.parquet(
+            f"{self.location}/{log}/attempt={attempt}"
         )
-        return rows.select(*[c for c in columns if c != "attempt"]).unionByName(markers)
 
-    def _append(self, rows: DataFrame, columns: list[str], batches, tiebreak: tuple[str, ...]) -> tuple[str, DataFrame]:
-        work_root(self.spark)
-        attempt = new_attempt()
-        full = self._with_markers(rows, columns, batches).withColumn("attempt", F.lit(attempt)).select(*columns)
-        return attempt, clustered_by_batch(full, *tiebreak)
-
-    def write_products(self, latest: DataFrame, batches: DataFrame | None = None) -> str:
-        """Append the product-log rows of ``batches`` (default: those in ``latest``) as a new attempt."""
-        attempt, rows = self._append(latest, PRODUCT_LOG_COLUMNS, batches, ("productname",))
-        rows.write.insertInto(self.product_log_table)
-        return attempt
-
-    def write_items(self, items: DataFrame, batches: DataFrame | None = None) -> str:
-        """Append the line items of ``batches`` (default: those in ``items``) as a new attempt."""
-        attempt, rows = self._append(items, ITEM_COLUMNS, batches, ("invoice_seq", "pos"))
-        rows.write.insertInto(self.items_table)
-        return attempt
-
-    def write_rejects(self, rejects: DataFrame, batches: DataFrame | None = None) -> str:
-        """Append the rejected invoices of ``batches`` (default: those in ``rejects``) as a new attempt."""
-        attempt, rows = self._append(rejects, REJECT_COLUMNS, batches, ("invoice_seq",))
-        rows.write.mode("append").partitionBy("batch_id", "attempt").parquet(self.quarantine_path)
-        return attempt
+    def commit(self, logs: list[str], batches: DataFrame, writer: str, attempt: str) -> None:
+        """Make ``attempt`` the current one of ``batches`` (each ``batch_id`` once) in ``logs``, all at once."""
+        number = (self.commits().agg(F.max("number")).first()[0] or 0) + 1
+        self._append_commits(batches.select(
+            F.explode(F.lit(logs)).alias("store"), F.lit(writer).alias("writer"), "batch_id",
+            F.lit(attempt).alias("attempt"), F.lit(number).cast("long").alias("number"), F.lit(0).alias("copy"),
+        ))
+
+    def _append_commits(self, rows: DataFrame) -> None:
+        # One file, so that all of a run's batches appear together.
+        rows.repartition(1).write.mode("append").parquet(f"{self.location}/{COMMITS}")
 
     def compact(self) -> None:
-        """Rewrite each batch's current rows as one new attempt with few, larger files.
+        """Rewrite each log's current rows as one attempt with few, larger files in batch order.
 
-        Readers switch to the rewritten copy batch by batch as it commits; the
-        rows never change.  Superseded attempts stay on disk for a retention
-        job to remove once no reader can still be using them.
+        The copy takes the number of the attempt that it copies, so a batch
+        written again in the meantime stays ahead of it.
         """
-        items = self.items().checkpoint(eager=True)
-        products = self.product_log().checkpoint(eager=True)
-        self.write_products(products)
-        self.write_items(items)
-
-    # -- reads (current state) --------------------------------------------------
+        work_root(self.spark)
+        for log in LOG_COLUMNS:
+            # A path's files are listed once, here: both uses below see the same commits.
+            current = self._current_commits(log)
+            attempt = new_attempt()
+            log_rows, c = self.log(log).alias("l"), current.alias("c")
+            same_batch = F.col("l.batch_id").eqNullSafe(F.col("c.batch_id"))
+            same_attempt = (F.col("l.attempt") == F.col("c.attempt")) & (F.col("l.writer") == F.col("c.writer"))
+            rows = log_rows.join(c, same_attempt & same_batch, "left_semi").drop("attempt")
+            clustered_by_batch(rows, "writer", "invoice_seq").write.parquet(f"{self.location}/{log}/attempt={attempt}")
+            self._append_commits(current.select(
+                "store", "writer", "batch_id", F.lit(attempt).alias("attempt"), "number", (F.col("copy") + 1).alias("copy")
+            ))
+
+    # -- reads ------------------------------------------------------------------
+
+    def log(self, log: str) -> DataFrame:
+        """Every row ever written to ``log``, with its ``attempt``."""
+        schema = f"{LOG_COLUMNS[log]}, writer STRING, batch_id BIGINT, attempt STRING"
+        return self.spark.read.schema(schema).parquet(f"{self.location}/{log}")
+
+    def commits(self) -> DataFrame:
+        return self.spark.read.schema(COMMIT_COLUMNS).parquet(f"{self.location}/{COMMITS}")
+
+    def _current_commits(self, log: str) -> DataFrame:
+        newest = F.max(F.struct("number", "copy", "attempt")).alias("_newest")
+        grouped = self.commits().where(F.col("store") == log).groupBy("store", "writer", "batch_id").agg(newest)
+        return grouped.select("store", "writer", "batch_id", "_newest.*")
+
+    def superseded_attempts(self) -> DataFrame:
+        """``store, attempt`` of committed attempts that no batch uses any more.
+
+        Their folders may be deleted once no reader that started earlier is running.
+        """
+        found = None
+        for log in LOG_COLUMNS:
+            written = self.commits().where(F.col("store") == log).select("store", "attempt").distinct()
+            unused = written.join(self._current_commits(log), ["store", "attempt"], "left_anti")
+            found = unused if found is None else found.unionByName(unused)
+        return found
 
     def items(self) -> DataFrame:
-        """Current line items: ``id, invoice_seq, pos, productname, quantity, batch_id``."""
-        log = self.spark.table(self.items_table)
-        current = newest_attempts(log, attempts=catalog_attempts(self.spark, self.items_table))
-        return current.where(F.col("id").isNotNull()).drop("attempt")
-
-    def product_log(self) -> DataFrame:
-        log = self.spark.table(self.product_log_table)
-        current = newest_attempts(log, attempts=catalog_attempts(self.spark, self.product_log_table))
-        return current.where(F.col("productname").isNotNull()).drop("attempt")
+        """Current line items: ``id, productname, quantity, batch_id, writer, invoice_seq, pos``."""
+        return self.spark.table(f"{self.database}.invoiceitem")
 
     def products(self) -> DataFrame:
         """``productname, price``: each name's price from its newest write."""
-        return self.product_log().groupBy("productname").agg(
-            F.max_by("price", F.struct("order_batch", "invoice_seq", "pos")).alias("price")
-        )
+        return self.spark.table(f"{self.database}.product")
 
     def rejects(self) -> DataFrame:
-        """Current quarantine: ``invoice_seq, error, body, batch_id``."""
-        try:
-            table = self.spark.read.schema(REJECT_SCHEMA).parquet(self.quarantine_path)
-        except Exception as missing:  # nothing quarantined yet
-            if "PATH_NOT_FOUND" not in str(missing) and "does not exist" not in str(missing):
-                raise
-            return self.spark.createDataFrame([], REJECT_SCHEMA).drop("attempt")
-        return newest_attempts(table).where(F.col("invoice_seq").isNotNull()).drop("attempt")
+        """Current quarantine: ``invoice_seq, error, body, writer, batch_id``."""
+        return self.spark.sql(f"SELECT * FROM {self._current_sql(REJECTS)}").drop("attempt")
 
     def max_batch_id(self) -> int | None:
-        """The largest batch id held by either store, or None when both are empty."""
-        both = catalog_attempts(self.spark, self.items_table).unionByName(
-            catalog_attempts(self.spark, self.product_log_table)
-        )
-        return both.agg(F.max("batch_id")).first()[0]
+        """The largest batch id committed by any writer, or None when there is none."""
+        return self.commits().agg(F.max("batch_id")).first()[0]
 
     def state(self) -> DataFrame:
         """``productname, price, total_quantity, lines`` read back from the stores."""

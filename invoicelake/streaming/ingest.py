@@ -1,37 +1,40 @@
 """Continuous ingest: invoice files or typed invoices, micro-batch by micro-batch.
 
 Each micro-batch is recorded exactly as a batch run records a batch, under
-batch id ``base + epoch``.  ``base`` is chosen above every id already stored
-when the stream first starts and is saved beside the checkpoint, so it stays
-fixed for the life of the checkpoint.  A micro-batch that is re-run after a
-failure carries the same epoch, so it replaces its own partitions and is never
-counted twice.
+batch id ``base + epoch`` and a writer name of the stream's own.  Both are
+chosen when the stream first starts (``base`` above every id already stored)
+and are saved beside the checkpoint, so they stay fixed for its life.  A
+micro-batch that is re-run after a failure carries the same epoch, so it
+replaces its own rows and is never counted twice; other writers' rows are
+never touched.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from invoicelake.functions.json_codec import parse_invoices
-from invoicelake.plans.ingest import ingest_raw, record_typed
+from invoicelake.plans.ingest import TEXT_WRITER, TYPED_WRITER, ingest_raw, record_typed
 from invoicelake.sources.landing import number_lines, stream_lines
 from invoicelake.sources.stores import InvoiceStores
 
 
-def base_batch_id(spark: SparkSession, stores: InvoiceStores, checkpoint: str) -> int:
-    """The stream's first batch id: saved on first start, read back on every restart."""
-    marker = f"{checkpoint.rstrip('/')}_base_batch"
-    try:
-        return int(spark.read.schema("base BIGINT").json(marker).first()[0])
-    except Exception as missing:  # the marker does not exist yet
-        if "PATH_NOT_FOUND" not in str(missing) and "does not exist" not in str(missing):
-            raise
+def stream_identity(spark: SparkSession, stores: InvoiceStores, checkpoint: str, feed: str) -> tuple[int, str]:
+    """The stream's first batch id and writer name: saved on first start, read back on every restart."""
+    marker, schema = f"{checkpoint.rstrip('/')}_identity", "base BIGINT, writer STRING"
+    # An absent folder reads as an empty one.
+    spark.createDataFrame([], schema).write.mode("ignore").json(marker)
+    saved = spark.read.schema(schema).json(marker).first()
+    if saved:
+        return saved.base, saved.writer
     latest = stores.max_batch_id()
-    base = 0 if latest is None else latest + 1
-    spark.createDataFrame([(base,)], "base BIGINT").coalesce(1).write.mode("errorifexists").json(marker)
-    return base
+    identity = (0 if latest is None else latest + 1, f"{feed}-{uuid.uuid4().hex}")
+    spark.createDataFrame([identity], schema).coalesce(1).write.mode("append").json(marker)
+    return identity
 
 
 def _trigger(writer, available_now: bool, interval: str):
@@ -49,7 +52,7 @@ def start_invoice_file_stream(
 ) -> StreamingQuery:
     """Ingest JSON Lines files as they land; files are taken in modification-time order."""
     stores.create()
-    base = base_batch_id(spark, stores, checkpoint)
+    base, writer = stream_identity(spark, stores, checkpoint, TEXT_WRITER)
     lines = stream_lines(spark, landing, max_files_per_trigger).select(
         "value", "_metadata.file_path", "_metadata.file_block_start"
     )
@@ -63,10 +66,10 @@ def start_invoice_file_stream(
         raw = numbered.select(
             F.col("arrival_seq").alias("invoice_seq"), F.lit(base + epoch).cast("long").alias("batch_id"), "body"
         )
-        ingest_raw(stores, raw)
+        ingest_raw(stores, raw, writer=writer)
 
-    writer = lines.writeStream.foreachBatch(run_batch).option("checkpointLocation", checkpoint)
-    return _trigger(writer, available_now, interval).start()
+    sink = lines.writeStream.foreachBatch(run_batch).option("checkpointLocation", checkpoint)
+    return _trigger(sink, available_now, interval).start()
 
 
 def start_typed_stream(
@@ -79,13 +82,13 @@ def start_typed_stream(
 ) -> StreamingQuery:
     """Record a stream of typed invoices; write order follows each row's own batch id."""
     stores.create()
-    base = base_batch_id(spark, stores, checkpoint)
+    base, writer = stream_identity(spark, stores, checkpoint, TYPED_WRITER)
 
     def run_batch(batch: DataFrame, epoch: int) -> None:
-        record_typed(stores, batch, batch_id=base + epoch)
+        record_typed(stores, batch, batch_id=base + epoch, writer=writer)
 
-    writer = invoices.writeStream.foreachBatch(run_batch).option("checkpointLocation", checkpoint)
-    return _trigger(writer, available_now, interval).start()
+    sink = invoices.writeStream.foreachBatch(run_batch).option("checkpointLocation", checkpoint)
+    return _trigger(sink, available_now, interval).start()
 
 
 def start_reject_stream(

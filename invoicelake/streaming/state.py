@@ -2,10 +2,9 @@
 
 The aggregations are Spark streaming aggregations: their state lives in the
 checkpointed state store.  Each micro-batch appends its changed rows to a
-versioned Parquet table, partitioned by epoch and write attempt (an epoch
-re-run after a failure appends a newer attempt instead of deleting the old
-one); a reader takes each epoch's newest attempt and each key's row from the
-newest epoch.
+Parquet table with its epoch, and a reader takes each key's row from the newest
+epoch.  An epoch re-run after a failure starts from the same state and input,
+so it only adds equal rows.
 """
 
 from __future__ import annotations
@@ -18,19 +17,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from invoicelake.operators.lines import accepted_invoices
 from invoicelake.operators.ranking import top_product
-from invoicelake.sources.stores import new_attempt, newest_attempts
 
 EPOCH = "epoch"
 
 
 def _upsert_epoch(batch: DataFrame, epoch: int, path: str) -> None:
-    rows = batch.withColumn(EPOCH, F.lit(epoch).cast("long")).withColumn("attempt", F.lit(new_attempt()))
-    rows.write.mode("append").partitionBy(EPOCH, "attempt").parquet(path)
+    batch.withColumn(EPOCH, F.lit(epoch).cast("long")).write.mode("append").parquet(path)
 
 
 def read_current(spark: SparkSession, path: str, schema: str, key: str) -> DataFrame:
     """The newest row of each ``key`` in a versioned table."""
-    table = newest_attempts(spark.read.schema(f"{schema}, {EPOCH} BIGINT, attempt STRING").parquet(path), EPOCH)
+    table = spark.read.schema(f"{schema}, {EPOCH} BIGINT").parquet(path)
     cols = [c.strip().split(" ")[0] for c in schema.split(",")]
     rest = [c for c in cols if c != key]
     newest = table.groupBy(key).agg(F.max_by(F.struct(*rest), F.col(EPOCH)).alias("_r"))

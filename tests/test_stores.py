@@ -1,13 +1,19 @@
 """Stores: idempotent setup, last-write-wins upserts, batch replays, quarantine."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from invoicelake.jobs import new_stores
 from invoicelake.plans.ingest import ingest_raw, record_typed
 from invoicelake.sources.compaction import compact_table, create_versioned_table
 from invoicelake.session import new_namespace_name, new_run_dir
+from invoicelake.sources.stores import ITEMS
 from tests.helpers import invoice
 
+INVOICE_COLUMNS = (
+    "invoice_seq long, batch_id long, items array<struct<productJSON:struct<name:string,price:double>,quantity:int>>"
+)
+
 
 def raw(spark, batch, *bodies):
     return spark.createDataFrame(
@@ -15,6 +21,11 @@ def raw(spark, batch, *bodies):
     )
 
 
+def typed(spark, batch, *lines):
+    items = [((name, price), quantity) for name, price, quantity in lines]
+    return spark.createDataFrame([(0, batch, items)], INVOICE_COLUMNS)
+
+
 def state(stores):
     return sorted(tuple(r) for r in stores.state().collect())
 
@@ -121,10 +132,12 @@ def test_replay_hides_older_attempts_without_deleting_them(spark):
     stores = new_stores(spark, "attempts")
     batch = raw(spark, 7, invoice(("a", 1.0, 2)), invoice(("b", 3.0, 1)))
     ingest_raw(stores, batch)
+    assert stores.superseded_attempts().count() == 0
     ingest_raw(stores, batch)
-    log = spark.table(stores.items_table)
+    log = stores.log(ITEMS)
     assert log.select("attempt").distinct().count() == 2
-    assert log.where("id IS NOT NULL").count() == 4 and stores.items().count() == 2
+    assert log.count() == 4 and stores.items().count() == 2
+    assert {r.store for r in stores.superseded_attempts().collect()} == {"product_log", "invoiceitem_log", "quarantine"}
     views = sorted(tuple(r) for r in spark.sql(
         f"SELECT p.productname, p.price, sum(i.quantity), count(*) FROM {stores.database}.product p "
         f"JOIN {stores.database}.invoiceitem i USING (productname) GROUP BY 1, 2").collect())
@@ -142,12 +155,57 @@ def test_store_compaction_keeps_state(spark):
     stores = new_stores(spark, "compact_store")
     for b in range(3):
         ingest_raw(stores, raw(spark, b, invoice(("a", 1.0 + b, 2)), invoice(("b", 3.0, b))))
-        ingest_raw(stores, raw(spark, b, invoice(("a", 1.0 + b, 2)), invoice(("b", 3.0, b))))
-    before, before_ids = state(stores), ids(stores)
+        ingest_raw(stores, raw(spark, b, invoice(("a", 1.0 + b, 2)), "{broken"))
+    record_typed(stores, typed(spark, 1, ("c", 2.0, 5)))
+    before, before_ids, rejects = state(stores), ids(stores), sorted(tuple(r) for r in stores.rejects().collect())
+    for _ in range(2):
+        stores.compact()
+        assert state(stores) == before and ids(stores) == before_ids
+        assert sorted(tuple(r) for r in stores.rejects().collect()) == rejects
+    # All attempts but the last copy of each log can go.
+    kept = stores.commits().select("store", "attempt").distinct().count() - stores.superseded_attempts().count()
+    assert kept == 3
+
+
+def test_batch_written_again_during_compaction_stays_ahead(spark, monkeypatch):
+    stores = new_stores(spark, "compact_race")
+    ingest_raw(stores, raw(spark, 1, invoice(("a", 1.0, 1))))
+    append = stores._append_commits
+
+    def write_first(rows):
+        monkeypatch.setattr(stores, "_append_commits", append)
+        ingest_raw(stores, raw(spark, 1, invoice(("b", 2.0, 2))))
+        append(rows)
+
+    monkeypatch.setattr(stores, "_append_commits", write_first)
     stores.compact()
-    assert state(stores) == before and ids(stores) == before_ids
-    newest = spark.table(stores.items_table).groupBy("batch_id").agg(F.max("attempt").alias("a"))
-    assert newest.select("a").distinct().count() == 1
+    assert state(stores) == [("b", 2.0, 2, 1)]
+
+
+def test_write_stopped_before_its_commit_is_not_seen(spark, monkeypatch):
+    stores = new_stores(spark, "stopped")
+    ingest_raw(stores, raw(spark, 1, invoice(("a", 1.0, 1))))
+
+    def stop(*_):
+        raise InterruptedError
+
+    monkeypatch.setattr(stores, "commit", stop)
+    with pytest.raises(InterruptedError):
+        ingest_raw(stores, raw(spark, 1, invoice(("a", 9.0, 9)), "{broken"))
+    monkeypatch.undo()
+    assert state(stores) == [("a", 1.0, 1, 1)] and stores.rejects().count() == 0
+    ingest_raw(stores, raw(spark, 1, invoice(("a", 9.0, 9)), "{broken"))
+    assert state(stores) == [("a", 9.0, 9, 1)] and stores.rejects().count() == 1
+
+
+def test_writers_keep_their_own_rows_of_a_batch(spark):
+    stores = new_stores(spark, "feeds")
+    record_typed(stores, typed(spark, 1, ("a", 5.0, 10)))
+    ingest_raw(stores, raw(spark, 1, invoice(("a", 1.0, 1), ("b", 2.0, 1))))
+    record_typed(stores, typed(spark, 1, ("a", 6.0, 20)))
+    # Typed invoices come after text ones of the same batch, whichever is written last.
+    assert state(stores) == [("a", 6.0, 21, 2), ("b", 2.0, 1, 1)]
+    assert len(set(ids(stores))) == 3
 
 
 def test_new_namespace_over_existing_location_sees_the_rows(spark):

@@ -49,9 +49,16 @@ def test_file_stream_matches_batch_after_restart(spark):
     assert streamed == [("a", 5.0, 4, 3), ("b", 7.0, 4, 2)]
 
 
-def _parquet_parts(spark, df, folder, parts):
-    for i, part in enumerate(parts):
-        df.where(part).coalesce(1).write.parquet(f"{folder}/part{i}")
+def test_two_streams_taking_turns_lose_nothing(spark):
+    run = new_run_dir(spark, "two-streams")
+    stores = new_stores(spark, "two_streams")
+    for turn in range(3):
+        for name in ("a", "b"):
+            # Made-up deliveries: each turn, each stream gets one invoice of one line.
+            land(f"{run}/{name}", f"dt=2026-01-05/hour=0{turn}/x.jsonl", [invoice((name, 1.0 + turn, 1))], 1_700_000_000 + turn)
+            stream_ingest.start_invoice_file_stream(spark, f"{run}/{name}", stores, f"{run}/checkpoint-{name}").awaitTermination()
+    assert sorted(tuple(r) for r in stores.state().collect()) == [("a", 3.0, 3, 3), ("b", 3.0, 3, 3)]
+    assert stores.items().select("id").distinct().count() == 6
 
 
 def test_totals_and_prices_streams_survive_restart(spark, small_dir):
