@@ -345,7 +345,7 @@ RESUMED_FROM_BATCH = 2200
 def resume_lasting_stores(spark: SparkSession, d: str) -> DataFrame:
     """Record invoices in two sessions that share only the stores' place; the most-bought product after each."""
     database, location = new_namespace_name("lasting"), new_run_dir(spark, "lasting")
-    early = F.col("batch_id") < F.lit(RESUMED_FROM_BATCH)
+    early = F.coalesce(F.col("batch_id") < F.lit(RESUMED_FROM_BATCH), F.lit(False))
     winners = []
     for run, (session, part) in enumerate([(spark, early), (spark.newSession(), ~early)], start=1):
         stores = InvoiceStores(session, database, location).create()

@@ -18,7 +18,7 @@ from invoicelake.functions.calendar import batch_from_landing_path
 from invoicelake.functions.ids import line_id
 from invoicelake.functions.json_codec import PARSED_BODIES_CTE, parse_invoices
 from invoicelake.functions.validation import fill_item_defaults
-from invoicelake.operators.lines import with_typed_error
+from invoicelake.operators.lines import TYPED_LINES_CTE, with_typed_error
 from invoicelake.sources.landing import read_invoice_files
 from invoicelake.sources.stores import ITEMS, PRODUCTS, REJECTS, InvoiceStores, new_attempt
 
@@ -167,3 +167,32 @@ INGESTED_MOST_BOUGHT_SQL = PARSED_BODIES_CTE + """
 SELECT productname, price, total_quantity FROM last JOIN tot USING (productname)
 ORDER BY total_quantity DESC, productname LIMIT 1
 """
+
+# The state after text and typed invoices were recorded into the same stores.
+BOTH_FEEDS_STATE_SQL = f"""
+WITH both_lines AS (
+  SELECT * FROM ({PARSED_BODIES_CTE} SELECT batch_id, 0 AS feed, invoice_seq, pos, productname, price, quantity FROM accepted_lines)
+  UNION ALL
+  SELECT * FROM ({TYPED_LINES_CTE} SELECT batch_id, 1 AS feed, invoice_seq, pos, productname, price, quantity FROM lines)
+), last AS (
+  SELECT productname, price FROM both_lines
+  QUALIFY row_number() OVER (PARTITION BY productname ORDER BY batch_id DESC, feed DESC, invoice_seq DESC, pos DESC) = 1
+), tot AS (
+  SELECT productname, CAST(sum(quantity) AS BIGINT) AS total_quantity, count(*) AS lines FROM both_lines GROUP BY productname
+)
+SELECT productname, price, total_quantity, lines FROM last JOIN tot USING (productname)
+"""
+
+# The most-bought product after the batches below 2200, and after all.
+RESUMED_MOST_BOUGHT_SQL = PARSED_BODIES_CTE + """
+, runs AS (
+  SELECT 1 AS run, * FROM accepted_lines WHERE batch_id < 2200 UNION ALL SELECT 2 AS run, * FROM accepted_lines
+), last AS (
+  SELECT run, productname, price FROM runs QUALIFY row_number() OVER (
+    PARTITION BY run, productname ORDER BY batch_id DESC, invoice_seq DESC, pos DESC) = 1
+), tot AS (
+  SELECT run, productname, CAST(sum(quantity) AS BIGINT) AS total_quantity FROM runs GROUP BY run, productname
+)
+SELECT run, productname, total_quantity, price FROM last JOIN tot USING (run, productname)
+QUALIFY row_number() OVER (PARTITION BY run ORDER BY total_quantity DESC, productname) = 1
+"""

@@ -39,7 +39,7 @@ LOG_COLUMNS = {
     REJECTS: "invoice_seq BIGINT, error STRING, body STRING",
 }
 COMMITS = "commits"
-COMMIT_COLUMNS = "store STRING, writer STRING, batch_id BIGINT, attempt STRING, number BIGINT, copy INT"
+COMMIT_COLUMNS = "store STRING, writer STRING, batch_id BIGINT, number BIGINT, copy INT"
 
 
 def new_attempt() -> str:
@@ -72,7 +72,7 @@ class InvoiceStores:
         for log, columns in LOG_COLUMNS.items():
             empty = s.createDataFrame([], f"{columns}, writer STRING, batch_id BIGINT")
             empty.write.mode("ignore").parquet(f"{self.location}/{log}/attempt=none")
-        s.createDataFrame([], COMMIT_COLUMNS).write.mode("ignore").parquet(f"{self.location}/{COMMITS}")
+        s.createDataFrame([], COMMIT_COLUMNS).write.mode("ignore").parquet(f"{self.location}/{COMMITS}/attempt=none")
         s.sql(
             f"CREATE VIEW IF NOT EXISTS {self.database}.invoiceitem AS "
             f"SELECT id, productname, quantity, batch_id, writer, invoice_seq, pos FROM {self._current_sql(ITEMS)}"
@@ -109,14 +109,15 @@ class InvoiceStores:
     def commit(self, logs: list[str], batches: DataFrame, writer: str, attempt: str) -> None:
         """Make ``attempt`` the current one of ``batches`` (each ``batch_id`` once) in ``logs``, all at once."""
         number = (self.commits().agg(F.max("number")).first()[0] or 0) + 1
-        self._append_commits(batches.select(
+        self._write_commits(attempt, batches.select(
             F.explode(F.lit(logs)).alias("store"), F.lit(writer).alias("writer"), "batch_id",
-            F.lit(attempt).alias("attempt"), F.lit(number).cast("long").alias("number"), F.lit(0).alias("copy"),
+            F.lit(number).cast("long").alias("number"), F.lit(0).alias("copy"),
         ))
 
-    def _append_commits(self, rows: DataFrame) -> None:
-        # One file, so that all of a run's batches appear together.
-        rows.repartition(1).write.mode("append").parquet(f"{self.location}/{COMMITS}")
+    def _write_commits(self, attempt: str, rows: DataFrame) -> None:
+        # One file, so that all of a run's batches appear together, in a folder of
+        # its own, since Spark's writers may not share one at the same time.
+        rows.repartition(1).write.parquet(f"{self.location}/{COMMITS}/attempt={attempt}")
 
     def compact(self) -> None:
         """Rewrite each log's current rows as one attempt with few, larger files in batch order.
@@ -134,8 +135,8 @@ class InvoiceStores:
             same_attempt = (F.col("l.attempt") == F.col("c.attempt")) & (F.col("l.writer") == F.col("c.writer"))
             rows = log_rows.join(c, same_attempt & same_batch, "left_semi").drop("attempt")
             clustered_by_batch(rows, "writer", "invoice_seq").write.parquet(f"{self.location}/{log}/attempt={attempt}")
-            self._append_commits(current.select(
-                "store", "writer", "batch_id", F.lit(attempt).alias("attempt"), "number", (F.col("copy") + 1).alias("copy")
+            self._write_commits(attempt, current.select(
+                "store", "writer", "batch_id", "number", (F.col("copy") + 1).alias("copy")
             ))
 
     # -- reads ------------------------------------------------------------------
@@ -146,7 +147,7 @@ class InvoiceStores:
         return self.spark.read.schema(schema).parquet(f"{self.location}/{log}")
 
     def commits(self) -> DataFrame:
-        return self.spark.read.schema(COMMIT_COLUMNS).parquet(f"{self.location}/{COMMITS}")
+        return self.spark.read.schema(f"{COMMIT_COLUMNS}, attempt STRING").parquet(f"{self.location}/{COMMITS}")
 
     def _current_commits(self, log: str) -> DataFrame:
         newest = F.max(F.struct("number", "copy", "attempt")).alias("_newest")

@@ -5,7 +5,7 @@ import pytest
 from invoicelake import jobs
 from invoicelake.functions import json_codec
 from invoicelake.operators import aggregates, baskets, catalogue, lines, prices, quality, ranking, sketches
-from invoicelake.plans import most_bought
+from invoicelake.plans import ingest, most_bought
 from invoicelake.sources import tables
 from tests.helpers import duck, rows, same_rows
 
@@ -60,6 +60,8 @@ STORE_CASES = [
     (jobs.record_typed_invoices, lines.RECORD_TYPED_INVOICES_SQL),
     (jobs.append_invoice_items, lines.APPEND_INVOICE_ITEMS_SQL),
     (jobs.init_invoice_stores, lines.INIT_INVOICE_STORES_SQL),
+    (jobs.record_both_feeds, ingest.BOTH_FEEDS_STATE_SQL),
+    (jobs.resume_lasting_stores, ingest.RESUMED_MOST_BOUGHT_SQL),
     (jobs.stream_product_totals, aggregates.QUANTITY_BY_PRODUCT_SQL),
     (jobs.stream_latest_prices, prices.LATEST_PRICES_SQL),
     (jobs.stream_most_bought, most_bought.MOST_BOUGHT_PRODUCT_SQL),

@@ -170,14 +170,14 @@ def test_store_compaction_keeps_state(spark):
 def test_batch_written_again_during_compaction_stays_ahead(spark, monkeypatch):
     stores = new_stores(spark, "compact_race")
     ingest_raw(stores, raw(spark, 1, invoice(("a", 1.0, 1))))
-    append = stores._append_commits
+    write_commits = stores._write_commits
 
-    def write_first(rows):
-        monkeypatch.setattr(stores, "_append_commits", append)
+    def write_first(*copied):
+        monkeypatch.setattr(stores, "_write_commits", write_commits)
         ingest_raw(stores, raw(spark, 1, invoice(("b", 2.0, 2))))
-        append(rows)
+        write_commits(*copied)
 
-    monkeypatch.setattr(stores, "_append_commits", write_first)
+    monkeypatch.setattr(stores, "_write_commits", write_first)
     stores.compact()
     assert state(stores) == [("b", 2.0, 2, 1)]
 
