@@ -42,7 +42,7 @@ def price_history(writes: DataFrame) -> DataFrame:
     """The first write of each name and every write that changed its price.
 
     Columns ``productname, batch_id, invoice_seq, pos, price, previous_price``.
-    The previous write is found with a range-partitioned lag
+    The previous write is found with a lag inside batches
     (``sequence.with_previous``), so even a product written in a third of all
     rows is ordered by many tasks.  Replays are exact copies of a write: they
     follow it with the same price and so never count as a change.

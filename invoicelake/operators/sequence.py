@@ -72,32 +72,28 @@ def exclusive_running_sum(df: DataFrame, order: list[Column], value: str, name:
     )
 
 
-def with_previous(
-    df: DataFrame, key: str, order: list[str], value: str, name: str, partitions: int | None = None
-) -> DataFrame:
+def with_previous(df: DataFrame, key: str, order: list[str], value: str, name: str, block: int = 1 << 16) -> DataFrame:
     """Add ``name``: ``value`` of the previous row with the same ``key`` in ``order`` (null for the first).
 
-    A per-key window would hold all of a key's rows in one task.  Here rows are
-    range-partitioned on (key, order), so a key holding a third of all rows is
-    spread over many partitions.  Each (partition, key) takes its lag locally,
-    and its first row takes the key's last value from the nearest earlier
-    partition, found on a table of one row per (partition, key).
+    A per-key window would hold all of a key's rows in one task.  Here a group
+    is a key's rows with one value of ``order[0]`` and one block of ``block``
+    values of the number ``order[1]``, so a key holding a third of all rows is
+    spread over many tasks.  Each group takes its lag locally, and its first row
+    takes the last value of the key's group before it, found on one row per group.
     """
-    spark = df.sparkSession
-    work_root(spark)
-    n = partitions or task_count(spark)
-    cols = [F.col(key), *[F.col(c) for c in order]]
-    staged = df.repartitionByRange(n, *cols).withColumn(_PID, F.spark_partition_id()).checkpoint(eager=True)
-    local = Window.partitionBy(_PID, key).orderBy(*order)
-    with_local = staged.withColumn("_local_prev", F.lag(value).over(local)).withColumn(
+    # Structs compare nulls as equal, so rows with null keys find their group too.
+    group = F.struct(key, order[0], F.floor(F.col(order[1]) / F.lit(block)).alias("block"))
+    grouped = df.withColumn("_group", group)
+    local = Window.partitionBy("_group").orderBy(*order[1:])
+    with_local = grouped.withColumn("_local_prev", F.lag(value).over(local)).withColumn(
         "_first", F.row_number().over(local) == F.lit(1)
     )
-    lasts = staged.groupBy(_PID, key).agg(F.max_by(value, F.struct(*order)).alias("_last"))
+    lasts = grouped.groupBy("_group").agg(F.max_by(value, F.struct(*order)).alias("_last"))
     carried = lasts.select(
-        _PID, key, F.lag("_last").over(Window.partitionBy(key).orderBy(_PID)).alias("_carry")
+        "_group", F.lag("_last").over(Window.partitionBy(f"_group.{key}").orderBy("_group")).alias("_carry")
     )
     return (
-        with_local.join(carried, [_PID, key], "left")
+        with_local.join(carried, "_group", "left")
         .withColumn(name, F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_local_prev")))
-        .drop(_PID, "_local_prev", "_first", "_carry")
+        .drop("_group", "_local_prev", "_first", "_carry")
     )

@@ -101,7 +101,7 @@ def test_previous_value_across_partitions_with_a_hot_key(spark):
 
     rows = [("hot", i // 7, i % 7, float(i % 3)) for i in range(3000)] + [("cold", 5, i, float(i)) for i in range(10)]
     df = spark.createDataFrame(rows, "k string, b long, s long, v double").repartition(5)
-    got = {(r.k, r.b, r.s): r.prev for r in with_previous(df, "k", ["b", "s"], "v", "prev", partitions=7).collect()}
+    got = {(r.k, r.b, r.s): r.prev for r in with_previous(df, "k", ["b", "s"], "v", "prev", block=3).collect()}
     expected = {}
     for k in ("hot", "cold"):
         mine = sorted((b, s, v) for kk, b, s, v in rows if kk == k)
