@@ -115,6 +115,10 @@ def never_bought_products(spark: SparkSession, d: str) -> DataFrame:
     return cat_ops.never_bought_products(_items(spark, d), tables.catalogue(spark, d))
 
 
+def merge_name_variants(spark: SparkSession, d: str) -> DataFrame:
+    return cat_ops.merge_name_variants(_totals(spark, d), tables.catalogue(spark, d))
+
+
 def name_variant_groups(spark: SparkSession, d: str) -> DataFrame:
     return cat_ops.name_variant_groups(_items(spark, d), tables.catalogue(spark, d))
 

@@ -61,6 +61,33 @@ def name_variant_groups(items: DataFrame, catalogue: DataFrame) -> DataFrame:
     )
 
 
+def merge_name_variants(totals: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Names of one normal form as one product: ``productname, price, total_quantity, lines, variants``.
+
+    ``totals`` holds ``productname, total_quantity, lines``.  A product is shown
+    under its best-selling variant, with the catalogue price of the best-selling
+    variant that has a catalogue row (null if none has).
+    """
+    listed = catalogue.where(F.col("productname").isNotNull()).groupBy("productname").agg(
+        F.struct(F.max("price").alias("price")).alias("_listed")
+    )
+    names = totals.join(listed, "productname", "full").withColumn("_total", F.coalesce("total_quantity", F.lit(0)))
+    # The smallest of these is the variant with the largest total, then the smallest name.
+    order = F.struct(-F.col("_total"), "productname")
+    return (
+        names.withColumn("_form", normal_name(F.col("productname")))
+        .groupBy("_form")
+        .agg(
+            F.min_by("productname", order).alias("productname"),
+            F.min_by("_listed", F.when(F.col("_listed").isNotNull(), order))["price"].alias("price"),
+            F.sum("_total").alias("total_quantity"),
+            F.sum(F.coalesce("lines", F.lit(0))).alias("lines"),
+            F.count("*").cast("int").alias("variants"),
+        )
+        .drop("_form")
+    )
+
+
 # Reference SQL (DuckDB, over the input tables).
 ATTACH_CATALOGUE_PRICE_SQL = """
 WITH totals AS (
@@ -96,3 +123,21 @@ WITH names AS (
 SELECT normal_name, list_sort(list(productname)) AS variants, CAST(count(*) AS INTEGER) AS n_variants
 FROM normal GROUP BY normal_name HAVING count(*) >= 2
 """
+
+MERGE_NAME_VARIANTS_SQL = """
+WITH sold AS (
+  SELECT productname, sum(coalesce(quantity, 0)) AS total, count(*) AS lines
+  FROM invoice_item WHERE productname IS NOT NULL GROUP BY productname
+), listed AS (
+  SELECT productname, max(price) AS price, true AS listed FROM catalogue WHERE productname IS NOT NULL GROUP BY productname
+), names AS (
+  SELECT productname, coalesce(total, 0) AS total, coalesce(lines, 0) AS lines, price, listed,
+         trim(regexp_replace(lower(nfc_normalize(productname)), '\\s+', ' ', 'g')) AS normal_name
+  FROM sold FULL JOIN listed USING (productname)
+)
+SELECT list(productname ORDER BY total DESC, productname)[1] AS productname,
+       (list(price ORDER BY total DESC, productname) FILTER (listed))[1] AS price,
+       CAST(sum(total) AS BIGINT) AS total_quantity, CAST(sum(lines) AS BIGINT) AS lines,
+       CAST(count(*) AS INTEGER) AS variants
+FROM names GROUP BY normal_name
+"""
