@@ -50,6 +50,26 @@ def test_a_group_larger_than_a_node_stays_whole(documents, monkeypatch):
     assert {r.component_id for r in found} == {0}
 
 
+@pytest.mark.parametrize("pivots", [8, 1])
+def test_copies_of_one_original_are_found_in_large_nodes(documents, monkeypatch, pivots):
+    monkeypatch.setattr("invoicelake.llm.near_duplicates.NODE_SETS", 20)
+    monkeypatch.setattr("invoicelake.llm.near_duplicates.PIVOTS", pivots)
+    draw = random.Random(8)
+    rows = []
+    # Each copy is about 0.85 similar to its original and less than 0.8 to other copies.
+    for name in "ab":
+        base = [f"{name if i < 60 else 'both'}{i}" for i in range(200)]
+        rows.append(" ".join(base))
+        for copy in range(300):
+            changed = list(base)
+            for at in draw.sample(range(0, 200, 5), 3):
+                changed[at + 2] = f"new{copy}"
+            rows.append(" ".join(changed))
+    rows = list(enumerate(rows))
+    found = near_duplicates(documents([(i, t, "en") for i, t in rows]), 5, 85)
+    assert {tuple(r) for r in found.collect()} == expected(rows, 5, 85)
+
+
 def test_no_documents(documents):
     assert near_duplicates(documents([])).collect() == []
 
