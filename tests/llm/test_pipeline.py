@@ -30,6 +30,13 @@ def test_decisions_take_effect(spark, documents, odd_texts, tmp_path):
     assert {r.doc_id for r in packed.collect()} == set(range(40))
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark, documents):
+    a, b, c = ("one two three four five six", "red green blue white black grey", "north east south west up down")
+    rows = [(1, a, "en"), (1, a, "en"), (None, b, "en"), (None, b, "en"), (2, a, "en"), (2, c, "en")]
+    kept = corpus_pipeline.drop_near_duplicates(spark, documents(rows), "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, b), (1, a), (2, c)]
+
+
 def test_secrets_are_masked_in_kept_documents(spark, documents, tmp_path):
     draw = random.Random(7)
     texts = [" ".join(draw.choice(["anber", "coden", "elfor", "gihal"]) + draw.choice("aeiou") for _ in range(60)) for _ in range(30)]
