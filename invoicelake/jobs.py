@@ -439,4 +439,4 @@ def stream_hourly_quantity(spark: SparkSession, d: str) -> DataFrame:
     _run_twice(lambda: stream_state.start_hourly_quantity(
         tables.stream_table(spark, d, "invoice_doc"), f"{run}/hourly", f"{run}/checkpoint",
         state_partitions=_state_partitions(spark)))
-    return spark.read.schema(stream_state.HOURLY_SCHEMA).parquet(f"{run}/hourly")
+    return stream_state.read_hourly_quantity(spark, f"{run}/hourly")

@@ -25,13 +25,13 @@ def _upsert_epoch(batch: DataFrame, epoch: int, path: str) -> None:
     batch.withColumn(EPOCH, F.lit(epoch).cast("long")).write.mode("append").parquet(path)
 
 
-def read_current(spark: SparkSession, path: str, schema: str, key: str) -> DataFrame:
-    """The newest row of each ``key`` in a versioned table."""
+def read_current(spark: SparkSession, path: str, schema: str, *keys: str) -> DataFrame:
+    """The newest row for each value of ``keys`` in a versioned table."""
     table = spark.read.schema(f"{schema}, {EPOCH} BIGINT").parquet(path)
     cols = [c.strip().split(" ")[0] for c in schema.split(",")]
-    rest = [c for c in cols if c != key]
-    newest = table.groupBy(key).agg(F.max_by(F.struct(*rest), F.col(EPOCH)).alias("_r"))
-    return newest.select(key, *[F.col(f"_r.{c}").alias(c) for c in rest])
+    rest = [c for c in cols if c not in keys]
+    newest = table.groupBy(*keys).agg(F.max_by(F.struct(*rest), F.col(EPOCH)).alias("_r"))
+    return newest.select(*[F.col(c if c in keys else f"_r.{c}").alias(c) for c in cols])
 
 
 @contextmanager
@@ -135,14 +135,20 @@ def read_most_bought(spark: SparkSession, table: str) -> DataFrame:
     return current.where(F.col("productname").isNotNull()).select("productname", "price", "total_quantity")
 
 
+# Invoices arrive up to 48 hours late.
+LATENESS = "50 hours"
+HOURLY_SCHEMA = "hour_start TIMESTAMP, hour_end TIMESTAMP, productname STRING, total_quantity BIGINT, lines BIGINT"
+
+
 def start_hourly_quantity(
-    invoices: DataFrame, path: str, checkpoint: str, watermark: str = "2 hours", available_now: bool = True,
+    invoices: DataFrame, table: str, checkpoint: str, watermark: str = LATENESS, available_now: bool = True,
     interval: str = "1 minute", state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Hourly quantity per product by receipt time, appended once each hour closes.
+    """Keep the hourly quantity per product, by receipt time, current in the versioned table ``table``.
 
-    Invoices received more than ``watermark`` behind the newest receipt time
-    seen are dropped as late.
+    An hour is there from its first invoice on, and late ones are added to it.
+    Its state is held until ``watermark`` behind the newest receipt time seen;
+    invoices of hours before that are dropped.
     """
     accepted = accepted_invoices(invoices.select("invoice_seq", "batch_id", "received_at", "items"))
     lines = accepted.select(
@@ -154,10 +160,9 @@ def start_hourly_quantity(
         .agg(F.sum(F.col("quantity").cast("long")).alias("total_quantity"), F.count(F.lit(1)).alias("lines"))
         .select(F.col("w.start").alias("hour_start"), F.col("w.end").alias("hour_end"), "productname", "total_quantity", "lines")
     )
-    writer = hourly.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint).option("path", path)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
-    with state_partitions_of(invoices.sparkSession, state_partitions):
-        return writer.start()
+    return _start(hourly, lambda b, e: _upsert_epoch(b, e, table), checkpoint, "update", available_now, interval,
+                  state_partitions)
 
 
-HOURLY_SCHEMA = "hour_start TIMESTAMP, hour_end TIMESTAMP, productname STRING, total_quantity BIGINT, lines BIGINT"
+def read_hourly_quantity(spark: SparkSession, table: str) -> DataFrame:
+    return read_current(spark, table, HOURLY_SCHEMA, "hour_start", "productname")

@@ -114,13 +114,17 @@ def test_hourly_stream_drops_invoices_behind_the_watermark(spark):
             os.utime(f"{run}/in/p{i}/{name}", (1_700_000_000 + i, 1_700_000_000 + i))
     source = (spark.readStream.schema(schema).option("recursiveFileLookup", "true")
               .option("maxFilesPerTrigger", 1).option("pathGlobFilter", "*.parquet").parquet(f"{run}/in"))
-    stream_state.start_hourly_quantity(source, f"{run}/out", f"{run}/ck", watermark="2 hours").awaitTermination()
-    out = spark.read.schema(stream_state.HOURLY_SCHEMA).parquet(f"{run}/out").collect()
-    got = {(r.hour_start.hour, r.total_quantity) for r in out}
+    def hours(name, **settings):
+        stream_state.start_hourly_quantity(source, f"{run}/{name}", f"{run}/{name}-ck", **settings).awaitTermination()
+        rows = stream_state.read_hourly_quantity(spark, f"{run}/{name}").collect()
+        return sorted((r.hour_start.hour, r.total_quantity) for r in rows)
+
     # The third delivery is checked against the watermark reached before it
-    # (12:10 - 2h = 10:10): 09:00 is dropped, 15:30 still joins its hour.  Hours
-    # ending by 18:00 (20:00 - 2h) are closed and written; 20:00 stays open.
-    assert got == {(10, 1), (11, 2), (12, 4), (15, 8), (16, 16)}
+    # (12:10 - 2h = 10:10): 09:00 is dropped, 15:30 still joins its hour.
+    closed = [(10, 1), (11, 2), (12, 4), (15, 8), (16, 16), (20, 32)]
+    assert hours("short", watermark="2 hours") == closed
+    # By default the watermark lies behind all late invoices, so none is dropped.
+    assert hours("default") == [(9, 100), *closed]
 
 
 def test_tables_stream_from_a_file_or_a_folder(spark, small_dir):
