@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -69,6 +71,22 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return path
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Delete the shuffle files of every query that runs inside as soon as it ends.
+
+    For steps that write their result: nothing reads those files again, but Spark
+    would keep them until it collects the garbage of its plans.
+    """
+    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def new_namespace_name(label: str) -> str:
     """A catalog database name that no earlier run has used."""
     safe = "".join(c if c.isalnum() else "_" for c in label)
