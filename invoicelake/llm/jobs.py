@@ -9,10 +9,13 @@ from invoicelake.llm.byte_bpe import encoding_digests
 from invoicelake.llm.near_duplicates import near_duplicates
 from invoicelake.llm.packing import packing_summary
 from invoicelake.llm.quality_rules import document_quality
+from invoicelake.llm.repeated_passages import remove_repeated_passages
 from invoicelake.llm.secret_scan import secret_summary
 from invoicelake.llm.sharding import shard_documents
 from invoicelake.llm.text_search import search_documents
 from invoicelake.llm.url_rules import SECTION_RULES, judge_urls
+from invoicelake.llm.vectors import integer_vectors
+from invoicelake.llm.whitening import whiten
 
 # Every document with an id divisible by this is also a query of the similarity search.
 QUERY_STEP = 50
@@ -63,3 +66,20 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Byte-level token ids of every document, as digests, with what they decode to."""
     return encoding_digests(documents(spark, tables_dir))
+
+
+def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document earlier ones hold already, in passages of 50 bytes, and a digest of the rest."""
+    return remove_repeated_passages(documents(spark, tables_dir)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("remaining")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("remaining", 256).alias("kept_sha256"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding on the 16 directions in which embeddings vary most, scaled to unit variance."""
+    vectors = spark.read.parquet(f"{tables_dir}/embeddings.parquet")
+    return whiten(integer_vectors(vectors, "embedding", 64, 1_000_000))
