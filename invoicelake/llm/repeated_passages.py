@@ -41,7 +41,10 @@ PIECE = 1 << 20
 _RANDOM = np.random.default_rng(11)
 _BYTES = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
+_INVERSE = pow(_BASE, -1, 2**64)
+# Grown as needed and kept by each Python worker.
 _powers: dict[int, np.ndarray] = {}
+_cover_places = np.zeros(0, np.int64)
 
 _DEALT = "bucket long, known boolean, hashes binary, ids binary"
 _MARKS = "doc_id long, hashes binary"
@@ -56,60 +59,97 @@ def _power(base: int, size: int) -> np.ndarray:
     return _powers[base]
 
 
-def string_hashes(raw: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
-    """A 64-bit hash of the ``size`` bytes from each of ``starts``."""
-    sums = np.zeros(len(raw) + 1, np.uint64)
-    np.cumsum(_BYTES[raw] * _power(_BASE, len(raw))[: len(raw)], out=sums[1:])
-    return mix((sums[starts + size] - sums[starts]) * _power(pow(_BASE, -1, 2**64), len(raw))[starts])
+class Strings:
+    """Hashes of strings of any length in a run of bytes."""
 
+    def __init__(self, raw: np.ndarray):
+        self.size = len(raw)
+        self.sums = np.zeros(len(raw) + 1, np.uint64)
+        np.cumsum(_BYTES[raw] * _power(_BASE, len(raw))[: len(raw)], out=self.sums[1:])
 
-def _pieces(text: bytes, length: int) -> Iterator[tuple[int, np.ndarray]]:
-    """``start, bytes`` of the text's pieces; every passage of ``length`` lies whole in one of them."""
+    def hashes(self, starts: np.ndarray, length: int) -> np.ndarray:
+        """A 64-bit hash of the ``length`` bytes from each of ``starts``."""
+        return mix((self.sums[starts + length] - self.sums[starts]) * _power(_INVERSE, self.size)[starts])
+
+    def cover(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """The cover's positions, and the hashes of the strings there that passages of ``length`` hold."""
+        if len(_cover_places) * PERIOD < self.size * len(COVER):
+            _extend_cover(self.size)
+        short = length - PERIOD + 1
+        at = _cover_places[: np.searchsorted(_cover_places, self.size - short, "right")]
+        return at, self.hashes(at, short)
+
+
+def _extend_cover(size: int) -> None:
+    global _cover_places
+    _cover_places = (np.arange(0, 2 * size + PERIOD, PERIOD)[:, None] + np.array(COVER)).ravel()
+
+
+def _pieces(text: bytes, length: int) -> Iterator[tuple[int, Strings]]:
+    """``start, strings`` of the text's pieces; every passage of ``length`` lies whole in one of them."""
     raw = np.frombuffer(text, np.uint8)
     for start in range(0, max(1, len(raw) - length + 1), PIECE):
-        yield start, raw[start: start + PIECE + length - 1]
+        yield start, Strings(raw[start: start + PIECE + length - 1])
+
 
+def _among(hashes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Which of ``hashes`` are in ``wanted``, which is sorted and not empty."""
+    return wanted[np.minimum(np.searchsorted(wanted, hashes), len(wanted) - 1)] == hashes
 
-def _cover(raw: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The positions of the piece's cover, and the hashes of the strings there."""
-    size = length - PERIOD + 1
-    at = (np.arange(0, len(raw), PERIOD)[:, None] + np.array(COVER)).ravel()
-    at = at[at <= len(raw) - size]
-    return at, string_hashes(raw, at, size)
+
+def _joined(marks: list[bytes]) -> np.ndarray:
+    return np.sort(np.frombuffer(b"".join(marks), np.uint64))
 
 
 def _cover_hashes(text: bytes, _: list[bytes] | None, length: int) -> Iterator[np.ndarray]:
-    for _, raw in _pieces(text, length):
-        yield _cover(raw, length)[1]
+    for _, strings in _pieces(text, length):
+        yield strings.cover(length)[1]
 
 
-def _suffix_hashes(text: bytes, shared: list[bytes] | None, length: int) -> Iterator[np.ndarray]:
+def _suffix_hashes(text: bytes, shared: list[bytes], length: int) -> Iterator[np.ndarray]:
     """The hashes of all passages that hold a shared string of the cover."""
-    strings = np.concatenate([np.frombuffer(s, np.uint64) for s in shared])
-    for _, raw in _pieces(text, length):
-        at, hashes = _cover(raw, length)
-        at = at[np.isin(hashes, strings)]
-        near = np.zeros(len(raw) + 1, np.int64)
-        np.add.at(near, np.maximum(at - PERIOD + 1, 0), 1)
+    wanted = _joined(shared)
+    for _, strings in _pieces(text, length):
+        at, hashes = strings.cover(length)
+        at = at[_among(hashes, wanted)]
+        size = max(0, strings.size - length + 1)
+        near = np.bincount(np.maximum(at - PERIOD + 1, 0), minlength=strings.size + 1)
         near[at + 1] -= 1
-        yield string_hashes(raw, np.flatnonzero(np.cumsum(near[: max(0, len(raw) - length + 1)])), length)
+        yield strings.hashes(np.flatnonzero(np.cumsum(near[:size])), length)
 
 
-def _repeated(hashes: np.ndarray, ids: np.ndarray, later: bool) -> tuple[np.ndarray, np.ndarray]:
+def _repeated(hashes: np.ndarray, ids: np.ndarray, later: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Which entries share their hash with another document (only with a smaller id, if ``later``).
 
-    Also the entry with the smallest id of each hash.
+    Also each hash once, with the smallest id that has it, in the order of ids.
     """
-    order = np.lexsort((ids, hashes))
-    hashes, ids = hashes[order], ids[order]
+    order = np.argsort(hashes)
+    sorted_hashes, sorted_ids = hashes[order], ids[order]
     first = np.ones(len(order), bool)
-    first[1:] = hashes[1:] != hashes[:-1]
+    first[1:] = sorted_hashes[1:] != sorted_hashes[:-1]
     starts = np.flatnonzero(first)
-    group = np.cumsum(first) - 1
-    other = ids > ids[starts][group]
+    if not len(starts):
+        return order, hashes, ids
+    lowest, sizes = np.minimum.reduceat(sorted_ids, starts), np.diff(starts, append=len(order))
+    other = sorted_ids > np.repeat(lowest, sizes)
     if not later:
-        other = np.logical_or.reduceat(other, starts)[group] if len(starts) else other
-    return order[other], order[starts]
+        other = np.repeat(np.logical_or.reduceat(other, starts), sizes)
+    by_id = np.argsort(lowest, kind="stable")
+    return order[other], sorted_hashes[starts][by_id], lowest[by_id]
+
+
+def _parts(bucket: np.ndarray, known: bool, hashes: np.ndarray, ids: np.ndarray) -> Iterator[dict]:
+    """The entries as one row for each bucket, in unchanged order."""
+    order = np.argsort(bucket, kind="stable")
+    bucket, hashes, ids = bucket[order], hashes[order], ids[order]
+    cuts = [0, *(np.flatnonzero(np.diff(bucket)) + 1).tolist(), len(bucket)]
+    for a, b in zip(cuts[:-1], cuts[1:]):
+        if a < b:
+            yield {"bucket": int(bucket[a]), "known": known, "hashes": hashes[a:b].tobytes(), "ids": ids[a:b].tobytes()}
+
+
+def _rows(parts: Iterator[dict]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pylist(list(parts), _schema(_DEALT))
 
 
 def _deal(find: Callable, length: int, buckets: int, rounds: int, turn: int, later: bool):
@@ -121,17 +161,13 @@ def _deal(find: Callable, length: int, buckets: int, rounds: int, turn: int, lat
     def entries(held: list[np.ndarray], owners: list[int]) -> pa.RecordBatch:
         hashes = np.concatenate([np.zeros(0, np.uint64), *held])
         ids = np.repeat(np.array(owners, np.int64), [len(h) for h in held])
-        known, first = _repeated(hashes, ids, later)
-        rows = []
-        for is_known, picked in ((True, np.sort(known)), (False, np.sort(first))):
-            bucket = (hashes[picked] >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
-            order = np.argsort(bucket, kind="stable")
-            picked, bucket = picked[order], bucket[order]
-            cuts = np.flatnonzero(np.diff(bucket)) + 1
-            for at in np.split(np.arange(len(picked)), cuts) if len(picked) else []:
-                own = picked[at]
-                rows.append((int(bucket[at[0]]), is_known, hashes[own].tobytes(), ids[own].tobytes()))
-        return pa.RecordBatch.from_pylist([dict(zip(("bucket", "known", "hashes", "ids"), r)) for r in rows], _schema(_DEALT))
+        known, first, lowest = _repeated(hashes, ids, later)
+        known = np.sort(known)
+        told, asked = (hashes[known], ids[known], True), (first, lowest, False)
+        return _rows(
+            part for h, i, is_known in (told, asked)
+            for part in _parts((h >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32), is_known, h, i)
+        )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, owners, size = [], [], 0
@@ -139,7 +175,7 @@ def _deal(find: Callable, length: int, buckets: int, rounds: int, turn: int, lat
             texts = batch.column(1).cast(pa.binary())
             for doc_id, text, marks in zip(batch.column(0).to_pylist(), texts, batch.column(2).to_pylist()):
                 for hashes in find(text.as_py(), marks, length):
-                    own = hashes[hashes % np.uint64(rounds) == turn]
+                    own = hashes[hashes % np.uint64(rounds) == turn] if rounds > 1 else hashes
                     held.append(own)
                     owners.append(doc_id)
                     size += len(own)
@@ -180,17 +216,11 @@ def _sort_buckets(buckets: int, later: bool):
     """What each bucket shows to be repeated, dealt by document."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, known, hashes, ids in _groups(batches):
-            told = np.flatnonzero(known)
             asked = np.flatnonzero(~known)
-            repeated, first = _repeated(hashes[asked], ids[asked], later)
-            found = np.concatenate([told, asked[repeated]])
+            found = np.concatenate([np.flatnonzero(known), asked[_repeated(hashes[asked], ids[asked], later)[0]]])
+            found = found[np.argsort(ids[found], kind="stable")]
             owner = mix(ids[found].view(np.uint64)) % np.uint64(buckets)
-            order = np.lexsort((ids[found], owner))
-            found, owner = found[order], owner[order]
-            cuts = np.flatnonzero(np.diff(owner)) + 1
-            parts = np.split(np.arange(len(found)), cuts) if len(found) else []
-            rows = [{"bucket": int(owner[p[0]]), "known": True, "hashes": hashes[found[p]].tobytes(), "ids": ids[found[p]].tobytes()} for p in parts]
-            yield pa.RecordBatch.from_pylist(rows, _schema(_DEALT))
+            yield _rows(_parts(owner, True, hashes[found], ids[found]))
 
     return run
 
@@ -223,10 +253,9 @@ def _marks(texts: DataFrame, find: Callable, length: int, entries: float, rounds
 
 def _covered(text: bytes, marks: list[bytes], length: int) -> list[tuple[int, int]]:
     """The runs of bytes that lie in marked passages."""
-    wanted = np.concatenate([np.frombuffer(m, np.uint64) for m in marks])
-    edges = np.zeros(len(text) + 1, np.int64)
-    for start, raw in _pieces(text, length):
-        at = start + np.flatnonzero(np.isin(string_hashes(raw, np.arange(max(0, len(raw) - length + 1)), length), wanted))
+    wanted, edges = _joined(marks), np.zeros(len(text) + 1, np.int64)
+    for start, strings in _pieces(text, length):
+        at = np.flatnonzero(_among(strings.hashes(np.arange(max(0, strings.size - length + 1)), length), wanted)) + start
         edges[at] += 1
         edges[at + length] -= 1
     inside = np.concatenate([[False], np.cumsum(edges[:-1]) > 0, [False]])

@@ -57,7 +57,7 @@ def test_passages_equal_those_of_all_strings(documents, odd_texts, monkeypatch,
 def test_pieces_of_a_long_text_hold_every_passage(monkeypatch):
     draw = random.Random(10)
     text = bytes(draw.choice(b"abcdef") for _ in range(5000))
-    marks = [repeated_passages.string_hashes(np.frombuffer(text, np.uint8), np.array(at), 50).tobytes() for at in ([10, 990, 2040], [4950])]
+    marks = [repeated_passages.Strings(np.frombuffer(text, np.uint8)).hashes(np.array(at), 50).tobytes() for at in ([10, 990, 2040], [4950])]
     whole = repeated_passages._covered(text, marks, 50)
     assert whole == [[10, 60], [990, 1040], [2040, 2090], [4950, 5000]]
     monkeypatch.setattr(repeated_passages, "PIECE", 64)
