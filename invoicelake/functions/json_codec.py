@@ -20,6 +20,13 @@ from invoicelake.functions import errors, validation
 # an optional exponent, surrounded by optional white space.
 DECIMAL_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
+# A quantity given as a JSON number.
+LONG_QUANTITY = r'"quantity"\s*:\s*(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\s*[,}])'
+
+# A 32-bit number has at most this many digits; exponents beyond the other limit are all alike.
+_INT_PLACES = 10
+_FAR = 1_000_000_000
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": schemas.CORRUPT_COLUMN} | _STRICT
 _WRITE_NULLS = {"ignoreNullFields": "false"}
@@ -35,8 +42,30 @@ def price_value(text: Column) -> Column:
 
 
 def quantity_value(text: Column) -> Column:
-    """Quantity text truncated toward zero to a 32-bit int; null when absent, not a number or out of range."""
-    return F.when(_numeric(text), text.try_cast("decimal(38,18)").try_cast("int"))
+    """Quantity text truncated toward zero to a 32-bit int; null when absent, not a number or out of range.
+
+    The digits before the decimal point are read as text, wherever an exponent
+    puts that point, so no fraction is too long to be cut off.
+    """
+    whole = F.regexp_extract(text, r"^\s*[+-]?([0-9]*)", 1)
+    digits = F.concat(whole, F.regexp_extract(text, r"\.([0-9]*)", 1))
+    exponent = F.regexp_extract(text, r"[eE]([+-]?[0-9]+)", 1)
+    beyond = F.when(exponent == "", 0).when(exponent.startswith("-"), -_FAR).otherwise(_FAR)
+    shift = F.greatest(F.least(F.coalesce(exponent.try_cast("long"), beyond), F.lit(_FAR)), F.lit(-_FAR))
+    leading = F.regexp_replace(digits, "^0+", "")
+    # How many digits of a number that starts with another one than 0 stand before the point.
+    places = F.length(whole) + shift - F.length(digits) + F.length(leading)
+    size = F.rpad(F.substr(leading, F.lit(1), places.cast("int")), places.cast("int"), "0").cast("long")
+    value = (
+        F.when((leading == "") | (places <= 0), F.lit(0).cast("long"))
+        .when(places <= _INT_PLACES, F.when(F.ltrim(text).startswith("-"), -size).otherwise(size))
+    )
+    return F.when(_numeric(text), value.try_cast("int"))
+
+
+def _quoted_quantities(body: Column) -> Column:
+    """The text with long quantities as strings, since ``from_json`` reads bare numbers as doubles and rounds them."""
+    return F.when(body.rlike("[0-9.]{17}"), F.regexp_replace(body, LONG_QUANTITY, '"quantity":"$1"')).otherwise(body)
 
 
 def _bad_number(items: Column) -> Column:
@@ -70,7 +99,7 @@ def parse_invoices(raw: DataFrame, body_col: str = "body") -> DataFrame:
     other columns of ``raw`` are kept.
     """
     body = F.col(body_col)
-    doc = F.from_json(body, schemas.RAW_ITEMS_DDL, _JSON_OPTIONS)
+    doc = F.from_json(_quoted_quantities(body), schemas.RAW_ITEMS_DDL, _JSON_OPTIONS)
     staged = raw.withColumn("_doc", doc).withColumn("_fields", _single_object(body))
     d = F.col("_doc")
     raw_items = d["items"]

@@ -47,6 +47,14 @@ CASES = [
     ('{"items":{"a":1}}', "malformed_json", None),
     ('{"items":[]} x', "malformed_json", None),
     ('\t{"items":[]}\r', None, []),
+    *((f'{{"items":[{{"productJSON":{{"name":"a","price":1}},"quantity":{text}}}]}}', None, [("a", 1.0, whole)]) for text, whole in [
+        ("2.9999999999999999999", 2), ('"2.9999999999999999999"', 2), ("-2147483648.9999999999999999999", -2147483648),
+        ('"2147483647.9999999999999999999"', 2147483647), ('"29999999999999999999999e-22"', 2), ('"0.00000000000000000000000000012e30"', 120),
+        ('"-.5"', 0), ('"5."', 5), ('"0e99999999999999999999"', 0), ('"7e-99999999999999999999"', 0), ('"00012"', 12), ("1e3", 1000), ('" +1.5E+1 "', 15),
+    ]),
+    *((f'{{"items":[{{"productJSON":{{"name":"a","price":1}},"quantity":{text}}}]}}', "bad_number", None) for text in [
+        '"2147483648"', '"-2147483649.0"', '"1e10"', '"1e99999999999999999999"', '"99999999999999999999999999999999999999999999"', '"e5"', '"."',
+    ]),
 ]
 
 
