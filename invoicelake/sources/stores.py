@@ -6,7 +6,9 @@
 * ``quarantine`` -- rejected invoices with their error code.
 
 A run writes its rows under a new attempt, one folder per log, and then lists
-the batches it covered in ``commits``.  Readers take each writer's newest
+the batches it covered in ``commits``.  Line items and rejects lie in a folder
+per batch inside it, ``attempt=.../batch_id=...``, so that a batch can be read,
+checked or taken away without touching others.  Readers take each writer's newest
 committed attempt of a batch, so
 
 * writing a batch again replaces it, also when it has no rows left;
@@ -30,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from invoicelake.operators.aggregates import quantity_by_product
-from invoicelake.session import task_count, work_root
+from invoicelake.session import work_root
 
 PRODUCTS, ITEMS, REJECTS = "product_log", "invoiceitem_log", "quarantine"
 LOG_COLUMNS = {
@@ -38,6 +40,8 @@ LOG_COLUMNS = {
     ITEMS: "id STRING, invoice_seq BIGINT, pos INT, productname STRING, quantity INT",
     REJECTS: "invoice_seq BIGINT, error STRING, body STRING",
 }
+# Logs with a folder per batch.  The product log is small and always read whole.
+BY_BATCH = (ITEMS, REJECTS)
 COMMITS = "commits"
 COMMIT_COLUMNS = "store STRING, writer STRING, batch_id BIGINT, number BIGINT, copy INT"
 
@@ -47,13 +51,15 @@ def new_attempt() -> str:
     return f"run-{uuid.uuid4().hex}"
 
 
-def clustered_by_batch(df: DataFrame, *tiebreak: str, partition_col: str = "batch_id") -> DataFrame:
-    """Range-partition rows on (batch, tiebreak) before they are rewritten.
+def write_log(log: str, rows: DataFrame, path: str, *tiebreak: str) -> None:
+    """Write rows of ``log`` to a new folder, and to one per batch inside it where the log has those.
 
-    Each task then writes a contiguous run of batches, and a batch holding a
-    large share of all rows is split over several tasks by the tie-break columns.
+    Rows are range-partitioned on (batch, tiebreak) before, so each task writes
+    a contiguous run of batches with one file each, and a batch holding a large
+    share of all rows is split over several tasks.
     """
-    return df.repartitionByRange(task_count(df.sparkSession), partition_col, *tiebreak)
+    rows = rows.repartitionByRange("batch_id", *tiebreak)
+    (rows.write.partitionBy("batch_id") if log in BY_BATCH else rows.write).parquet(path)
 
 
 class InvoiceStores:
@@ -70,12 +76,15 @@ class InvoiceStores:
         s.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.location}'")
         # An empty file in each log lets the views find its columns.
         for log, columns in LOG_COLUMNS.items():
+            folder = f"{self.location}/{log}/attempt=none"
             empty = s.createDataFrame([], f"{columns}, writer STRING, batch_id BIGINT")
-            empty.write.mode("ignore").parquet(f"{self.location}/{log}/attempt=none")
+            if log in BY_BATCH:
+                empty, folder = empty.drop("batch_id"), f"{folder}/batch_id=0"
+            empty.write.mode("ignore").parquet(folder)
         s.createDataFrame([], COMMIT_COLUMNS).write.mode("ignore").parquet(f"{self.location}/{COMMITS}/attempt=none")
         s.sql(
             f"CREATE VIEW IF NOT EXISTS {self.database}.invoiceitem AS "
-            f"SELECT id, productname, quantity, batch_id, writer, invoice_seq, pos FROM {self._current_sql(ITEMS)}"
+            f"SELECT id, productname, quantity, CAST(batch_id AS BIGINT) AS batch_id, writer, invoice_seq, pos FROM {self._current_sql(ITEMS)}"
         )
         s.sql(
             f"CREATE VIEW IF NOT EXISTS {self.database}.product AS "
@@ -102,9 +111,8 @@ class InvoiceStores:
     def write(self, log: str, rows: DataFrame, writer: str, attempt: str) -> None:
         """Append ``rows`` (the log's columns and ``batch_id``) under ``attempt``, unseen until it is committed."""
         columns = [c.split()[0] for c in LOG_COLUMNS[log].split(", ")]
-        rows.select(*columns, F.lit(writer).alias("writer"), "batch_id").write.parquet(
-            f"{self.location}/{log}/attempt={attempt}"
-        )
+        rows = rows.select(*columns, F.lit(writer).alias("writer"), "batch_id")
+        write_log(log, rows, f"{self.location}/{log}/attempt={attempt}", "invoice_seq")
 
     def commit(self, logs: list[str], batches: DataFrame, writer: str, attempt: str) -> None:
         """Make ``attempt`` the current one of ``batches`` (each ``batch_id`` once) in ``logs``, all at once."""
@@ -120,7 +128,7 @@ class InvoiceStores:
         rows.repartition(1).write.parquet(f"{self.location}/{COMMITS}/attempt={attempt}")
 
     def compact(self) -> None:
-        """Rewrite each log's current rows as one attempt with few, larger files in batch order.
+        """Rewrite each log's current rows as one attempt with one file per batch, or few for all where a log has no folders per batch.
 
         The copy takes the number of the attempt that it copies, so a batch
         written again in the meantime stays ahead of it.
@@ -134,7 +142,7 @@ class InvoiceStores:
             same_batch = F.col("l.batch_id").eqNullSafe(F.col("c.batch_id"))
             same_attempt = (F.col("l.attempt") == F.col("c.attempt")) & (F.col("l.writer") == F.col("c.writer"))
             rows = log_rows.join(c, same_attempt & same_batch, "left_semi").drop("attempt")
-            clustered_by_batch(rows, "writer", "invoice_seq").write.parquet(f"{self.location}/{log}/attempt={attempt}")
+            write_log(log, rows, f"{self.location}/{log}/attempt={attempt}", "writer", "invoice_seq")
             self._write_commits(attempt, current.select(
                 "store", "writer", "batch_id", "number", (F.col("copy") + 1).alias("copy")
             ))
@@ -176,7 +184,8 @@ class InvoiceStores:
 
     def rejects(self) -> DataFrame:
         """Current quarantine: ``invoice_seq, error, body, writer, batch_id``."""
-        return self.spark.sql(f"SELECT * FROM {self._current_sql(REJECTS)}").drop("attempt")
+        rows = self.spark.sql(f"SELECT * FROM {self._current_sql(REJECTS)}").drop("attempt")
+        return rows.withColumn("batch_id", F.col("batch_id").cast("long"))
 
     def max_batch_id(self) -> int | None:
         """The largest batch id committed by any writer, or None when there is none."""

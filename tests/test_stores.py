@@ -5,9 +5,7 @@ from pyspark.sql import functions as F
 
 from invoicelake.jobs import new_stores
 from invoicelake.plans.ingest import ingest_raw, record_typed
-from invoicelake.sources.compaction import compact_table, create_versioned_table
-from invoicelake.session import new_namespace_name, new_run_dir
-from invoicelake.sources.stores import ITEMS
+from invoicelake.sources.stores import ITEMS, REJECTS
 from tests.helpers import invoice
 
 INVOICE_COLUMNS = (
@@ -109,23 +107,19 @@ def test_typed_record_splits_give_same_state(spark, small_dir):
     assert whole.items().count() <= total.count()
 
 
-def test_compaction_keeps_rows(spark):
-    run = new_run_dir(spark, "compact-test")
-    database = new_namespace_name("compact_test")
-    spark.sql(f"CREATE DATABASE {database} LOCATION '{run}'")
-    physical = create_versioned_table(spark, database, "items", "id STRING, q INT, batch_id BIGINT", "batch_id", run)
-    rows = spark.range(0, 400).select(
-        F.col("id").cast("string").alias("id"), (F.col("id") % 7).cast("int").alias("q"), (F.col("id") % 5).alias("batch_id")
-    )
-    rows.repartition(16).write.insertInto(physical)
-    before = sorted(tuple(r) for r in spark.table(f"{database}.items").collect())
-    files_before = len(spark.table(f"{database}.items").inputFiles())
-    compact_table(spark, database, "items", "batch_id", run, ("id",))
-    after_once = sorted(tuple(r) for r in spark.table(f"{database}.items").collect())
-    compact_table(spark, database, "items", "batch_id", run, ("id",))
-    after_twice = sorted(tuple(r) for r in spark.table(f"{database}.items").collect())
-    assert before == after_once == after_twice
-    assert len(spark.table(f"{database}.items").inputFiles()) < files_before
+def test_compaction_leaves_one_file_per_batch(spark):
+    stores = new_stores(spark, "small_files")
+    for writer in ("north", "south", "west"):
+        invoices = [(seq, seq % 5, invoice((f"p{seq % 7}", 1.0, seq))) for seq in range(40)]
+        ingest_raw(stores, spark.createDataFrame(invoices, "invoice_seq long, batch_id long, body string").repartition(4), writer=writer)
+    before = sorted(tuple(r) for r in stores.items().collect())
+    assert len(before) == 120 and len(stores.items().inputFiles()) >= 15
+    for _ in range(2):
+        stores.compact()
+        assert sorted(tuple(r) for r in stores.items().collect()) == before
+        newest = stores._current_commits(ITEMS).select("attempt").distinct().collect()
+        assert len(newest) == 1
+        assert sorted(n for b, n in folders(spark, stores, ITEMS, newest[0].attempt)) == [1] * 5
 
 
 def test_replay_hides_older_attempts_without_deleting_them(spark):
@@ -229,3 +223,29 @@ def test_replay_that_leaves_a_batch_empty_replaces_it(spark):
     assert [(r.batch_id, r.error) for r in stores.rejects().collect()] == [(2, "malformed_json")]
     counts = dict((r.table_name, r.row_count) for r in stores.row_counts().collect())
     assert counts == {"product": 1, "invoiceitem": 1}
+
+
+def folders(spark, stores, log, attempt=None):
+    """``batch_id`` of every folder with rows, in the order written, and its number of files."""
+    files = spark.read.parquet(f"{stores.location}/{log}").select("attempt", "batch_id", F.input_file_name().alias("file"))
+    files = files if attempt is None else files.where(F.col("attempt") == attempt)
+    found = files.groupBy("attempt", "batch_id").agg(F.countDistinct("file").alias("files"), F.min("file").alias("file")).collect()
+    for r in found:
+        assert f"/attempt={r.attempt}/batch_id={r.batch_id}/" in r.file
+    return sorted((r.batch_id, r.files) for r in found)
+
+
+def test_line_items_and_rejects_lie_in_batch_folders(spark):
+    stores = new_stores(spark, "folders")
+    bodies = [(seq, batch, body) for batch in (3, 4, 9) for seq, body in enumerate([invoice(("a", 1.0, batch), ("b", 2.0, 1)), invoice(("a", 1.0, 1))])]
+    # A made-up broken body; only batches 4 and 9 have rejects.
+    bodies += [(7, 4, "{broken"), (7, 9, "{broken"), (8, 9, "")]
+    ingest_raw(stores, spark.createDataFrame(bodies, "invoice_seq long, batch_id long, body string").repartition(5))
+    assert folders(spark, stores, ITEMS) == [(3, 1), (4, 1), (9, 1)]
+    assert folders(spark, stores, REJECTS) == [(4, 1), (9, 1)]
+    before = {r.batch_id: r.n for r in stores.items().groupBy("batch_id").agg(F.sum("quantity").alias("n")).collect()}
+    ingest_raw(stores, raw(spark, 4, invoice(("a", 1.0, 50))))
+    assert folders(spark, stores, ITEMS) == [(3, 1), (4, 1), (4, 1), (9, 1)]
+    after = {r.batch_id: r.n for r in stores.items().groupBy("batch_id").agg(F.sum("quantity").alias("n")).collect()}
+    assert after == before | {4: 50}
+    assert [r.batch_id for r in stores.rejects().collect()] == [9, 9]
