@@ -60,7 +60,8 @@ def quantity_value(text: Column) -> Column:
         F.when((leading == "") | (places <= 0), F.lit(0).cast("long"))
         .when(places <= _INT_PLACES, F.when(F.ltrim(text).startswith("-"), -size).otherwise(size))
     )
-    return F.when(_numeric(text), value.try_cast("int"))
+    # Whole numbers, nearly all quantities, need none of the above.
+    return F.when(_numeric(text), F.coalesce(text.try_cast("int"), value.try_cast("int")))
 
 
 def _quoted_quantities(body: Column) -> Column:

@@ -32,7 +32,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from invoicelake.operators.aggregates import quantity_by_product
-from invoicelake.session import work_root
+from invoicelake.operators.joins import join_small
+from invoicelake.session import task_count, work_root
 
 PRODUCTS, ITEMS, REJECTS = "product_log", "invoiceitem_log", "quarantine"
 LOG_COLUMNS = {
@@ -42,6 +43,7 @@ LOG_COLUMNS = {
 }
 # Logs with a folder per batch.  The product log is small and always read whole.
 BY_BATCH = (ITEMS, REJECTS)
+FILE_ROWS = 5_000_000
 COMMITS = "commits"
 COMMIT_COLUMNS = "store STRING, writer STRING, batch_id BIGINT, number BIGINT, copy INT"
 
@@ -51,15 +53,25 @@ def new_attempt() -> str:
     return f"run-{uuid.uuid4().hex}"
 
 
-def write_log(log: str, rows: DataFrame, path: str, *tiebreak: str) -> None:
+def write_log(log: str, rows: DataFrame, path: str) -> None:
     """Write rows of ``log`` to a new folder, and to one per batch inside it where the log has those.
 
-    Rows are range-partitioned on (batch, tiebreak) before, so each task writes
-    a contiguous run of batches with one file each, and a batch holding a large
-    share of all rows is split over several tasks.
+    A batch goes to one task and one file, a very large one to a file for every ``FILE_ROWS`` rows.
     """
-    rows = rows.repartitionByRange("batch_id", *tiebreak)
-    (rows.write.partitionBy("batch_id") if log in BY_BATCH else rows.write).parquet(path)
+    if log not in BY_BATCH:
+        rows.write.parquet(path)
+        return
+    keys = [F.col("batch_id")]
+    large = rows.groupBy("batch_id").count().where(F.col("count") > FILE_ROWS)
+    if not large.isEmpty():
+        parts = large.select("batch_id", F.ceil(F.col("count") / FILE_ROWS).alias("parts"))
+        rows = join_small(rows, parts, "batch_id", "left")
+        rows = rows.withColumn("parts", F.pmod(F.xxhash64(*"invoice_seq", *(["id"] if log == ITEMS else [])), F.coalesce("parts", F.lit(1))))
+        keys.append(F.col("parts"))
+    # Nothing reads these folders before their commit, so files may take their final place as tasks end.
+    rows.repartition(task_count(rows.sparkSession), *keys).drop("parts").write.partitionBy("batch_id").option(
+        "mapreduce.fileoutputcommitter.algorithm.version", "2"
+    ).parquet(path)
 
 
 class InvoiceStores:
@@ -112,7 +124,7 @@ class InvoiceStores:
         """Append ``rows`` (the log's columns and ``batch_id``) under ``attempt``, unseen until it is committed."""
         columns = [c.split()[0] for c in LOG_COLUMNS[log].split(", ")]
         rows = rows.select(*columns, F.lit(writer).alias("writer"), "batch_id")
-        write_log(log, rows, f"{self.location}/{log}/attempt={attempt}", "invoice_seq")
+        write_log(log, rows, f"{self.location}/{log}/attempt={attempt}")
 
     def commit(self, logs: list[str], batches: DataFrame, writer: str, attempt: str) -> None:
         """Make ``attempt`` the current one of ``batches`` (each ``batch_id`` once) in ``logs``, all at once."""
@@ -142,7 +154,7 @@ class InvoiceStores:
             same_batch = F.col("l.batch_id").eqNullSafe(F.col("c.batch_id"))
             same_attempt = (F.col("l.attempt") == F.col("c.attempt")) & (F.col("l.writer") == F.col("c.writer"))
             rows = log_rows.join(c, same_attempt & same_batch, "left_semi").drop("attempt")
-            write_log(log, rows, f"{self.location}/{log}/attempt={attempt}", "writer", "invoice_seq")
+            write_log(log, rows, f"{self.location}/{log}/attempt={attempt}")
             self._write_commits(attempt, current.select(
                 "store", "writer", "batch_id", "number", (F.col("copy") + 1).alias("copy")
             ))
