@@ -1,7 +1,7 @@
 """Runnable jobs: each takes a session and the folder holding the input tables.
 
 A folder holds ``invoice_body``, ``invoice_doc``, ``invoice_item``,
-``product_write`` and ``catalogue`` as ``<name>.parquet``.  Every job returns a
+``product_write``, ``catalogue`` and ``shop_order`` as ``<name>.parquet``.  Every job returns a
 lazy DataFrame; nothing is collected.  Jobs that write stores or checkpoints
 write them under a fresh folder of the session's ``spark.checkpoint.dir``.
 """
@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from invoicelake.functions.json_codec import invoice_json, parse_invoices, product_json
 from invoicelake.operators import aggregates, baskets as basket_ops, catalogue as cat_ops
-from invoicelake.operators import graph, lines as line_ops, models, prices, quality, ranking, sketches
+from invoicelake.operators import graph, lines as line_ops, models, periods, prices, quality, ranking, sketches
 from invoicelake.plans import most_bought as mb
 from invoicelake.plans.ingest import ingest_raw, record_typed
-from invoicelake.session import new_namespace_name, new_run_dir, task_count
+from invoicelake.session import new_namespace_name, new_run_dir, task_count, work_root
 from invoicelake.sources import tables
 from invoicelake.sources.stores import InvoiceStores
 from invoicelake.streaming import ingest as stream_ingest
@@ -302,6 +302,22 @@ def top_copurchase_partners(spark: SparkSession, d: str) -> DataFrame:
     return basket_ops.top_copurchase_partners(_baskets(spark, d), 5)
 
 
+def bought_next(spark: SparkSession, d: str) -> DataFrame:
+    """Goods that shops enter right after another more often than chance has it."""
+    work_root(spark)
+    return basket_ops.bought_next(line_ops.accepted_invoices(tables.read_table(spark, d, "shop_order")))
+
+
+def misspelt_names(spark: SparkSession, d: str) -> DataFrame:
+    """Catalogue names that bought names outside the catalogue probably stand for."""
+    return cat_ops.misspelt_names(_items(spark, d), tables.catalogue(spark, d))
+
+
+def most_bought_by_period(spark: SparkSession, d: str) -> DataFrame:
+    """The most-bought product between any two days, with its catalogue price."""
+    return periods.most_bought_by_period(_items(spark, d), tables.catalogue(spark, d))
+
+
 def product_communities(spark: SparkSession, d: str) -> DataFrame:
     return graph.product_communities(_baskets(spark, d), 5)
 

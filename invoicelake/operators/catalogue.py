@@ -25,6 +25,48 @@ def lookup_product(catalogue: DataFrame, name: str) -> DataFrame:
     return catalogue.where(F.col("productname") == F.lit(name)).select("productname", "price")
 
 
+# Names that differ by more edits than this aren't taken for misspellings of one another.
+MAX_EDITS = 2
+
+
+def misspelt_names(items: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Catalogue names within two edits of bought names that the catalogue lacks: ``productname, suggestion, edits, lines``.
+
+    An edit inserts, deletes or replaces one character (code point).  Two edits
+    can't touch all of three parts of a catalogue name, so every close pair has
+    one part in common, moved by two places at most.  Only names that share such
+    a part are compared.
+    """
+    parts = MAX_EDITS + 1
+    bought = items.where("productname is not null").groupBy("productname").agg(F.count(F.lit(1)).alias("lines"))
+    unknown = bought.join(catalogue.select("productname"), "productname", "left_anti")
+
+    def start(size, part):
+        return F.floor(size * part / parts).cast("int")
+
+    def pieces(name: str, sizes: F.Column, moves: range) -> F.Column:
+        """``size, part, piece`` of a name as if it had each of ``sizes``, with its parts moved by each of ``moves``."""
+        def of(size):
+            at = [(part, start(size, part), start(size, part + 1), move) for part in range(parts) for move in moves]
+            return F.array(*[
+                F.struct(size.alias("size"), F.lit(part).alias("part"),
+                         F.when(a + move >= 0, F.substring(F.col(name), a + move + 1, b - a)).alias("piece"))
+                for part, a, b, move in at
+            ])
+
+        return F.explode(F.array_distinct(F.flatten(F.transform(sizes, of)))).alias("key")
+
+    length = F.length("productname")
+    near = F.sequence(F.greatest(length - MAX_EDITS, F.lit(0)), length + MAX_EDITS)
+    asked = unknown.select("productname", "lines", pieces("productname", near, range(-MAX_EDITS, MAX_EDITS + 1)))
+    listed = catalogue.select(F.col("productname").alias("suggestion")).withColumn("size", F.length("suggestion"))
+    listed = listed.select("suggestion", pieces("suggestion", F.array("size"), range(1)))
+    edits = F.levenshtein("productname", "suggestion", MAX_EDITS)
+    return (
+        asked.join(listed, "key").select("productname", "suggestion", edits.alias("edits"), "lines").where("edits > 0").distinct()
+    )
+
+
 def bought_names(items: DataFrame) -> DataFrame:
     """Distinct non-null names of line items (partial aggregation before the shuffle)."""
     return items.where(F.col("productname").isNotNull()).select("productname").distinct()

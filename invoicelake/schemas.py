@@ -64,6 +64,7 @@ CATALOGUE = T.StructType(
 TABLES = {
     "invoice_body": INVOICE_BODY,
     "invoice_doc": INVOICE_DOC,
+    "shop_order": INVOICE_DOC,
     "invoice_item": INVOICE_ITEM,
     "product_write": PRODUCT_WRITE,
     "catalogue": CATALOGUE,
