@@ -450,6 +450,15 @@ def stream_typed_ingest(spark: SparkSession, d: str) -> DataFrame:
     return stores.state()
 
 
+def stream_ingest_once(spark: SparkSession, d: str) -> DataFrame:
+    """Stream all text invoices into new stores, each repeated one once; the stored per-product state."""
+    stores = new_stores(spark, "stream-once")
+    checkpoint = f"{stores.location}/_checkpoint"
+    _run_twice(lambda: stream_ingest.start_once_stream(
+        spark, tables.stream_table(spark, d, "invoice_body"), stores, checkpoint))
+    return stores.state()
+
+
 def stream_hourly_quantity(spark: SparkSession, d: str) -> DataFrame:
     run = new_run_dir(spark, "stream-hourly")
     _run_twice(lambda: stream_state.start_hourly_quantity(

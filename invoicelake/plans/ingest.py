@@ -196,3 +196,17 @@ RESUMED_MOST_BOUGHT_SQL = PARSED_BODIES_CTE + """
 SELECT run, productname, total_quantity, price FROM last JOIN tot USING (run, productname)
 QUALIFY row_number() OVER (PARTITION BY run ORDER BY total_quantity DESC, productname) = 1
 """
+
+# The stored state when an invoice repeated within a day is recorded once.
+INGESTED_ONCE_STATE_SQL = PARSED_BODIES_CTE + """
+, fresh AS (
+  SELECT a.invoice_seq FROM invoice_body a WHERE NOT EXISTS (
+    SELECT 1 FROM invoice_body b WHERE b.body = a.body AND (b.batch_id, b.invoice_seq) < (a.batch_id, a.invoice_seq)
+      AND abs(epoch_us(b.received_at) - epoch_us(a.received_at)) <= 86400000000)
+), once AS (
+  SELECT * FROM accepted_lines WHERE invoice_seq IN (SELECT invoice_seq FROM fresh)
+)
+SELECT productname, arg_max(price, (batch_id, invoice_seq, pos)) AS price,
+       CAST(sum(quantity) AS BIGINT) AS total_quantity, count(*) AS lines
+FROM once GROUP BY productname
+"""

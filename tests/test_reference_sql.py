@@ -26,6 +26,7 @@ CASES = [
     (jobs.name_variant_groups, catalogue.NAME_VARIANT_GROUPS_SQL),
     (jobs.merge_name_variants, catalogue.MERGE_NAME_VARIANTS_SQL),
     (jobs.bought_next, baskets.BOUGHT_NEXT_SQL),
+    (jobs.stream_ingest_once, ingest.INGESTED_ONCE_STATE_SQL),
     (jobs.latest_prices, prices.LATEST_PRICES_SQL),
     (jobs.price_as_of_batch, prices.PRICE_AS_OF_BATCH_SQL),
     (jobs.price_history, prices.PRICE_HISTORY_SQL),

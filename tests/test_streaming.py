@@ -1,5 +1,6 @@
 """Streams end in the same state as batch runs, across stops and restarts."""
 
+import datetime
 import os
 
 from pyspark.sql import functions as F
@@ -139,3 +140,26 @@ def test_tables_stream_from_a_file_or_a_folder(spark, small_dir):
         for _ in range(2):
             start().awaitTermination()
         assert sorted(tuple(r) for r in stream_state.read_product_totals(spark, f"{run}/totals{i}").collect()) == expected
+
+
+def test_repeats_within_a_day_are_recorded_once_in_any_split(spark):
+    start = datetime.datetime(2026, 2, 1, 12, tzinfo=datetime.timezone.utc)
+    # Hours after the start at which the same (made-up) text was received, in the order of arrival.
+    hours = [0, 24, 49, 73, -24, 97.5, 120, 200]
+    rows = [(seq, seq // 2, start + datetime.timedelta(hours=h), invoice(("a", 1.0, 1))) for seq, h in enumerate(hours)] + [(9, 4, start, invoice(("b", 1.0, 1)))]
+    expected = []
+    for i, (_, _, at, body) in enumerate(rows):
+        expected.append(any(b == body and abs(t - at) <= datetime.timedelta(days=1) for _, _, t, b in rows[:i]))
+    assert True in expected and False in expected
+    schema = "invoice_seq long, batch_id long, received_at timestamp, body string"
+    for cuts in ([9], [2, 5, 9]):
+        stores = new_stores(spark, "once")
+        folder = f"{stores.location}/_delivered"
+        at = 0
+        for cut in cuts:
+            spark.createDataFrame(rows[at:cut], schema).coalesce(1).write.mode("append").parquet(folder)
+            stream = spark.readStream.schema(schema).parquet(folder)
+            stream_ingest.start_once_stream(spark, stream, stores, f"{stores.location}/_checkpoint").awaitTermination()
+            at = cut
+        kept = sorted(r.invoice_seq for r in stores.items().collect())
+        assert kept == [row[0] for row, repeated in zip(rows, expected) if not repeated]
