@@ -1,14 +1,19 @@
 """Secrets in texts: known forms, and other strings that a battery of tests finds random.
 
 Keys and passwords of unknown form are long strings that look random for their
-encoding (hexadecimal, base 32 or base 64).  A string must pass three tests of
-randomness: a chi-squared test that it uses its alphabet evenly, a runs test on
-changes between kinds of characters, and a test of serial correlation.
-
-Passing is no evidence while a string is short, so each also gets the
-probability that an ordinary word or name of its length would change so often
-between kinds of characters.  The strings of one text are then accepted by the
-Benjamini-Hochberg rule, which holds the expected share of false findings.
+encoding (hexadecimal, base 32, letters of one case with or without digits, or base
+64).  Two probabilities decide on each:
+
+- how likely an ordinary word, name or number is to look so much like a random
+  string.  It comes from the letters, their order and the changes between kinds of
+  characters, and falls with every further character.
+- how likely a random string is to look so uneven.  It comes from a chi-squared test
+  that the alphabet is used evenly, a runs test on changes between kinds of
+  characters, and a test of serial correlation.
+
+The first divided by the second is the string's chance of being a false finding.  The
+strings of one text are accepted by the Benjamini-Hochberg rule on these chances,
+which holds the expected share of false findings.
 """
 
 from __future__ import annotations
@@ -27,10 +32,20 @@ KINDS = ("assign", "access", "hex", "random")
 MASK = "[secret]"
 # The share of wrong findings to expect among the random strings accepted in a text.
 FALSE_DISCOVERY_RATE = 0.001
-# A string fails a test of randomness below this probability.
-REJECT = 0.001
-# How often an ordinary identifier changes between letter cases and digits, per character.
-ORDINARY_CHANGES = 0.15
+
+# Letters per thousand in European languages, from a to z.
+LETTERS = dict(zip("abcdefghijklmnopqrstuvwxyz", (
+    85, 15, 32, 40, 140, 15, 18, 30, 75, 4, 10, 48, 27, 75, 62, 24, 5, 68, 68, 68, 40, 12, 12, 3, 8, 6)))
+VOWELS = "aeiouy"
+# How often a vowel follows a vowel, one consonant, and several consonants.
+VOWEL_AFTER = (0.2, 0.55, 0.75)
+# How often a lower-case letter, capital, digit and other sign follow each of these kinds in names.
+FOLLOWS = (
+    (0.90, 0.04, 0.02, 0.04),
+    (0.45, 0.49, 0.02, 0.04),
+    (0.04, 0.04, 0.84, 0.08),
+    (0.50, 0.20, 0.20, 0.10),
+)
 
 _ASSIGN = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE
@@ -41,63 +56,96 @@ _CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{20,}+")
 
 _ALPHABETS = (
     (re.compile(r"[0-9a-f]+|[0-9A-F]+"), 16),
+    (re.compile(r"[a-z]+|[A-Z]+"), 26),
     (re.compile(r"[A-Z2-7]+|[a-z2-7]+"), 32),
+    (re.compile(r"[a-z0-9]+|[A-Z0-9]+"), 36),
     (re.compile(r"[A-Za-z0-9+/_-]+"), 64),
 )
 
 
-def _two_sided(z: float) -> float:
-    return math.erfc(abs(z) / math.sqrt(2))
+def _letter_costs() -> list[dict[str, float]]:
+    """The log probability of each letter after a vowel, one consonant, and several consonants."""
+    vowels = sum(LETTERS[c] for c in VOWELS)
+    consonants = sum(LETTERS.values()) - vowels
+    return [
+        {c: math.log(n / vowels * share if c in VOWELS else n / consonants * (1 - share)) for c, n in LETTERS.items()}
+        for share in VOWEL_AFTER
+    ]
+
+
+_LETTER = _letter_costs()
+_FOLLOW = [[math.log(p) for p in row] for row in FOLLOWS]
+_DIGIT, _SIGN = math.log(1 / 10), math.log(1 / 4)
 
 
 def _kind(character: str) -> int:
-    return 0 if character.isdigit() else 1 if character.islower() else 2
+    return 0 if character.islower() else 1 if character.isupper() else 2 if character.isdigit() else 3
+
+
+def _alphabet(string: str) -> int:
+    """The size of the smallest encoding that has all characters of the string."""
+    return next(size for form, size in _ALPHABETS if form.fullmatch(string))
+
+
+def ordinary_chance(string: str) -> float:
+    """A bound on the probability that an ordinary string looks as random as this one.
+
+    An ordinary string is ``t`` times likelier as a random one with a probability of
+    at most ``1 / t`` (Markov's inequality), whatever its length.
+    """
+    ordinary, before, consonants = 0.0, 3, 1
+    # Words in capitals are as ordinary as others.
+    for character in string.lower() if string.isupper() else string:
+        kind = _kind(character)
+        ordinary += _FOLLOW[before][kind]
+        if kind < 2:
+            letter = character.lower()
+            ordinary += _LETTER[consonants][letter]
+            consonants = 0 if letter in VOWELS else min(consonants + 1, 2)
+        else:
+            ordinary += _DIGIT if kind == 2 else _SIGN
+            consonants = 1
+        before = kind
+    return math.exp(min(0.0, ordinary + len(string) * math.log(_alphabet(string))))
 
 
-def looks_random(string: str) -> bool:
-    """Whether the string passes all three tests for the smallest encoding that has its characters."""
-    size = len(string)
-    alphabet = next(n for form, n in _ALPHABETS if form.fullmatch(string))
-    counts = [string.count(c) for c in set(string)]
-    squares = alphabet / size * sum(c * c for c in counts) - size
+def _two_sided(z: float) -> float:
+    return math.erfc(abs(z) / math.sqrt(2))
+
+
+def random_chance(string: str) -> float:
+    """The probability that a random string of the same encoding does as badly in the worst of three tests."""
+    size, alphabet = len(string), _alphabet(string)
+    squares = alphabet / size * sum(string.count(c) ** 2 for c in set(string)) - size
     # Wilson and Hilferty's normal form of the chi-squared distribution.
     freedom = alphabet - 1
-    z = ((squares / freedom) ** (1 / 3) - 1 + 2 / (9 * freedom)) / math.sqrt(2 / (9 * freedom))
-    if math.erfc(z / math.sqrt(2)) / 2 < REJECT:
-        return False
+    z = ((max(squares, 0.0) / freedom) ** (1 / 3) - 1 + 2 / (9 * freedom)) / math.sqrt(2 / (9 * freedom))
+    tests = [math.erfc(z / math.sqrt(2)) / 2]
     kinds = [_kind(c) for c in string]
-    same = sum(k * k for k in (kinds.count(i) / size for i in range(3)))
-    changes = sum(a != b for a, b in zip(kinds, kinds[1:]))
-    spread = math.sqrt((size - 1) * same * (1 - same))
-    if spread == 0 or _two_sided((changes - (size - 1) * (1 - same)) / spread) < REJECT:
-        return False
+    same = sum((kinds.count(i) / size) ** 2 for i in range(4))
+    if same < 1:
+        changes = sum(a != b for a, b in zip(kinds, kinds[1:]))
+        tests.append(_two_sided((changes - (size - 1) * (1 - same)) / math.sqrt((size - 1) * same * (1 - same))))
     values = [ord(c) for c in string]
     mean = sum(values) / size
     variance = sum((v - mean) ** 2 for v in values)
-    serial = sum((a - mean) * (b - mean) for a, b in zip(values, values[1:])) / variance
-    return _two_sided((serial + 1 / size) * math.sqrt(size)) >= REJECT
+    if variance:
+        serial = sum((a - mean) * (b - mean) for a, b in zip(values, values[1:])) / variance
+        tests.append(_two_sided((serial + 1 / size) * math.sqrt(size)))
+    return min(1.0, len(tests) * min(tests))
 
 
-def ordinary_chance(string: str) -> float:
-    """The probability that an ordinary string of this length changes kind at least as often."""
-    kinds = [_kind(c) for c in string]
-    changes, places = sum(a != b for a, b in zip(kinds, kinds[1:])), len(kinds) - 1
-    share = changes / places
-    if share <= ORDINARY_CHANGES:
-        return 1.0
-    if share == 1:
-        return ORDINARY_CHANGES**places
-    # Chernoff's bound on the binomial tail, which shrinks with the length.
-    distance = share * math.log(share / ORDINARY_CHANGES) + (1 - share) * math.log((1 - share) / (1 - ORDINARY_CHANGES))
-    return math.exp(-places * distance)
+def false_chance(string: str) -> float:
+    """The chance that a string taken for random is an ordinary one."""
+    ordinary = ordinary_chance(string)
+    return ordinary if ordinary == 1 else min(1.0, ordinary / max(random_chance(string), 1e-300))
 
 
 def random_strings(text: str) -> list[tuple[int, int]]:
     """The places of random strings in the text, at the false discovery rate."""
-    found = [(ordinary_chance(m.group()), m.span(), m.group()) for m in _CANDIDATE.finditer(text)]
-    found.sort()
-    accepted = max((i for i, (chance, _, _) in enumerate(found, 1) if chance <= FALSE_DISCOVERY_RATE * i / len(found)), default=0)
-    return [span for _, span, string in found[:accepted] if looks_random(string)]
+    found = sorted((false_chance(m.group()), m.span()) for m in _CANDIDATE.finditer(text))
+    accepted = max((i for i, (chance, _) in enumerate(found, 1) if chance <= FALSE_DISCOVERY_RATE * i / len(found)), default=0)
+    return [span for _, span in found[:accepted]]
 
 
 def find_secrets(text: str) -> list[tuple[int, int, int]]:
@@ -147,9 +195,14 @@ def secret_spans(documents: DataFrame) -> DataFrame:
 
 
 def mask_documents(documents: DataFrame) -> DataFrame:
-    """``documents`` with secrets masked in ``text`` and ``n_chars`` counted anew; null texts stay null."""
+    """``documents`` with secrets masked in ``text`` and ``n_chars``, if there, counted anew.
+
+    Null texts stay null, empty ones empty.  Repeated rows are masked alike.
+    """
     bound_batches(documents.sparkSession)
     masked = documents.withColumn("text", _mask("text"))
+    if "n_chars" not in documents.columns:
+        return masked
     return masked.withColumn("n_chars", F.when(F.col("text").isNotNull(), F.length("text").cast("long")).otherwise(F.col("n_chars")))
 
 
