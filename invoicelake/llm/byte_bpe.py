@@ -4,7 +4,7 @@ A long text becomes rows of overlapping chunks, which many tasks pre-tokenise
 and encode at once, each from wherever its chunk starts.  In the overlap the
 pre-tokens of two neighbours soon share a boundary.  From there on both split the
 text alike, so the ids are stitched at that boundary and are those of the whole
-text.  If a single pre-token covers the whole overlap, the two chunks are encoded
+text.  If a single pre-token covers the whole overlap, the chunks are joined and encoded
 again as one.  Decoding joins the raw bytes of the ids.
 """
 
@@ -71,17 +71,24 @@ def encode_chunk(encode, text: str, start: int, end: int, last: bool, overlap: i
 def _stitch(encoding, chunks: list[tuple[Chunk, bool]], size: int, overlap: int) -> list[int]:
     """The ids of a whole text from its encoded chunks in order."""
     done: list[int] = []
-    held = chunks[0][0]
-    for chunk, last in chunks[1:]:
+    held, joined, at = chunks[0][0], 1, 1
+    while at < len(chunks):
+        chunk = chunks[at][0]
         shared = min(held.tail.keys() & chunk.head.keys(), default=None)
-        if shared is None:
-            before = encoding.decode(held.ids)[: chunk.start - held.start]
-            text = before + encoding.decode(chunk.ids)
-            held = encode_chunk(encoding.encode_ordinary, text, held.start, chunk.start + size, last, overlap)
+        if shared is not None:
+            done += held.ids[: held.tail[shared]]
+            skipped = chunk.head[shared]
+            held = Chunk(shared, chunk.ids[skipped:], {}, {b: n - skipped for b, n in chunk.tail.items() if b >= shared})
+            joined, at = 1, at + 1
             continue
-        done += held.ids[: held.tail[shared]]
-        skipped = chunk.head[shared]
-        held = Chunk(shared, chunk.ids[skipped:], {}, {b: n - skipped for b, n in chunk.tail.items() if b >= shared})
+        # Twice as many chunks are joined each time, so the time grows with the length of an unbroken text, not its square.
+        more = chunks[at: at + joined]
+        parts = [encoding.decode(held.ids)[: chunk.start - held.start]]
+        parts += [encoding.decode(c.ids)[:size] for c, _ in more[:-1]]
+        end, last = more[-1]
+        parts.append(encoding.decode(end.ids))
+        held = encode_chunk(encoding.encode_ordinary, "".join(parts), held.start, end.start + size, last, overlap)
+        joined, at = joined + len(more), at + len(more)
     return done + held.ids
 
 
