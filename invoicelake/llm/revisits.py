@@ -7,7 +7,8 @@ body, and the headers that a "not modified" answer may update.
 
 The join works on (URL, day) groups: within a day by a running value, across days by
 one row per URL and day.  A URL with a large share of all captures is thus spread
-over many tasks.
+over many tasks.  So are the revisits of one response: its body goes to as many groups
+as they need.
 """
 
 from __future__ import annotations
@@ -16,10 +17,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from invoicelake.llm.url_rules import url_host, url_path
+from invoicelake.operators.joins import join_small
+from invoicelake.session import work_root
 
 # Headers that a "not modified" answer replaces in the stored response.
 UPDATED_HEADERS = ("cache-control", "content-location", "date", "etag", "expires", "last-modified", "vary")
 
+# Revisits of one response that are joined with its body in one group.
+GROUP_REVISITS = 500
+
 
 def canonical_url(url: Column) -> Column:
     """Host and path without scheme, default port, final slash, fragment and tracking parameters."""
@@ -73,26 +79,42 @@ def _latest_response(captures: DataFrame) -> DataFrame:
     )
 
 
-def resolve_revisits(captures: DataFrame) -> DataFrame:
+def _with_originals(links: DataFrame, responses: DataFrame, group: int) -> DataFrame:
+    """Join revisits to the responses they name, those of one response in groups of about ``group``."""
+    often = links.groupBy("original_id").agg(F.ceil(F.count("*") / group).cast("int").alias("groups")).where("groups > 1").checkpoint()
+    groups = F.coalesce("groups", F.lit(1))
+    spread = join_small(links, often, "original_id", "left").withColumn("group", F.pmod(F.xxhash64("record_id"), groups).cast("int"))
+    copied = join_small(responses, often, "original_id", "left").withColumn("group", F.explode(F.sequence(F.lit(0), groups - 1)))
+    return spread.drop("groups").join(copied.drop("groups"), ["original_id", "group"]).drop("group")
+
+
+def resolve_revisits(captures: DataFrame, group: int = GROUP_REVISITS) -> DataFrame:
     """Every revisit of ``captures`` as a full response, as far as its original is there.
 
     ``captures`` has ``record_id`` (unique), ``url``, ``captured_at``, ``kind``
     (response or revisit), ``headers`` (name and value each) and ``body``.  ``outcome``
     is ``resolved``, ``changed`` (the validators differ) or ``no_original``, which
     also covers revisits without a URL or time.  Only resolved ones have a body.
+    Of two responses at the same moment, that with the larger ``record_id`` counts.
     """
+    work_root(captures.sparkSession)
     revisits = captures.where("kind = 'revisit'").select(
         "record_id", "url", "captured_at", F.coalesce("headers", F.array()).alias("new_headers")
     )
-    originals = captures.where("kind = 'response'").select(
+    responses = captures.where("kind = 'response'").select(
         F.col("record_id").alias("original_id"), F.coalesce("headers", F.array()).alias("old_headers"), F.col("body").alias("old_body")
     )
-    found = revisits.join(_latest_response(captures), "record_id", "left").join(originals, "original_id", "left")
+    links = revisits.join(_latest_response(captures), "record_id", "left").checkpoint()
     new, old = F.col("new_headers"), F.col("old_headers")
-    outcome = F.when(F.col("original_id").isNull(), "no_original").when(validators_agree(new, old), "resolved").otherwise("changed")
-    resolved = F.col("outcome") == "resolved"
-    return found.withColumn("outcome", outcome).select(
-        "record_id", "url", "captured_at", "original_id", "outcome",
-        F.when(resolved, merged_headers(new, old)).otherwise(new).alias("headers"),
-        F.when(resolved, F.col("old_body")).alias("body"),
+    agree = F.col("outcome") == "resolved"
+    found = (
+        _with_originals(links.where("original_id is not null"), responses, group)
+        .withColumn("outcome", F.when(validators_agree(new, old), "resolved").otherwise("changed"))
+        .select("record_id", "url", "captured_at", "original_id", "outcome",
+                F.when(agree, merged_headers(new, old)).otherwise(new).alias("headers"), F.when(agree, F.col("old_body")).alias("body"))
+    )
+    alone = links.where("original_id is null").select(
+        "record_id", "url", "captured_at", "original_id", F.lit("no_original").alias("outcome"),
+        new.alias("headers"), F.lit(None).cast(found.schema["body"].dataType).alias("body"),
     )
+    return found.unionByName(alone)
