@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from invoicelake.llm.byte_bpe import encode_documents, encoding_digests, unpack
+from invoicelake.llm.byte_bpe import _stitch, encode_chunk, encode_documents, encoding_digests, unpack
 from invoicelake.llm.chat import conversation_digests, escape, escape_role, format_conversations, unescape, unescape_role
 from invoicelake.llm.packing import END_OF_DOCUMENT, Packer, Piece, pack_documents
 from invoicelake.llm.tokens import BYTE_BPE, WORD_BPE, byte_encoding, vocabulary_path, word_tokenizer
@@ -23,6 +23,28 @@ def test_chunks_give_the_ids_of_the_whole_text(documents, odd_texts, chunk, over
     assert {r.doc_id: unpack(r.ids) for r in found} == {i: encode(t or "") for i, t in enumerate(texts)}
 
 
+def test_unbroken_text_is_encoded_a_bounded_number_of_times():
+    encoding = byte_encoding(vocabulary_path(BYTE_BPE))
+    seen = []
+
+    class Counted:
+        decode = encoding.decode
+
+        def encode_ordinary(self, text):
+            seen.append(len(text))
+            return encoding.encode_ordinary(text)
+
+    for text in ["x" * 40_000, "a b " * 500 + "x" * 20_000 + " c d" * 500]:
+        seen.clear()
+        last = -(-(len(text) - 20) // 100) - 1
+        chunks = [
+            (encode_chunk(encoding.encode_ordinary, text[i * 100: i * 100 + 120], i * 100, (i + 1) * 100, i == last, 20), i == last)
+            for i in range(last + 1)
+        ]
+        assert _stitch(Counted(), chunks, 100, 20) == encoding.encode_ordinary(text)
+        assert sum(seen) < 4 * len(text)
+
+
 def test_ids_decode_to_the_text(documents, odd_texts):
     found = {r.doc_id: r.decoded_sha256 for r in encoding_digests(documents(odd_texts)).collect()}
     assert found == {i: hashlib.sha256((t or "").encode()).hexdigest() for i, t in enumerate(odd_texts)}
