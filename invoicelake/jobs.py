@@ -345,6 +345,18 @@ def record_typed_invoices(spark: SparkSession, d: str) -> DataFrame:
     return stores.state()
 
 
+# The week from 2026-06-15, whose batches are withdrawn by default.
+WITHDRAWN_BATCHES = (3960, 4127)
+
+
+def withdraw_deliveries(spark: SparkSession, d: str) -> DataFrame:
+    """Record every typed invoice, then take a week's batches back out; the stored per-product state."""
+    stores = new_stores(spark, "withdraw")
+    record_typed(stores, tables.invoice_doc(spark, d))
+    stores.withdraw(F.col("batch_id").between(*WITHDRAWN_BATCHES))
+    return stores.state()
+
+
 def record_both_feeds(spark: SparkSession, d: str) -> DataFrame:
     """Record text and typed invoices into the same new stores at once; the stored per-product state."""
     stores = new_stores(spark, "feeds")

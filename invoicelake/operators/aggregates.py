@@ -121,3 +121,10 @@ SELECT productname, total_quantity,
        CASE WHEN grand = 0 THEN NULL ELSE CAST(total_quantity AS DOUBLE) / CAST(grand AS DOUBLE) END AS share
 FROM t, g
 """
+
+MONTHLY_LINE_ITEMS_SQL = """
+SELECT CAST(date_trunc('month', TIMESTAMP '2026-01-01' + to_hours(batch_id)) AS DATE) AS month, productname,
+       CAST(sum(coalesce(quantity, 0)) AS BIGINT) AS total_quantity, count(*) AS lines,
+       month < DATE '2026-06-01' AS archived
+FROM invoice_item WHERE productname IS NOT NULL GROUP BY ALL
+"""

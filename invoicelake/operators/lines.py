@@ -151,6 +151,15 @@ RECORD_TYPED_INVOICES_SQL = TYPED_LINES_CTE + """
 SELECT productname, price, total_quantity, lines FROM last JOIN tot USING (productname)
 """
 
+WITHDRAWN_DELIVERIES_SQL = TYPED_LINES_CTE + """
+, kept AS (
+  SELECT * FROM lines WHERE batch_id NOT BETWEEN 3960 AND 4127
+)
+SELECT productname, max_by(price, (batch_id, invoice_seq, pos)) AS price,
+       CAST(sum(quantity) AS BIGINT) AS total_quantity, count(*) AS lines
+FROM kept GROUP BY productname
+"""
+
 INIT_INVOICE_STORES_SQL = TYPED_LINES_CTE + """
 SELECT 'product' AS table_name, count(DISTINCT productname) AS row_count FROM lines
 UNION ALL SELECT 'invoiceitem' AS table_name, count(*) AS row_count FROM lines

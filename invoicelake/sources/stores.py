@@ -4,6 +4,7 @@
   with the write key ``(order_batch, writer, invoice_seq, pos)`` of the winning line.
 * ``invoiceitem_log`` -- one row per accepted invoice line.
 * ``quarantine`` -- rejected invoices with their error code.
+* ``monthly_log`` -- totals per product and month of line items that were archived.
 
 A run writes its rows under a new attempt, one folder per log, and then lists
 the batches it covered in ``commits``.  Line items and rejects lie in a folder
@@ -13,7 +14,8 @@ committed attempt of a batch, so
 
 * writing a batch again replaces it, also when it has no rows left;
 * a run stopped before its commit leaves nothing that readers see;
-* writers never replace each other's rows, whatever batch ids they use.
+* writers never replace each other's rows, whatever batch ids they use;
+* batches are withdrawn, and months archived, by one commit that names other rows for them.
 
 Each writer's commits are ordered by a number counted in ``commits``, never by
 a clock.  One writer name must not be used by two runs at once.
@@ -28,18 +30,21 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from invoicelake.functions.calendar import BATCH_EPOCH_DATE, batch_day
 from invoicelake.operators.aggregates import quantity_by_product
 from invoicelake.operators.joins import join_small
 from invoicelake.session import task_count, work_root
 
-PRODUCTS, ITEMS, REJECTS = "product_log", "invoiceitem_log", "quarantine"
+PRODUCTS, ITEMS, REJECTS, MONTHS = "product_log", "invoiceitem_log", "quarantine", "monthly_log"
 LOG_COLUMNS = {
     PRODUCTS: "productname STRING, price DOUBLE, order_batch BIGINT, invoice_seq BIGINT, pos INT",
     ITEMS: "id STRING, invoice_seq BIGINT, pos INT, productname STRING, quantity INT",
     REJECTS: "invoice_seq BIGINT, error STRING, body STRING",
+    # A month's batch_id is that of its first hour.
+    MONTHS: "productname STRING, total_quantity BIGINT, lines BIGINT",
 }
 # Logs with a folder per batch.  The product log is small and always read whole.
 BY_BATCH = (ITEMS, REJECTS)
@@ -74,6 +79,11 @@ def write_log(log: str, rows: DataFrame, path: str) -> None:
     ).parquet(path)
 
 
+def month_of(batch_id: Column) -> Column:
+    """The first day of a batch's month."""
+    return F.trunc(batch_day(batch_id), "MM")
+
+
 class InvoiceStores:
     """Product and line-item stores of one namespace, rooted at ``location``."""
 
@@ -150,15 +160,61 @@ class InvoiceStores:
             # A path's files are listed once, here: both uses below see the same commits.
             current = self._current_commits(log)
             attempt = new_attempt()
-            log_rows, c = self.log(log).alias("l"), current.alias("c")
-            same_batch = F.col("l.batch_id").eqNullSafe(F.col("c.batch_id"))
-            same_attempt = (F.col("l.attempt") == F.col("c.attempt")) & (F.col("l.writer") == F.col("c.writer"))
-            rows = log_rows.join(c, same_attempt & same_batch, "left_semi").drop("attempt")
-            write_log(log, rows, f"{self.location}/{log}/attempt={attempt}")
+            write_log(log, self._rows_of(log, current), f"{self.location}/{log}/attempt={attempt}")
             self._write_commits(attempt, current.select(
                 "store", "writer", "batch_id", "number", (F.col("copy") + 1).alias("copy")
             ))
 
+    def withdraw(self, batches: Column) -> None:
+        """Take all rows of the ``batch_id`` values for which ``batches`` holds back out, whoever wrote them.
+
+        Prices fall back to the writes before them.  One commit takes all out at once, so
+        a withdrawal that was stopped has changed nothing and can be repeated.  The files
+        stay until ``superseded_attempts`` are cleared.  Archived line items stay in
+        their month's totals.
+        """
+        commits = self.commits()
+        number = (commits.agg(F.max("number")).first()[0] or 0) + 1
+        written = commits.where(batches & F.col("store").isin(PRODUCTS, ITEMS, REJECTS)).select("store", "writer", "batch_id").distinct()
+        self._write_commits(new_attempt(), written.select(
+            "*", F.lit(number).cast("long").alias("number"), F.lit(0).alias("copy")
+        ))
+
+    def archive(self, before: str) -> None:
+        """Move the line items of months before the date ``before`` into one total per product and month.
+
+        Line items without a name stay.  The totals appear and the line items go with one
+        commit, so readers find each in one place, and a run that was stopped has moved
+        nothing.  Lines that arrive later for an archived month are added to its totals by
+        the next run.  An archived batch must not be recorded again.
+        """
+        work_root(self.spark)
+        commits = self.commits()
+        old = month_of(F.col("batch_id")) < F.trunc(F.lit(before).cast("date"), "MM")
+        current = self._current_commits(ITEMS, commits).where(old)
+        items = self._rows_of(ITEMS, current)
+        first_hour = (F.datediff(month_of(F.col("batch_id")), F.lit(BATCH_EPOCH_DATE).cast("date")) * 24).cast("long")
+        totals = items.where("productname is not null").groupBy("productname", "writer", first_hour.alias("batch_id")).agg(
+            F.sum(F.coalesce(F.col("quantity").cast("long"), F.lit(0))).alias("total_quantity"), F.count("*").alias("lines")
+        ).checkpoint()
+        # One row per writer and month.
+        months = totals.select("writer", "batch_id").distinct()
+        if months.isEmpty():
+            return
+        earlier = self._rows_of(MONTHS, self._current_commits(MONTHS, commits)).join(months, ["writer", "batch_id"], "left_semi")
+        merged = totals.unionByName(earlier).groupBy("productname", "writer", "batch_id").agg(
+            F.sum("total_quantity").alias("total_quantity"), F.sum("lines").alias("lines")
+        )
+        attempt = new_attempt()
+        write_log(MONTHS, merged, f"{self.location}/{MONTHS}/attempt={attempt}")
+        write_log(ITEMS, items.where("productname is null"), f"{self.location}/{ITEMS}/attempt={attempt}")
+        number = (commits.agg(F.max("number")).first()[0] or 0) + 1
+        self._write_commits(attempt, current.select(
+            "store", "writer", "batch_id", "number", (F.col("copy") + 1).alias("copy")
+        ).unionByName(months.select(
+            F.lit(MONTHS).alias("store"), "writer", "batch_id", F.lit(number).cast("long").alias("number"), F.lit(0).alias("copy")
+        )))
+
     # -- reads ------------------------------------------------------------------
 
     def log(self, log: str) -> DataFrame:
@@ -169,9 +225,16 @@ class InvoiceStores:
     def commits(self) -> DataFrame:
         return self.spark.read.schema(f"{COMMIT_COLUMNS}, attempt STRING").parquet(f"{self.location}/{COMMITS}")
 
-    def _current_commits(self, log: str) -> DataFrame:
+    def _rows_of(self, log: str, current: DataFrame) -> DataFrame:
+        """The rows of ``log`` that the commits ``current`` name."""
+        log_rows, c = self.log(log).alias("l"), current.alias("c")
+        same_batch = F.col("l.batch_id").eqNullSafe(F.col("c.batch_id"))
+        same_attempt = (F.col("l.attempt") == F.col("c.attempt")) & (F.col("l.writer") == F.col("c.writer"))
+        return log_rows.join(c, same_attempt & same_batch, "left_semi").drop("attempt")
+
+    def _current_commits(self, log: str, commits: DataFrame | None = None) -> DataFrame:
         newest = F.max(F.struct("number", "copy", "attempt")).alias("_newest")
-        grouped = self.commits().where(F.col("store") == log).groupBy("store", "writer", "batch_id").agg(newest)
+        grouped = (commits or self.commits()).where(F.col("store") == log).groupBy("store", "writer", "batch_id").agg(newest)
         return grouped.select("store", "writer", "batch_id", "_newest.*")
 
     def superseded_attempts(self) -> DataFrame:
@@ -203,9 +266,30 @@ class InvoiceStores:
         """The largest batch id committed by any writer, or None when there is none."""
         return self.commits().agg(F.max("batch_id")).first()[0]
 
+    def monthly_totals(self) -> DataFrame:
+        """``month, productname, total_quantity, lines, archived`` of archived and single line items together."""
+        # Both logs are read as of the same commits, so no line is missed or counted twice.
+        commits = self.commits()
+        single = self._rows_of(ITEMS, self._current_commits(ITEMS, commits)).where("productname is not null").select(
+            "productname", F.coalesce(F.col("quantity").cast("long"), F.lit(0)).alias("total_quantity"), F.lit(1).alias("lines"),
+            "batch_id", F.lit(False).alias("archived"),
+        )
+        archived = self._rows_of(MONTHS, self._current_commits(MONTHS, commits)).drop("writer").withColumn("archived", F.lit(True))
+        return single.unionByName(archived).groupBy(month_of(F.col("batch_id")).alias("month"), "productname").agg(
+            F.sum("total_quantity").alias("total_quantity"), F.sum("lines").alias("lines"), F.max("archived").alias("archived")
+        )
+
+    def totals(self) -> DataFrame:
+        """``productname, total_quantity, lines`` of all line items ever recorded, archived ones included."""
+        if self.commits().where(F.col("store") == MONTHS).isEmpty():
+            return quantity_by_product(self.items())
+        return self.monthly_totals().groupBy("productname").agg(
+            F.sum("total_quantity").alias("total_quantity"), F.sum("lines").alias("lines")
+        )
+
     def state(self) -> DataFrame:
         """``productname, price, total_quantity, lines`` read back from the stores."""
-        totals = quantity_by_product(self.items())
+        totals = self.totals()
         return self.products().join(totals, "productname").select("productname", "price", "total_quantity", "lines")
 
     def row_counts(self) -> DataFrame:

@@ -63,6 +63,7 @@ STORE_CASES = [
     (jobs.record_typed_invoices, lines.RECORD_TYPED_INVOICES_SQL),
     (jobs.append_invoice_items, lines.APPEND_INVOICE_ITEMS_SQL),
     (jobs.init_invoice_stores, lines.INIT_INVOICE_STORES_SQL),
+    (jobs.withdraw_deliveries, lines.WITHDRAWN_DELIVERIES_SQL),
     (jobs.record_both_feeds, ingest.BOTH_FEEDS_STATE_SQL),
     (jobs.resume_lasting_stores, ingest.RESUMED_MOST_BOUGHT_SQL),
     (jobs.stream_product_totals, aggregates.QUANTITY_BY_PRODUCT_SQL),
