@@ -71,7 +71,8 @@ def write_log(log: str, rows: DataFrame, path: str) -> None:
     if not large.isEmpty():
         parts = large.select("batch_id", F.ceil(F.col("count") / FILE_ROWS).alias("parts"))
         rows = join_small(rows, parts, "batch_id", "left")
-        rows = rows.withColumn("parts", F.pmod(F.xxhash64(*"invoice_seq", *(["id"] if log == ITEMS else [])), F.coalesce("parts", F.lit(1))))
+        dealt_by = ["invoice_seq", "id"] if log == ITEMS else ["invoice_seq"]
+        rows = rows.withColumn("parts", F.pmod(F.xxhash64(*dealt_by), F.coalesce("parts", F.lit(1))))
         keys.append(F.col("parts"))
     # Nothing reads these folders before their commit, so files may take their final place as tasks end.
     rows.repartition(task_count(rows.sparkSession), *keys).drop("parts").write.partitionBy("batch_id").option(

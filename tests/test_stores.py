@@ -55,6 +55,16 @@ def test_upsert_and_replay(spark):
     assert ids(stores) == first_ids
 
 
+def test_a_batch_too_large_for_one_file_is_recorded_whole(spark, monkeypatch):
+    monkeypatch.setattr("invoicelake.sources.stores.FILE_ROWS", 10)
+    stores = new_stores(spark, "large_batch")
+    ingest_raw(stores, raw(spark, 0, *[invoice(("a", 1.0, 1), ("b", 2.0, 3))] * 30, *["no invoice"] * 20))
+    assert state(stores) == [("a", 1.0, 30, 30), ("b", 2.0, 90, 30)]
+    assert stores.rejects().count() == 20
+    assert len(set(ids(stores))) == 60
+    assert stores.log(ITEMS).select(F.input_file_name()).distinct().count() > 1
+
+
 def test_stop_between_writes_then_retry(spark):
     stores = new_stores(spark, "t5")
     batch = raw(spark, 3, invoice(("a", 1.0, 2)), invoice(("b", 4.0, 1)))
