@@ -9,7 +9,7 @@ from invoicelake import schemas
 from invoicelake.jobs import new_stores
 from invoicelake.operators.aggregates import quantity_by_product
 from invoicelake.operators.prices import latest_prices
-from invoicelake.plans.ingest import ingest_raw
+from invoicelake.plans.ingest import ingest_raw, record_typed
 from invoicelake.session import new_run_dir
 from invoicelake.sources.tables import stream_table
 from invoicelake.streaming import ingest as stream_ingest
@@ -163,3 +163,14 @@ def test_repeats_within_a_day_are_recorded_once_in_any_split(spark):
             at = cut
         kept = sorted(r.invoice_seq for r in stores.items().collect())
         assert kept == [row[0] for row, repeated in zip(rows, expected) if not repeated]
+
+
+def test_a_typed_micro_batch_too_large_for_one_file_is_recorded_whole(spark, small_dir, monkeypatch):
+    monkeypatch.setattr("invoicelake.sources.stores.FILE_ROWS", 100)
+    stores = new_stores(spark, "large_typed")
+    invoices = stream_table(spark, small_dir, "invoice_doc")
+    stream_ingest.start_typed_stream(spark, invoices, stores, f"{stores.location}/_checkpoint").awaitTermination()
+    batch = new_stores(spark, "typed_batch")
+    monkeypatch.undo()
+    record_typed(batch, spark.read.schema(schemas.INVOICE_DOC).parquet(f"{small_dir}/invoice_doc.parquet"), batch_id=0)
+    assert sorted(map(tuple, stores.state().collect())) == sorted(map(tuple, batch.state().collect()))
