@@ -17,16 +17,18 @@ from pyspark.sql import functions as F
 from invoicelake import schemas
 from invoicelake.operators.joins import join_small
 from invoicelake.operators.sequence import exclusive_running_sum
+from invoicelake.session import listing_in_few_tasks
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of every file under ``folder``: text with a fixed one-column schema, split on ``\\n`` only."""
-    return (
+    reader = (
         spark.read.schema(schemas.TEXT_LINE)
         .option("recursiveFileLookup", "true")
         .option("lineSep", "\n")
-        .text(folder)
     )
+    with listing_in_few_tasks(spark):
+        return reader.text(folder)
 
 
 def stream_lines(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 from invoicelake.functions.calendar import BATCH_EPOCH_DATE, batch_day
 from invoicelake.operators.aggregates import quantity_by_product
 from invoicelake.operators.joins import join_small
-from invoicelake.session import task_count, work_root
+from invoicelake.session import listing_in_few_tasks, task_count, work_root
 
 PRODUCTS, ITEMS, REJECTS, MONTHS = "product_log", "invoiceitem_log", "quarantine", "monthly_log"
 LOG_COLUMNS = {
@@ -105,15 +105,18 @@ class InvoiceStores:
                 empty, folder = empty.drop("batch_id"), f"{folder}/batch_id=0"
             empty.write.mode("ignore").parquet(folder)
         s.createDataFrame([], COMMIT_COLUMNS).write.mode("ignore").parquet(f"{self.location}/{COMMITS}/attempt=none")
-        s.sql(
-            f"CREATE VIEW IF NOT EXISTS {self.database}.invoiceitem AS "
-            f"SELECT id, productname, quantity, CAST(batch_id AS BIGINT) AS batch_id, writer, invoice_seq, pos FROM {self._current_sql(ITEMS)}"
-        )
-        s.sql(
-            f"CREATE VIEW IF NOT EXISTS {self.database}.product AS "
-            "SELECT productname, max_by(price, struct(order_batch, writer, invoice_seq, pos)) AS price "
-            f"FROM {self._current_sql(PRODUCTS)} GROUP BY productname"
-        )
+        # Creating a view lists every folder of its log, even where the view is there already.
+        if not s.catalog.tableExists(f"{self.database}.invoiceitem"):
+            s.sql(
+                f"CREATE VIEW IF NOT EXISTS {self.database}.invoiceitem AS "
+                f"SELECT id, productname, quantity, CAST(batch_id AS BIGINT) AS batch_id, writer, invoice_seq, pos FROM {self._current_sql(ITEMS)}"
+            )
+        if not s.catalog.tableExists(f"{self.database}.product"):
+            s.sql(
+                f"CREATE VIEW IF NOT EXISTS {self.database}.product AS "
+                "SELECT productname, max_by(price, struct(order_batch, writer, invoice_seq, pos)) AS price "
+                f"FROM {self._current_sql(PRODUCTS)} GROUP BY productname"
+            )
         return self
 
     def _current_sql(self, log: str) -> str:
@@ -221,10 +224,12 @@ class InvoiceStores:
     def log(self, log: str) -> DataFrame:
         """Every row ever written to ``log``, with its ``attempt``."""
         schema = f"{LOG_COLUMNS[log]}, writer STRING, batch_id BIGINT, attempt STRING"
-        return self.spark.read.schema(schema).parquet(f"{self.location}/{log}")
+        with listing_in_few_tasks(self.spark):
+            return self.spark.read.schema(schema).parquet(f"{self.location}/{log}")
 
     def commits(self) -> DataFrame:
-        return self.spark.read.schema(f"{COMMIT_COLUMNS}, attempt STRING").parquet(f"{self.location}/{COMMITS}")
+        with listing_in_few_tasks(self.spark):
+            return self.spark.read.schema(f"{COMMIT_COLUMNS}, attempt STRING").parquet(f"{self.location}/{COMMITS}")
 
     def _rows_of(self, log: str, current: DataFrame) -> DataFrame:
         """The rows of ``log`` that the commits ``current`` name."""
@@ -252,15 +257,18 @@ class InvoiceStores:
 
     def items(self) -> DataFrame:
         """Current line items: ``id, productname, quantity, batch_id, writer, invoice_seq, pos``."""
-        return self.spark.table(f"{self.database}.invoiceitem")
+        with listing_in_few_tasks(self.spark):
+            return self.spark.table(f"{self.database}.invoiceitem")
 
     def products(self) -> DataFrame:
         """``productname, price``: each name's price from its newest write."""
-        return self.spark.table(f"{self.database}.product")
+        with listing_in_few_tasks(self.spark):
+            return self.spark.table(f"{self.database}.product")
 
     def rejects(self) -> DataFrame:
         """Current quarantine: ``invoice_seq, error, body, writer, batch_id``."""
-        rows = self.spark.sql(f"SELECT * FROM {self._current_sql(REJECTS)}").drop("attempt")
+        with listing_in_few_tasks(self.spark):
+            rows = self.spark.sql(f"SELECT * FROM {self._current_sql(REJECTS)}").drop("attempt")
         return rows.withColumn("batch_id", F.col("batch_id").cast("long"))
 
     def max_batch_id(self) -> int | None:

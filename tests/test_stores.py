@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from invoicelake.jobs import new_stores
 from invoicelake.plans.ingest import ingest_raw, record_typed
+from invoicelake.session import task_count
 from invoicelake.sources.stores import ITEMS, REJECTS
 from tests.helpers import invoice
 
@@ -65,6 +66,33 @@ def test_a_batch_too_large_for_one_file_is_recorded_whole(spark, monkeypatch):
     assert stores.log(ITEMS).select(F.input_file_name()).distinct().count() > 1
 
 
+def test_opening_existing_stores_does_not_list_their_logs(spark, monkeypatch):
+    stores = new_stores(spark, "opened_again")
+    ingest_raw(stores, raw(spark, 0, invoice(("a", 1.0, 1))))
+    monkeypatch.setattr(stores, "_current_sql", lambda log: pytest.fail(f"{log} is read"))
+    stores.create()
+    assert state(stores) == [("a", 1.0, 1, 1)]
+
+
+def test_many_batch_folders_are_listed_in_few_tasks(spark):
+    stores = new_stores(spark, "many_folders")
+    batches = spark.range(60).select(F.lit(0).cast("long").alias("invoice_seq"), F.col("id").alias("batch_id"), F.lit("no invoice").alias("body"))
+    ingest_raw(stores, batches)
+    threshold, group = "spark.sql.sources.parallelPartitionDiscovery.threshold", "listing of many folders"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "1")
+    spark.sparkContext.setJobGroup(group, group)
+    try:
+        rejects = stores.rejects()
+    finally:
+        spark.conf.set(threshold, before)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    status = spark.sparkContext.statusTracker()
+    stages = [status.getStageInfo(s) for job in status.getJobIdsForGroup(group) for s in status.getJobInfo(job).stageIds]
+    assert stages and max(stage.numTasks for stage in stages) <= task_count(spark)
+    assert rejects.count() == 60
+
+
 def test_stop_between_writes_then_retry(spark):
     stores = new_stores(spark, "t5")
     batch = raw(spark, 3, invoice(("a", 1.0, 2)), invoice(("b", 4.0, 1)))
