@@ -13,7 +13,7 @@ from invoicelake.llm.packing import pack_documents
 from invoicelake.llm.quality_rules import keep_good_documents
 from invoicelake.llm.secret_scan import mask_documents
 from invoicelake.operators.joins import join_small
-from invoicelake.session import new_run_dir, work_root
+from invoicelake.session import new_run_dir, releasing_shuffles, work_root
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -27,7 +27,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     # Ids can be missing or repeated, so every row gets a key of its own.
     rows = docs.select(F.monotonically_increasing_id().alias("key"), F.struct(*docs.columns).alias("document")).checkpoint()
     groups = near_duplicates(rows.select(F.col("key").alias("doc_id"), "document.text"))
-    members = groups.select(F.col("doc_id").alias("key"), "component_id").join(rows.select("key", "document.doc_id"), "key")
+    with releasing_shuffles(spark):
+        members = groups.select(F.col("doc_id").alias("key"), "component_id").join(rows.select("key", "document.doc_id"), "key").checkpoint()
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")
     first = members.groupBy("component_id").agg(F.min(order)["key"].alias("first"), F.count("*").alias("n")).where("n > 1")
     dropped = join_small(members, first, "component_id").where("key != first").select("key")
