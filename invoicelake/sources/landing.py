@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from invoicelake import schemas
 from invoicelake.operators.joins import join_small
 from invoicelake.operators.sequence import exclusive_running_sum
-from invoicelake.session import listing_in_few_tasks
+from invoicelake.session import LISTING_TASKS_KEY, listing_in_few_tasks, task_count
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,6 +33,8 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_lines(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The same lines read as a file stream; files are taken oldest first."""
+    # The folder is listed again for every micro-batch as long as the stream runs, so this setting stays.
+    spark.conf.set(LISTING_TASKS_KEY, str(task_count(spark)))
     reader = (
         spark.readStream.schema(schemas.TEXT_LINE)
         .option("recursiveFileLookup", "true")

@@ -48,7 +48,8 @@ LOG_COLUMNS = {
 }
 # Logs with a folder per batch.  The product log is small and always read whole.
 BY_BATCH = (ITEMS, REJECTS)
-FILE_ROWS = 5_000_000
+# A stream's micro-batch is one batch, so this also says how many tasks write it.
+FILE_ROWS = 500_000
 COMMITS = "commits"
 COMMIT_COLUMNS = "store STRING, writer STRING, batch_id BIGINT, number BIGINT, copy INT"
 

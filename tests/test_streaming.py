@@ -174,3 +174,24 @@ def test_a_typed_micro_batch_too_large_for_one_file_is_recorded_whole(spark, sma
     monkeypatch.undo()
     record_typed(batch, spark.read.schema(schemas.INVOICE_DOC).parquet(f"{small_dir}/invoice_doc.parquet"), batch_id=0)
     assert sorted(map(tuple, stores.state().collect())) == sorted(map(tuple, batch.state().collect()))
+
+
+def test_many_files_are_listed_in_few_tasks(spark):
+    run = new_run_dir(spark, "many-files")
+    # Made-up deliveries: one invoice of one line each.
+    for i in range(60):
+        land(f"{run}/in", f"landing/dt=2026-01-05/hour={i % 24:02d}/{i}.jsonl", [invoice(("a", 1.0, 1))], 1_700_000_000 + i)
+    threshold = "spark.sql.sources.parallelPartitionDiscovery.threshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "32")
+    stores = new_stores(spark, "many_files")
+    try:
+        query = stream_ingest.start_invoice_file_stream(spark, f"{run}/in", stores, f"{run}/checkpoint")
+        query.awaitTermination()
+    finally:
+        spark.conf.set(threshold, before)
+    status = spark.sparkContext.statusTracker()
+    jobs = [status.getJobInfo(job) for job in status.getJobIdsForGroup(str(query.runId))]
+    stages = [status.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    assert max(stage.numTasks for stage in stages if stage) < 60
+    assert [tuple(r) for r in stores.state().collect()] == [("a", 1.0, 60, 60)]
