@@ -55,6 +55,12 @@ def test_noise_in_a_part_of_the_text_counts(documents):
     assert sorted(r.doc_id for r in kept) == list(range(60))
 
 
+def pairs_of(text):
+    """Each word of a text with the word before it."""
+    words = (text or "").split()
+    return list(zip([None, *words], words))
+
+
 def test_perplexity_equals_brute_force(documents):
     draw = np.random.default_rng(4)
     words = ["ab", "Abc", "b,", "c1d", "été", "x" * 40, "#", "of"]
@@ -72,17 +78,51 @@ def test_perplexity_equals_brute_force(documents):
         return np.exp(q._look_up(model, np.array(packed)).sum())
 
     for r in document_quality(documents(texts)).collect():
-        own = (texts[r.doc_id][1] or "").split()
+        own = pairs_of(texts[r.doc_id][1])
         if not own:
-            assert r.features.log_perplexity is None
+            assert r.features.log_perplexity is None and r.features.word_surprise is None
             continue
-        seen = Counter(w for _, text, lang in texts if lang == r.lang for w in (text or "").split())
-        cut = q.discounts([sum(n == i for n in seen.values()) for i in (1, 2, 3, 4)])
-        left = sum(cut[min(n, 3)] for n in seen.values())
-        total = sum(seen.values())
-        logs = [-np.log((seen[w] - cut[min(seen[w], 3)] + left * spelling(w)) / total) for w in own]
-        assert np.isclose(r.features.log_perplexity, np.mean(logs), rtol=1e-3)
-        assert np.isclose(r.features.log_perplexity_error, np.std(logs) / np.sqrt(len(own)), rtol=1e-2, atol=1e-3)
+        pairs = Counter(pair for _, text, lang in texts if lang == r.lang for pair in pairs_of(text))
+        words = Counter()
+        for (_, word), n in pairs.items():
+            words[word] += n
+
+        def level(seen, lower):
+            """The probability of each thing in ``seen``, and the discounts."""
+            cut = q.discounts([sum(n == i for n in seen.values()) for i in (1, 2, 3, 4)])
+            left, total = sum(cut[min(n, 3)] for n in seen.values()), sum(seen.values())
+            return {x: (n - cut[min(n, 3)] + left * lower(x)) / total for x, n in seen.items()}, cut
+
+        alone, _ = level(words, spelling)
+        following, _ = level(Counter(word for _, word in pairs), spelling)
+        _, cut = level(pairs, lambda pair: 0)
+
+        def after(before, word):
+            known = [n for (first, _), n in pairs.items() if first == before]
+            n, left = pairs[before, word], sum(cut[min(n, 3)] for n in known)
+            return (n - cut[min(n, 3)] + left * following[word]) / sum(known)
+
+        for score, logs in (
+            ("log_perplexity", [-np.log(after(*pair)) for pair in own]), ("word_surprise", [-np.log(alone[word]) for _, word in own]),
+        ):
+            assert np.isclose(r.features[score], np.mean(logs), rtol=1e-3)
+            assert np.isclose(r.features[f"{score}_error"], np.std(logs) / np.sqrt(len(own)), rtol=1e-2, atol=1e-3)
+
+
+def test_ordinary_words_in_no_order_go(documents):
+    draw = np.random.default_rng(6)
+    words = [a + b for a in ("an", "ber", "co", "den", "el", "for", "gi", "hal") for b in ("an", "ber", "co", "den", "el", "for", "gi", "hal")]
+    follows = {word: draw.choice(words, 3) for word in words}
+    prose = []
+    for _ in range(200):
+        text = [draw.choice(words)]
+        while len(text) < 150:
+            text.append(draw.choice(follows[text[-1]]))
+        prose.append(text)
+    # Made-up lists: the words of two texts, shuffled.
+    lists = [draw.permutation(text) for text in prose[:2]]
+    kept = keep_good_documents(documents([" ".join(text) for text in [*prose, *lists]])).collect()
+    assert sorted(r.doc_id for r in kept) == list(range(200))
 
 
 def test_noise_in_other_scripts_goes_however_rare_the_language(documents):
