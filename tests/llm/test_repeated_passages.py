@@ -67,5 +67,19 @@ def test_pieces_of_a_long_text_hold_every_passage(monkeypatch):
     assert len(set(suffixes.tolist())) == 4951
 
 
+def test_rounds_read_the_suspects_without_shuffling_them(documents, monkeypatch):
+    plans, marks = [], repeated_passages._marks
+
+    def seen(texts, *rest):
+        plans.append(texts._jdf.queryExecution().executedPlan().toString())
+        return marks(texts, *rest)
+
+    monkeypatch.setattr(repeated_passages, "_marks", seen)
+    passage = "a passage made up for this test, which two of the documents share"
+    frame = documents([f"{passage} 1", f"2 {passage}", "x" * 70])
+    assert found(frame, 50) == expected([(r.doc_id, r.text) for r in frame.collect()], 50)
+    assert len(plans) == 2 and "Exchange" not in plans[1]
+
+
 def test_no_documents(documents):
     assert found(documents([]), 50) == []

@@ -1,6 +1,10 @@
 """Session helpers: the task-count rule and scoped settings leave the session as they found it."""
 
-from invoicelake.session import task_count, work_root
+import os
+
+import pytest
+
+from invoicelake.session import stored, task_count, work_root
 from invoicelake.streaming.state import state_partitions_of
 
 
@@ -26,3 +30,15 @@ def test_state_partitions_are_scoped(spark):
 def test_work_root_uses_the_sessions_checkpoint_folder(spark):
     root = work_root(spark)
     assert root and spark.sparkContext.getCheckpointDir() is not None
+
+
+def test_stored_rows_leave_nothing_behind(spark):
+    folder = work_root(spark).removeprefix("file:") + "/invoicelake"
+    os.makedirs(folder, exist_ok=True)
+    before = os.listdir(folder)
+    with stored(spark.range(5)) as rows:
+        assert sorted(r.id for r in rows.collect()) == [0, 1, 2, 3, 4]
+        assert len(os.listdir(folder)) == len(before) + 1
+    with pytest.raises(ValueError), stored(spark.range(5)):
+        raise ValueError
+    assert os.listdir(folder) == before
