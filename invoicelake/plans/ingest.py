ingest_invoice_files: open landing files once

Symptom: Ingesting a landing folder opens and reads every file twice.
Evidence: In Spark's event log, one scan of the text counts the lines of each file block and another one parses them.
Fix: The lines are kept after the first scan, in memory or on disk, until they are recorded. The parsed invoices are kept with their text only where they are rejected.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1737 -> 1573 s, shuffle 1.40 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 4.23 -> 2.80 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 5730 -> 4546 s, shuffle 8.17 -> 8.17 GB, spill 0.00 -> 0.00 GB, read 25.12 -> 16.59 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 319 -> 319 MB; with hot keys, at 1 GB of input CPU 1708 -> 1685 s, shuffle 1.33 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 4.66 -> 3.05 GB, longest task 37 -> 39 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -19,7 +19,7 @@ from invoicelake.functions.ids import line_id
 from invoicelake.functions.json_codec import PARSED_BODIES_CTE, parse_invoices
 from invoicelake.functions.validation import fill_item_defaults
 from invoicelake.operators.lines import TYPED_LINES_CTE, with_typed_error
-from invoicelake.sources.landing import read_invoice_files
+from invoicelake.sources.landing import placed_lines, read_invoice_files, read_lines
 from invoicelake.sources.stores import ITEMS, PRODUCTS, REJECTS, InvoiceStores, new_attempt
 
 ALL_STEPS = ("quarantine", "products", "items")
@@ -90,6 +90,8 @@ def ingest_raw(
     parsed = parse_invoices(raw.select("invoice_seq", "batch_id", "body"))
     stray = F.col("batch_id") == F.lit(errors.NO_BATCH_ID)
     parsed = parsed.withColumn("error", F.when(stray, F.lit(errors.NO_BATCH)).otherwise(F.col("error")))
+    # Only rejects are stored with their text.
+    parsed = parsed.withColumn("body", F.when(F.col("error").isNotNull(), F.col("body")))
     record(stores, parsed.withColumn("order_batch", F.col("batch_id")), writer, steps)
 
 
@@ -107,17 +109,22 @@ def ingest_files(
     under batch -1.  A line's ``invoice_seq`` is its arrival rank within its batch.
     """
     stores.create()
-    # Invoices are numbered from 0 within each batch, so a batch ingested again
-    # on its own gets the same numbers (and line ids) as in a larger run.
-    if batch_id is None:
-        raw = read_invoice_files(spark, landing, group_of=batch_from_landing_path)
-        batch = F.coalesce("group", F.lit(errors.NO_BATCH_ID).cast("long"))
-        raw = raw.select(F.col("group_seq").alias("invoice_seq"), batch.alias("batch_id"), "body")
-    else:
-        raw = read_invoice_files(spark, landing).select(
-            F.col("arrival_seq").alias("invoice_seq"), F.lit(batch_id).cast("long").alias("batch_id"), "body"
-        )
-    ingest_raw(stores, raw, steps)
+    # The files are opened once; numbering their lines reads them twice.
+    lines = placed_lines(read_lines(spark, landing)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        # Invoices are numbered from 0 within each batch, so a batch ingested again
+        # on its own gets the same numbers (and line ids) as in a larger run.
+        if batch_id is None:
+            raw = read_invoice_files(spark, landing, group_of=batch_from_landing_path, lines=lines)
+            batch = F.coalesce("group", F.lit(errors.NO_BATCH_ID).cast("long"))
+            raw = raw.select(F.col("group_seq").alias("invoice_seq"), batch.alias("batch_id"), "body")
+        else:
+            raw = read_invoice_files(spark, landing, lines=lines).select(
+                F.col("arrival_seq").alias("invoice_seq"), F.lit(batch_id).cast("long").alias("batch_id"), "body"
+            )
+        ingest_raw(stores, raw, steps)
+    finally:
+        lines.unpersist()
     return stores.state()
 
 

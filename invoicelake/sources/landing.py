@@ -62,24 +62,32 @@ def _relative(path_col, root: str):
     return F.substring(F.url_decode(F.regexp_replace(local, r"\+", "%2B")), len(root) + 2, 2**31 - 1)
 
 
+def placed_lines(lines: DataFrame) -> DataFrame:
+    """Lines read by ``read_lines`` / ``stream_lines`` with the file and block that they come from.
+
+    Must be applied directly to the file scan, before any shuffle.
+    """
+    return lines.select(
+        F.col("value").alias("body"),
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_mid"),
+    )
+
+
 def number_lines(lines: DataFrame, folder: str, group_of=None) -> DataFrame:
-    """Number lines read by ``read_lines`` / ``stream_lines``.
+    """Number lines read by ``read_lines`` / ``stream_lines``, or what ``placed_lines`` made of them.
 
     Returns ``arrival_seq`` (0-based over all files), ``file_name`` (relative
     path), ``line_no`` (0-based within its file) and ``body`` (the line's text
-    as it is).  Must be applied directly to the file scan, before any shuffle.
+    as it is).  Reads the lines twice, to count and to number them.
 
     With ``group_of`` (a function from the relative-path column to a group
     key, e.g. the batch of a landing folder) two more columns are added:
     ``group`` and ``group_seq``, the line's rank within its group.  Group
     offsets come from the block table, so this costs no extra pass over the text.
     """
-    scanned = lines.select(
-        F.col("value").alias("body"),
-        F.col("_metadata.file_path").alias("_path"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_mid"),
-    )
+    scanned = lines if "_mid" in lines.columns else placed_lines(lines)
     blocks = scanned.groupBy("_path", "_block").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first_mid")
     )
@@ -105,9 +113,12 @@ def number_lines(lines: DataFrame, folder: str, group_of=None) -> DataFrame:
     return numbered.select(*out)
 
 
-def read_invoice_files(spark: SparkSession, folder: str, group_of=None) -> DataFrame:
-    """``arrival_seq, file_name, line_no, body`` for every line under ``folder`` (see ``number_lines``)."""
-    return number_lines(read_lines(spark, folder), folder, group_of)
+def read_invoice_files(spark: SparkSession, folder: str, group_of=None, lines: DataFrame | None = None) -> DataFrame:
+    """``arrival_seq, file_name, line_no, body`` for every line under ``folder`` (see ``number_lines``).
+
+    ``lines`` may be the folder's ``placed_lines``, where the caller keeps them.
+    """
+    return number_lines(read_lines(spark, folder) if lines is None else lines, folder, group_of)
 
 
 # Reference SQL (DuckDB, over invoice_body): lines numbered in arrival order.

@@ -10,7 +10,7 @@ from invoicelake.plans import ingest
 from invoicelake.plans.most_bought import most_bought_product
 from invoicelake.session import new_run_dir
 from invoicelake.sources.landing import READ_INVOICE_FILES_SQL, read_invoice_files
-from tests.helpers import duck, rows, same_rows
+from tests.helpers import duck, invoice, rows, same_rows
 
 
 def land_all(tables_dir, folder):
@@ -50,3 +50,22 @@ def test_ingest_and_most_bought_match_sql(spark, landed):
     top = most_bought_product(stores.items(), stores.products())
     cols, expected = duck(d, ingest.INGESTED_MOST_BOUGHT_SQL)
     assert same_rows(rows(top), expected)
+
+
+def test_files_are_opened_once(spark, tmp_path, monkeypatch):
+    folder = tmp_path / "landing" / "dt=2026-01-02" / "hour=03"
+    folder.mkdir(parents=True)
+    (folder / "a.jsonl").write_text(invoice(("a", 1.0, 2)) + "\n" + invoice(("a", 3.0, 4)) + "\n")
+    plans, ingest_raw = [], ingest.ingest_raw
+
+    def seen(stores, raw, *rest):
+        plans.append(raw._jdf.queryExecution().executedPlan().toString())
+        ingest_raw(stores, raw, *rest)
+
+    monkeypatch.setattr(ingest, "ingest_raw", seen)
+    stores = new_stores(spark, "once")
+    for batch_id in (None, 7):
+        state = ingest.ingest_files(spark, str(tmp_path), stores, batch_id)
+    assert [tuple(r) for r in state.collect()] == [("a", 3.0, 12, 4)]
+    # The lines were counted for their numbers already, and are read from where they were kept then.
+    assert len(plans) == 2 and all("InMemoryTableScan" in plan for plan in plans)
